@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from moodline.functions import scores
 from moodline.functions.tokens import DEFAULT_MAX_LENGTH, content_limit, word_tokens
+from moodline.session import ship_package
 
 # Largest vocabulary scored through literal maps inside the projection.
 LITERAL_MAX_TOKENS = 4096
@@ -201,6 +202,7 @@ def linear_logits(
 
 
 def _python_logits(spark: SparkSession, tok: Column, model: LinearModel) -> Column:
+    ship_package(spark)
     shipped = model.broadcast_lookup(spark)
     bias = [float(b) for b in model.bias]
     k = len(bias)
