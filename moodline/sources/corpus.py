@@ -33,7 +33,9 @@ def read_reviews(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         reader = reader.option("mode", "FAILFAST")
     if fmt == "csv":
         reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
-    return reader.load(path)
+    from moodline.sources.tables import spread
+
+    return spread(reader.load(path))
 
 
 def corpus_reject_reason() -> Column:

@@ -91,6 +91,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data; their scans are spread over the cluster.
+GROWING = frozenset({"reviews", "request_log", "sentence_vectors", "eval_outputs", "train_steps"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A few large unsplittable files (one row group each) would otherwise put
+    all row-local work (tokenising, scoring, parsing) on a handful of tasks.
+    Scans that already yield enough partitions are left untouched, so large
+    inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in GROWING else df
