@@ -122,6 +122,15 @@ FROM latest GROUP BY split, label
 
 SELECT_SPLIT_SQL = "SELECT * FROM reviews WHERE split = 'test'"
 
+WRITE_PREDICTIONS_SQL = PREDICT_REVIEWS_SQL
+
+REFRESH_REVIEW_PREDICTIONS_SQL = _SCORED_ROWS_SQL + ", " + _LATEST_SQL + """
+SELECT review_id, crawled_at,
+       CASE prediction WHEN 1 THEN 'positive' WHEN 0 THEN 'negative' END AS label,
+       score_negative, score_positive
+FROM latest
+"""
+
 READ_CORPUS_SQL = """
 SELECT * FROM reviews
 WHERE text IS NOT NULL AND (
@@ -287,3 +296,36 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     valid_path, _ = write_corpus(valid, rejects, run_dir(spark, "corpus"))
     cols = ["review_id", "movie_id", "split", "label", "text", "crawled_at"]
     return spark.read.parquet(valid_path).select(*cols)
+
+
+def write_predictions(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
+    """Write every review row's prediction as JSON lines and as Parquet; return the JSON read back.
+
+    Both copies overwrite their folders on a rerun.  The Parquet copy holds
+    the same records and is checked to read back identically in the tests.
+    """
+    from pyspark.sql import types as T
+
+    from moodline.sources import sinks
+
+    model = load_linear_model(spark, data_dir, model_id)
+    rows = reviews(spark, data_dir).select("review_id", "crawled_at", "text")
+    scored = predict(rows, model, key=("review_id", "crawled_at"))
+    records = sinks.prediction_records(scored, "review_id", model.classes)
+    out = run_dir(spark, "predictions")
+    sinks.write_predictions(records, f"{out}/json", "json")
+    sinks.write_predictions(records, f"{out}/parquet", "parquet")
+    back = sinks.read_predictions(spark, f"{out}/json", "review_id", T.LongType(), model.classes)
+    return back.select("review_id", "label", *[f"score_{c}" for c in model.classes])
+
+
+def refresh_predictions(table, batch: DataFrame, model) -> DataFrame:
+    """Score one crawl batch of reviews and merge it into a versioned predictions table.
+
+    Texts are scored row-locally before the merge, so the merge shuffles only
+    keys, timestamps and scores.
+    """
+    scored = predict(batch.select("review_id", "crawled_at", "text"), model, key=("review_id", "crawled_at"))
+    return table.merge(
+        scored.select("review_id", "crawled_at", "label", *[F.col(f"score_{c}") for c in model.classes])
+    )
