@@ -72,18 +72,23 @@ def request_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_request_texts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_request_texts(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
     """Estimated number of distinct valid request texts per UTC day.
 
     Replays are copies with the same text and day, so they need no removal
-    before a distinct count; HyperLogLog sketches are merged per day, so no
-    text is shuffled.
+    before a distinct count.  Each task builds a DataSketches HLL sketch per
+    day and only sketches are shuffled and merged, never texts.  These
+    sketches keep small sets as exact coupon lists, so quiet days are
+    counted exactly and busy days within about 0.4% (lg_k = 16).  Sketches
+    ignore empty strings, so every text gets the same one-character prefix
+    first, which keeps distinct texts distinct and counts the empty text.
     """
     texts = rq.request_texts(request_log(spark, data_dir).select("received_at", "method", "url", "body"))
     valid = texts.where(F.col("reason").isNull())
-    return valid.groupBy(F.to_date("received_at").alias("day")).agg(
-        F.approx_count_distinct("text", rsd).cast("double").alias("distinct_texts")
+    sketches = valid.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.hll_sketch_agg(F.concat(F.lit("t"), F.col("text")), lg_k).alias("_sketch")
     )
+    return sketches.select("day", F.hll_sketch_estimate("_sketch").cast("double").alias("distinct_texts"))
 
 
 def _serve(spark: SparkSession, data_dir: str, valid_rows: DataFrame, rejects: DataFrame, name: str,
