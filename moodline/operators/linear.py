@@ -36,7 +36,7 @@ from moodline.functions.tokens import DEFAULT_MAX_LENGTH, content_limit, word_to
 from moodline.session import ship_package
 
 # Largest vocabulary scored through literal maps inside the projection.
-LITERAL_MAX_TOKENS = 4096
+LITERAL_MAX_TOKENS = 256
 # Largest vocabulary broadcast to executors as a dictionary.
 BROADCAST_MAX_TOKENS = 1_000_000
 
@@ -122,28 +122,61 @@ class LinearModel:
         return self.shipped
 
 
-def models_frame(models: DataFrame, model_id: int) -> dict:
-    """The metadata row of one model as a dict; raises when it is missing."""
-    row = models.where(F.col("model_id") == F.lit(model_id)).first()
-    if row is None:
-        raise InvalidModel(f"no model {model_id}")
-    return row.asDict()
+def models_from_tables(models: DataFrame, weights: DataFrame, model_ids=None) -> dict[int, LinearModel]:
+    """Load several models at once: one check aggregate and one collect for all of them.
+
+    ``model_ids`` defaults to every row of ``models``.  Each model is checked
+    as ``LinearModel.materialise`` does; models too large for the driver keep
+    only their weight DataFrame and are scored with the join plan.
+    """
+    metas = models.collect() if model_ids is None else models.where(F.col("model_id").isin(*model_ids)).collect()
+    found = {m["model_id"]: m for m in metas}
+    missing = [i for i in (model_ids or []) if i not in found]
+    if missing:
+        raise InvalidModel(f"no model {missing}")
+    ids = sorted(found)
+    w = weights.where(F.col("model_id").isin(*ids)) if ids else weights.limit(0)
+    stats = {
+        r["model_id"]: r
+        for r in w.groupBy("model_id").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("token").alias("tokens"),
+            F.count_distinct("token", "class_id").alias("pairs"),
+            F.min("class_id").alias("lo"),
+            F.max("class_id").alias("hi"),
+        ).collect()
+    }
+    out: dict[int, LinearModel] = {}
+    small = []
+    for mid in ids:
+        meta = found[mid]
+        model = LinearModel(
+            classes=list(meta["classes"]), bias=[float(b) for b in meta["bias"]],
+            weights=weights.where(F.col("model_id") == F.lit(mid)).select("token", "class_id", "weight"),
+            binary=bool(meta["binary"]), max_length=int(meta["max_length"]),
+            name=meta["name"] or "", model_id=mid,
+        ).check()
+        st = stats.get(mid)
+        rows, tokens = (st["rows"], st["tokens"]) if st else (0, 0)
+        if rows and (st["lo"] < 0 or st["hi"] >= model.n_classes):
+            raise InvalidModel(f"model {mid}: class id outside 0..{model.n_classes - 1}")
+        if rows and rows != st["pairs"]:
+            raise InvalidModel(f"model {mid}: a (token, class_id) pair repeats")
+        model.n_tokens = tokens
+        model.lookup = {} if tokens <= BROADCAST_MAX_TOKENS else None
+        if model.lookup is not None and tokens:
+            small.append(mid)
+        out[mid] = model
+    if small:
+        for r in w.where(F.col("model_id").isin(*small)).select("model_id", "token", "class_id", "weight").toLocalIterator():
+            m = out[r["model_id"]]
+            m.lookup.setdefault(r["token"], [0.0] * m.n_classes)[r["class_id"]] = r["weight"]
+    return out
 
 
 def model_from_tables(models: DataFrame, weights: DataFrame, model_id: int = 1) -> LinearModel:
     """Load model ``model_id`` from a models table and its weight table."""
-    meta = models_frame(models, model_id)
-    w = weights.where(F.col("model_id") == F.lit(model_id)).select("token", "class_id", "weight")
-    model = LinearModel(
-        classes=list(meta["classes"]),
-        bias=[float(b) for b in meta["bias"]],
-        weights=w,
-        binary=bool(meta["binary"]),
-        max_length=int(meta["max_length"]),
-        name=meta.get("name") or "",
-        model_id=model_id,
-    )
-    return model.materialise()
+    return models_from_tables(models, weights, [model_id])[model_id]
 
 
 def _counted(tokens: Column, model: LinearModel) -> Column:

@@ -68,7 +68,7 @@ def accuracy(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     has = pred.isNotNull() & lab.isNotNull()
     counted = F.sum(F.when(has, n).otherwise(0))
     return confusion.groupBy(*_by(by)).agg(
-        (F.sum(F.when(has & (lab == pred), n).otherwise(0)) / counted).alias("accuracy"),
+        F.try_divide(F.sum(F.when(has & (lab == pred), n).otherwise(0)).cast("double"), counted.cast("double")).alias("accuracy"),
         counted.cast("bigint").alias("counted"),
         F.sum(F.when(has, 0).otherwise(n)).cast("bigint").alias("skipped"),
     )
@@ -77,20 +77,35 @@ def accuracy(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def evaluate_predictions(
     df: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Accuracy, macro-F1, counted and skipped rows per group from labels and predicted classes."""
+    """Accuracy, macro-F1, counted and skipped rows per group from labels and predicted classes.
+
+    One chain of aggregates and no join: each confusion cell is expanded to
+    the classes it touches (or to a "skipped" entry when it has no
+    prediction), summed per class, then per group.  Correct rows are the
+    sum of per-class TP, counted rows the sum of TP + FN.
+    """
     g = _by(by)
     conf = confusion_counts(df, label, prediction, g)
-    acc = accuracy(conf, g)
-    f1 = macro_f1(class_metrics(conf, g), g)
-    if not g:
-        return _join_scalar(acc, f1)
-    return acc.join(f1, g, "left")
-
-
-def _join_scalar(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Join two one-row aggregates on a constant key."""
-    k = "_one"
-    return a.withColumn(k, F.lit(1)).join(b.withColumn(k, F.lit(1)), k, "left").drop(k)
+    lab, pred, n = F.col("label"), F.col("prediction"), F.col("rows")
+    has = pred.isNotNull() & lab.isNotNull()
+    touched = F.when(has, F.array_distinct(F.array(lab, pred))).otherwise(F.array(F.lit(None).cast("int")))
+    cells = conf.select(*g, lab, pred, n, has.alias("_has"), F.explode(touched).alias("class_id"))
+    c = F.col("class_id")
+    per_class = cells.groupBy(*g, "class_id").agg(
+        F.sum(F.when(F.col("_has") & (lab == c) & (pred == c), n).otherwise(0)).alias("tp"),
+        F.sum(F.when(F.col("_has") & (pred == c) & (lab != c), n).otherwise(0)).alias("fp"),
+        F.sum(F.when(F.col("_has") & (lab == c) & (pred != c), n).otherwise(0)).alias("fn"),
+        F.sum(F.when(~F.col("_has"), n).otherwise(0)).alias("skip"),
+    )
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    f1 = F.when(c.isNotNull(), (2.0 * tp) / (2.0 * tp + fp + fn))
+    counted = F.sum(F.when(c.isNotNull(), tp + fn).otherwise(0))
+    return per_class.groupBy(*g).agg(
+        F.try_divide(F.sum("tp").cast("double"), counted.cast("double")).alias("accuracy"),
+        counted.cast("bigint").alias("counted"),
+        F.sum("skip").cast("bigint").alias("skipped"),
+        F.avg(f1).alias("f1_macro"),
+    )
 
 
 def evaluate_logits(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions import scores
 from moodline.operators import metrics
-from moodline.operators.linear import model_from_tables, predict
+from moodline.operators.linear import linear_logits, models_from_tables
 from moodline.plans.common import latest_by_review, reviews
 from moodline.sources.corpus import usable_labelled
 from moodline.sources.tables import read_table
@@ -173,10 +173,8 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compute_eval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro-F1 per run and epoch, with counted and skipped rows."""
-    conf = _confusion(spark, data_dir)
-    a = metrics.accuracy(conf, RUN_KEYS)
-    f = metrics.macro_f1(metrics.class_metrics(conf, RUN_KEYS), RUN_KEYS)
-    return a.join(f, list(RUN_KEYS), "left").select(
+    rows = distinct_eval_rows(spark, data_dir).withColumn("prediction", scores.argmax("logits"))
+    return metrics.evaluate_predictions(rows, "label", "prediction", RUN_KEYS).select(
         "run_id", "epoch", "accuracy", "f1_macro", "counted", "skipped"
     )
 
@@ -195,75 +193,69 @@ def test_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_labelled(latest).where(F.col("split") == "test")
 
 
-def _model_metrics(test: DataFrame, model) -> DataFrame:
-    scored = predict(test.withColumnRenamed("label", "true_label"), model, key=("review_id",))
-    return metrics.evaluate_predictions(scored, "true_label", "prediction").select(
-        "accuracy", "f1_macro", F.col("counted").alias("test_rows")
-    )
+def score_models(test: DataFrame, models: dict, label: str = "label") -> DataFrame:
+    """(model key, label, prediction) for every test row under every model, from one scan.
+
+    Each model adds its logits column in the same projection (row-local
+    scoring), then one explode turns the per-model predictions into rows,
+    so all models are evaluated by a single aggregate keyed by model.
+    """
+    scored = test
+    keys = sorted(models)
+    for i, k in enumerate(keys):
+        scored = linear_logits(scored, models[k], key=("review_id",), out=f"_z{i}")
+    pairs = F.array(*[
+        F.struct(F.lit(k).alias("model_key"), scores.argmax(f"_z{i}").alias("prediction")) for i, k in enumerate(keys)
+    ])
+    return scored.select(F.col(label).alias("label"), F.inline(pairs))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and macro-F1 of every two-class model on the test reviews, side by side.
-
-    The test set is materialised once and each model's scoring reads it; the
-    number of models is the size of the models table, not of the data.
-    """
+    """Accuracy and macro-F1 of every two-class model on the test reviews, side by side, in one pass."""
     models = read_table(spark, data_dir, "models")
     weights = read_table(spark, data_dir, "model_weights")
-    test = test_reviews(spark, data_dir).select("review_id", "label", "text").cache()
-    two_class = [r["model_id"] for r in models.where(F.size("classes") == 2).select("model_id").collect()]
-    parts = []
-    for mid in sorted(two_class):
-        model = model_from_tables(models, weights, mid)
-        parts.append(
-            _model_metrics(test, model).select(
-                F.lit(mid).cast("bigint").alias("model_id"), F.lit(model.name).alias("name"), "*"
-            )
-        )
-    if not parts:
-        return spark.createDataFrame(
-            [], "model_id bigint, name string, accuracy double, f1_macro double, test_rows bigint"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ids = [r["model_id"] for r in models.where(F.size("classes") == 2).select("model_id").collect()]
+    loaded = models_from_tables(models, weights, ids) if ids else {}
+    test = test_reviews(spark, data_dir).select("review_id", "label", "text")
+    m = metrics.evaluate_predictions(score_models(test, loaded), "label", "prediction", ["model_key"])
+    names = spark.createDataFrame([(k, v.name) for k, v in loaded.items()], "model_key bigint, name string")
+    return names.join(m, "model_key", "left").select(
+        F.col("model_key").alias("model_id"), "name", "accuracy", "f1_macro",
+        F.coalesce("counted", F.lit(0)).cast("bigint").alias("test_rows"),
+    )
 
 
 def evaluate_run_checkpoints(spark: SparkSession, data_dir: str, run_id: int = 900) -> DataFrame:
-    """Accuracy and macro-F1 on the test reviews for each saved epoch checkpoint of a run."""
+    """Accuracy and macro-F1 on the test reviews for each saved epoch checkpoint of a run, in one pass."""
     models = read_table(spark, data_dir, "models")
     weights = read_table(spark, data_dir, "model_weights")
-    ckpts = models.where(F.col("run_id") == run_id).select("model_id", "epoch").collect()
-    test = test_reviews(spark, data_dir).select("review_id", "label", "text").cache()
-    parts = []
-    for r in sorted(ckpts, key=lambda r: r["epoch"]):
-        model = model_from_tables(models, weights, r["model_id"])
-        parts.append(
-            _model_metrics(test, model).select(F.lit(r["epoch"]).cast("int").alias("epoch"), "*")
-        )
-    if not parts:
-        return spark.createDataFrame([], "epoch int, accuracy double, f1_macro double, test_rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ckpts = {r["model_id"]: r["epoch"] for r in models.where(F.col("run_id") == run_id).select("model_id", "epoch").collect()}
+    loaded = models_from_tables(models, weights, list(ckpts)) if ckpts else {}
+    by_epoch = {ckpts[k]: v for k, v in loaded.items()}
+    test = test_reviews(spark, data_dir).select("review_id", "label", "text")
+    m = metrics.evaluate_predictions(score_models(test, by_epoch), "label", "prediction", ["model_key"])
+    return m.select(
+        F.col("model_key").cast("int").alias("epoch"), "accuracy", "f1_macro", F.col("counted").alias("test_rows")
+    )
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics of always predicting the training split's most common label (0 on a tie)."""
+    """Metrics of always predicting the training split's most common label (0 on a tie).
+
+    The majority is one number from a grouped count; it is brought to the
+    driver and applied to the test rows as a constant.
+    """
     cols = ["review_id", "crawled_at", "split", "label", F.col("text").isNotNull().alias("has_text")]
     latest = latest_by_review(reviews(spark, data_dir).select(*cols))
-    usable = latest.where(F.col("label").isin(0, 1) & F.col("has_text") & F.col("split").isin("train", "test"))
-    train_counts = usable.where(F.col("split") == "train").groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    majority = train_counts.agg(
-        F.coalesce(F.max_by("label", F.struct(F.col("n"), -F.col("label"))), F.lit(0)).alias("majority")
-    )
-    test = usable.where(F.col("split") == "test").select("label")
-    test = test.withColumn("_one", F.lit(1)).join(majority.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    usable = latest.where(F.col("label").isin(0, 1) & F.col("has_text") & F.col("split").isin("train", "test")).cache()
+    counts = {r["label"]: r["n"] for r in usable.where(F.col("split") == "train").groupBy("label").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    majority = max(sorted(counts), key=lambda k: (counts[k], -k)) if counts else 0
+    test = usable.where(F.col("split") == "test").select("label", F.lit(majority).alias("majority"))
     m = metrics.evaluate_predictions(test, "label", "majority")
-    return m.withColumn("_one", F.lit(1)).join(majority.withColumn("_one", F.lit(1)), "_one", "right").select(
-        F.col("majority").cast("int"), "accuracy", "f1_macro", F.coalesce("counted", F.lit(0)).cast("bigint").alias("test_rows")
+    return m.select(
+        F.lit(majority).cast("int").alias("majority"), "accuracy", "f1_macro",
+        F.coalesce("counted", F.lit(0)).cast("bigint").alias("test_rows"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodline.operators.linear import LinearModel, predict
+from moodline.operators.linear import LITERAL_MAX_TOKENS, LinearModel, predict
 from moodline.sources import requests as rq
 from moodline.sources.tables import REQUEST_LOG
 
@@ -76,7 +76,7 @@ def start_hourly_counts(stream: DataFrame, model: LinearModel, out_dir: str, che
     streaming plan; the hour counts are streaming state updated whenever a
     late request arrives, and every micro-batch rewrites the (small) table.
     """
-    if model.lookup is None or model.n_tokens is None or model.n_tokens > 4096:
+    if model.lookup is None or model.n_tokens is None or model.n_tokens > LITERAL_MAX_TOKENS:
         raise ValueError("hourly counts score inside the stream and need a lexicon-sized model")
     answered = answered_requests(stream).where(F.col("reason").isNull())
     scored = predict(answered, model)
