@@ -331,3 +331,11 @@ EVALUATE_RUN_CHECKPOINTS_SQL = _test_scored_sql("run_id = 900") + """
 SELECT epoch, accuracy, (SELECT avg(f1) FROM f WHERE f.model_id = agg.model_id) AS f1_macro, test_rows
 FROM agg
 """
+
+
+CALIBRATION_REPORT_SQL = _test_scored_sql("len(classes) = 2") + """
+SELECT model_id, least(floor(p * 10), 9)::int AS bin, count(*) AS reviews, avg(p) AS mean_score_positive,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
+FROM (SELECT model_id, label, exp(z1 - greatest(z0, z1)) / (exp(z0 - greatest(z0, z1)) + exp(z1 - greatest(z0, z1))) AS p FROM z)
+GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from moodline.sources.tables import read_table
 
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model with its class count, weight rows and a consistency verdict.
+    """Every model with its class count, weight rows and a consistency flag.
 
     Scoring jobs refuse models that fail the same checks (see ``LinearModel.materialise``).
     """

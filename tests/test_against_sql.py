@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from moodline.plans import evaluation, models, reviews, training_logs
+from moodline.plans import evaluation, models, monitoring, reviews, training_logs
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = {
@@ -38,6 +38,7 @@ CASES = {
     "load_tokenizer": (models.load_tokenizer, models.LOAD_TOKENIZER_SQL),
     "save_model": (models.save_model, models.SAVE_MODEL_SQL),
     "top_weighted_tokens": (models.top_weighted_tokens, models.TOP_WEIGHTED_TOKENS_SQL),
+    "calibration_report": (monitoring.calibration_report, evaluation.CALIBRATION_REPORT_SQL),
 }
 
 
