@@ -17,6 +17,8 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterable
 
+import regex
+
 CONTINUATION = "##"
 MAX_WORD_CHARS = 100
 
@@ -34,58 +36,28 @@ CJK_RANGES = (
 )
 
 
-def is_cjk(cp: int) -> bool:
-    return any(lo <= cp <= hi for lo, hi in CJK_RANGES)
-
-
-def is_space(ch: str) -> bool:
-    return ch in " \t\n\r" or unicodedata.category(ch) == "Zs"
-
-
-def is_control(ch: str) -> bool:
-    if ch in "\t\n\r":
-        return False
-    return unicodedata.category(ch).startswith("C")
-
-
-def is_punctuation(ch: str) -> bool:
-    cp = ord(ch)
-    if 33 <= cp <= 47 or 58 <= cp <= 64 or 91 <= cp <= 96 or 123 <= cp <= 126:
-        return True
-    return unicodedata.category(ch).startswith("P")
+_CJK_CLASS = "".join(f"\\U{lo:08X}-\\U{hi:08X}" for lo, hi in CJK_RANGES)
+# ASCII symbols that stand alone besides Unicode punctuation: ! through /,
+# : through @, [ through `, { through ~.
+_ASCII_SYMBOLS = r"\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E"
+# NUL, the replacement character, and every control/format/private/unassigned
+# character except tab, LF and CR.
+_DROPPED = regex.compile(r"[\x00\uFFFD]|[^\P{C}\t\n\r]")
+_MARKS = regex.compile(r"\p{Mn}+")
+_PIECES = regex.compile(
+    rf"[\p{{P}}{_ASCII_SYMBOLS}]|[{_CJK_CLASS}]|[^ \t\n\r\p{{Zs}}\p{{P}}{_ASCII_SYMBOLS}{_CJK_CLASS}]+"
+)
 
 
 def words(text: str) -> list[str]:
-    """Normalised words and single-character punctuation/CJK pieces, in order."""
-    out: list[str] = []
-    cur: list[str] = []
-
-    def flush() -> None:
-        if cur:
-            out.append("".join(cur))
-            cur.clear()
-
-    for ch in text:
-        cp = ord(ch)
-        if cp == 0 or cp == 0xFFFD or is_control(ch):
-            continue
-        if is_space(ch):
-            flush()
-            continue
-        if is_cjk(cp):
-            flush()
-            out.append(ch)
-            continue
-        for c in unicodedata.normalize("NFD", ch.lower()):
-            if unicodedata.category(c) == "Mn":
-                continue
-            if is_punctuation(c):
-                flush()
-                out.append(c)
-            else:
-                cur.append(c)
-    flush()
-    return out
+    """Normalised words and single-character punctuation/CJK pieces, in order.
+
+    Controls are dropped, the text is lower-cased, accents are decomposed
+    and their marks removed; white space (space, tab, LF, CR and Unicode
+    space separators) separates words.
+    """
+    cleaned = _DROPPED.sub("", text)
+    return _PIECES.findall(_MARKS.sub("", unicodedata.normalize("NFD", cleaned.lower())))
 
 
 class WordPiece:

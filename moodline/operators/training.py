@@ -57,12 +57,17 @@ def fit_classifier(
     binary: bool = True,
     reg_param: float = 0.01,
     elastic_net: float = 0.0,
-    max_iter: int = 100,
+    max_iter: int = 30,
     max_length: int = DEFAULT_MAX_LENGTH,
 ) -> LinearModel:
-    """Fit a bag-of-tokens multinomial logistic regression and export it as a linear model."""
+    """Fit a bag-of-tokens multinomial logistic regression and export it as a linear model.
+
+    The token arrays are persisted once, so the vocabulary pass and the
+    optimizer's passes do not recompute de-duplication and tokenising.
+    """
     spark = train.sparkSession
     data = train.select(counted_tokens(text, max_length).alias("tokens"), F.col(label).cast("double").alias("y"))
+    data = data.persist()
     cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=float(min_df), binary=binary)
     cv_model = cv.fit(data)
     feats = cv_model.transform(data)
@@ -71,6 +76,7 @@ def fit_classifier(
         elasticNetParam=elastic_net, maxIter=max_iter,
     )
     lr_model = lr.fit(feats)
+    data.unpersist()
     vocab = cv_model.vocabulary
     coef = lr_model.coefficientMatrix.toArray()
     bias = [float(b) for b in lr_model.interceptVector.toArray()]
