@@ -82,6 +82,21 @@ def with_specials(ids: Column, tokenizer: Tokenizer, max_length: int) -> Column:
     )
 
 
+def truncate_ids(df: DataFrame, ids: str, tokenizer: Tokenizer, max_length: int = 256, out: str | None = None) -> DataFrame:
+    """Cut a piece-id column to [CLS], the first ``max_length - 2`` ids and [SEP]."""
+    return df.withColumn(out or ids, with_specials(F.col(ids), tokenizer, max_length))
+
+
+def model_inputs(df: DataFrame, keep=("review_id",), label: str = "labels") -> DataFrame:
+    """Only the model's inputs and the key: int arrays ``input_ids``, ``attention_mask`` and an int label."""
+    return df.select(
+        *keep,
+        F.col("input_ids").cast("array<int>").alias("input_ids"),
+        F.col("attention_mask").cast("array<int>").alias("attention_mask"),
+        F.col(label).cast("int").alias(label),
+    )
+
+
 def pad_to(ids: Column, length: Column | int, pad_id: int) -> Column:
     """Right-pad ``ids`` with ``pad_id`` up to ``length`` entries."""
     n = F.lit(length) if isinstance(length, int) else length

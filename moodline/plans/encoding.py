@@ -35,9 +35,7 @@ def prepare_training_tensors(spark: SparkSession, data_dir: str, max_length: int
     tok = tokenizer(spark, data_dir)
     usable = labelled_reviews(reviews(spark, data_dir))
     encoded = enc.pad_fixed(enc.encode_corpus(usable, tok, "text", max_length), tok, max_length)
-    tensors = rename_label(encoded, "label", "labels").select(
-        "review_id", "split", "input_ids", "attention_mask", F.col("labels").cast("int")
-    )
+    tensors = enc.model_inputs(rename_label(encoded, "label", "labels"), keep=("review_id", "split"))
     path = f"{run_dir(spark, 'tensors')}/tensors"
     tensors.write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("review_id", "split", "input_ids", "attention_mask", "labels")

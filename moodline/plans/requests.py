@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodline.functions import text as textfn
+from moodline.operators import cleaning
 from moodline.operators.linear import predict
 from moodline.plans.common import load_linear_model
 from moodline.session import run_dir
@@ -55,12 +56,12 @@ def _valid_post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid POST texts, one per request, trimmed of surrounding white space as a browser does."""
-    return _valid_post_texts(spark, data_dir).select("request_id", textfn.browser_trim("text").alias("text"))
+    return cleaning.trim_text(_valid_post_texts(spark, data_dir), "text")
 
 
 def drop_blank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed valid POST texts, without those left empty."""
-    return trim_text(spark, data_dir).where(F.length("text") > 0)
+    return cleaning.drop_blank(_valid_post_texts(spark, data_dir), "text")
 
 
 def request_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def read_reviews(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """
     reader = spark.read.schema(REVIEWS).format(fmt)
     if fmt in ("json", "csv"):
-        reader = reader.option("mode", "FAILFAST")
+        # Crawl times carry microseconds; accept up to six fractional digits.
+        reader = reader.option("mode", "FAILFAST").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
     if fmt == "csv":
         reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
     from moodline.sources.tables import spread

@@ -123,3 +123,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_corpus_reads_json_lines_and_refuses_type_mismatch(spark, sf0001, tmp_path):
+    from moodline.sources.corpus import read_reviews
+
+    src = spark.read.parquet(f"{sf0001}/reviews.parquet")
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    src.write.mode("overwrite").option("timestampFormat", micros).option("timestampNTZFormat", micros).json(
+        str(tmp_path / "jsonl")
+    )
+    back = read_reviews(spark, str(tmp_path / "jsonl"), "json")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, src.select(*back.columns).collect()))
+    # A made-up row whose review_id is not a number.
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part.json").write_text('{"review_id": "x", "split": "train"}\n')
+    with pytest.raises(Exception):
+        read_reviews(spark, str(tmp_path / "bad"), "json").collect()
