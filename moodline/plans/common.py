@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodline.operators.linear import LinearModel, model_from_tables
 from moodline.sources.tables import read_table
@@ -20,23 +19,8 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
-def scored_reviews(spark: SparkSession, data_dir: str, model_id: int = 1, columns=("review_id",)) -> DataFrame:
-    """Every reviews row scored by a linear model, keeping ``columns``."""
-    from moodline.operators.linear import predict
-
-    model = load_linear_model(spark, data_dir, model_id)
-    base = reviews(spark, data_dir).select(*dict.fromkeys([*columns, "review_id", "crawled_at", "text"]))
-    return predict(base, model, key=("review_id", "crawled_at")), model
-
-
 def latest_by_review(df: DataFrame) -> DataFrame:
     """Newest row per review of an already projected (and possibly scored) corpus."""
     from moodline.sources.corpus import latest_copies
 
     return latest_copies(df, "review_id", "crawled_at")
-
-
-def no_text(df: DataFrame) -> DataFrame:
-    return df.drop("text") if "text" in df.columns else df
-
-

@@ -193,21 +193,34 @@ def test_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_labelled(latest).where(F.col("split") == "test")
 
 
-def score_models(test: DataFrame, models: dict, label: str = "label") -> DataFrame:
-    """(model key, label, prediction) for every test row under every model, from one scan.
-
-    Each model adds its logits column in the same projection (row-local
-    scoring), then one explode turns the per-model predictions into rows,
-    so all models are evaluated by a single aggregate keyed by model.
+def score_models(spark: SparkSession, data_dir: str, models: dict) -> DataFrame:
+    """(model key, label, prediction, p) for every usable test review under every model.
+
+    Every reviews row is scored by all models in one row-local projection;
+    only then are rows reduced to keys, labels and per-model results and the
+    newest copy of each review chosen, so review text is never shuffled.
+    One explode turns the per-model results into rows, so all models are
+    evaluated by a single aggregate keyed by model.
     """
-    scored = test
+    rows = reviews(spark, data_dir).select("review_id", "crawled_at", "split", "label", "text")
     keys = sorted(models)
     for i, k in enumerate(keys):
-        scored = linear_logits(scored, models[k], key=("review_id",), out=f"_z{i}")
-    pairs = F.array(*[
-        F.struct(F.lit(k).alias("model_key"), scores.argmax(f"_z{i}").alias("prediction")) for i, k in enumerate(keys)
+        rows = linear_logits(rows, models[k], key=("review_id", "crawled_at"), out=f"_z{i}")
+    results = F.array(*[
+        F.struct(
+            F.lit(k).alias("model_key"),
+            scores.argmax(f"_z{i}").alias("prediction"),
+            F.get(scores.softmax(f"_z{i}"), 1).alias("p"),
+        )
+        for i, k in enumerate(keys)
     ])
-    return scored.select(F.col(label).alias("label"), F.inline(pairs))
+    compact = rows.select(
+        "review_id", "crawled_at", "split", "label", F.col("text").isNotNull().alias("has_text"), results.alias("_r")
+    )
+    latest = latest_by_review(compact).where(
+        (F.col("split") == "test") & F.col("label").isin(0, 1) & F.col("has_text")
+    )
+    return latest.select("review_id", "label", F.inline("_r"))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,8 +229,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = read_table(spark, data_dir, "model_weights")
     ids = [r["model_id"] for r in models.where(F.size("classes") == 2).select("model_id").collect()]
     loaded = models_from_tables(models, weights, ids) if ids else {}
-    test = test_reviews(spark, data_dir).select("review_id", "label", "text")
-    m = metrics.evaluate_predictions(score_models(test, loaded), "label", "prediction", ["model_key"])
+    m = metrics.evaluate_predictions(score_models(spark, data_dir, loaded), "label", "prediction", ["model_key"])
     names = spark.createDataFrame([(k, v.name) for k, v in loaded.items()], "model_key bigint, name string")
     return names.join(m, "model_key", "left").select(
         F.col("model_key").alias("model_id"), "name", "accuracy", "f1_macro",
@@ -232,8 +244,7 @@ def evaluate_run_checkpoints(spark: SparkSession, data_dir: str, run_id: int = 9
     ckpts = {r["model_id"]: r["epoch"] for r in models.where(F.col("run_id") == run_id).select("model_id", "epoch").collect()}
     loaded = models_from_tables(models, weights, list(ckpts)) if ckpts else {}
     by_epoch = {ckpts[k]: v for k, v in loaded.items()}
-    test = test_reviews(spark, data_dir).select("review_id", "label", "text")
-    m = metrics.evaluate_predictions(score_models(test, by_epoch), "label", "prediction", ["model_key"])
+    m = metrics.evaluate_predictions(score_models(spark, data_dir, by_epoch), "label", "prediction", ["model_key"])
     return m.select(
         F.col("model_key").cast("int").alias("epoch"), "accuracy", "f1_macro", F.col("counted").alias("test_rows")
     )

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions import scores
-from moodline.operators.linear import linear_logits, models_from_tables, predict
+from moodline.operators.linear import models_from_tables, predict
 from moodline.plans.common import load_linear_model
-from moodline.plans.evaluation import test_reviews
+from moodline.plans.evaluation import score_models
 from moodline.sources import requests as rq
 from moodline.sources.tables import read_table
 
@@ -20,22 +19,15 @@ def calibration_report(spark: SparkSession, data_dir: str, bins: int = CALIBRATI
     against the observed share of positive labels.
 
     Bin b holds scores in [b / bins, (b + 1) / bins), the last bin also 1.0.
-    All models score the test rows in one projection and one aggregate keyed
-    by (model, bin) builds the report.
+    All models score the rows in one projection before any shuffle, and one
+    aggregate keyed by (model, bin) builds the report.
     """
     models = read_table(spark, data_dir, "models")
     weights = read_table(spark, data_dir, "model_weights")
     ids = [r["model_id"] for r in models.where(F.size("classes") == 2).select("model_id").collect()]
     loaded = models_from_tables(models, weights, ids) if ids else {}
-    scored = test_reviews(spark, data_dir).select("review_id", "label", "text")
-    keys = sorted(loaded)
-    for i, k in enumerate(keys):
-        scored = linear_logits(scored, loaded[k], key=("review_id",), out=f"_z{i}")
-    pairs = F.array(*[
-        F.struct(F.lit(k).cast("bigint").alias("model_id"), F.get(scores.softmax(f"_z{i}"), 1).alias("p"))
-        for i, k in enumerate(keys)
-    ])
-    rows = scored.select("label", F.inline(pairs)).where(F.col("p").isNotNull())
+    rows = score_models(spark, data_dir, loaded).where(F.col("p").isNotNull())
+    rows = rows.withColumn("model_id", F.col("model_key").cast("bigint"))
     b = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
     return rows.groupBy("model_id", b.alias("bin")).agg(
         F.count(F.lit(1)).alias("reviews"),

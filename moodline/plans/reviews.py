@@ -17,7 +17,6 @@ from moodline.operators.linear import predict
 from moodline.plans.common import latest_by_review, load_linear_model, reviews
 from moodline.sources.corpus import latest_copies, select_split as pick_split
 from moodline.sources.corpus import split_valid_rows, write_corpus
-from moodline.sources.tables import read_table
 from moodline.session import run_dir
 
 _P = WORD_TOKEN_PATTERN_RE2
