@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodline.functions.tokens import DEFAULT_MAX_LENGTH, counted_tokens
-from moodline.operators.linear import LinearModel, weights_frame
+from moodline.operators.linear import BROADCAST_MAX_TOKENS, LinearModel, weights_frame
 from moodline.operators.ranking import row_numbers
 from moodline.session import cut_lineage, ship_package
 
@@ -281,7 +281,16 @@ def fit_epochs(
     data = train.select(key, F.col(label).cast("int").alias("y"), F.array_distinct(counted_tokens(text, max_length)).alias("tokens"))
     data = cut_lineage(data)
     vocab_df = token_document_frequency(data, "tokens", min_df)
-    vocab = sorted(r["token"] for r in vocab_df.collect())
+    # The weights live on the driver and are broadcast every step, so the
+    # vocabulary must fit the broadcast scorer's bound; raise min_df otherwise.
+    # Fetching one row past the bound detects an oversized vocabulary without
+    # pulling it all to the driver; nothing is dropped, the job fails instead.
+    fetched = vocab_df.select("token").limit(BROADCAST_MAX_TOKENS + 1).collect()
+    if len(fetched) > BROADCAST_MAX_TOKENS:
+        raise ValueError(
+            f"training vocabulary exceeds {BROADCAST_MAX_TOKENS} tokens; raise min_df or use fit_classifier"
+        )
+    vocab = sorted(r["token"] for r in fetched)
     index = {t: i for i, t in enumerate(vocab)}
     n = data.count()
     if shards is None:
