@@ -197,30 +197,28 @@ def score_models(spark: SparkSession, data_dir: str, models: dict) -> DataFrame:
     """(model key, label, prediction, p) for every usable test review under every model.
 
     Every reviews row is scored by all models in one row-local projection;
-    only then are rows reduced to keys, labels and per-model results and the
-    newest copy of each review chosen, so review text is never shuffled.
-    One explode turns the per-model results into rows, so all models are
-    evaluated by a single aggregate keyed by model.
+    only then are rows reduced to keys, flags, labels and per-model results
+    and the newest copy of each review chosen, so review text is never
+    shuffled and the newest-copy step is a hash aggregate of fixed-width
+    columns.  One explode turns the per-model results into rows, so all
+    models are evaluated by a single aggregate keyed by model.
     """
     rows = reviews(spark, data_dir).select("review_id", "crawled_at", "split", "label", "text")
     keys = sorted(models)
     for i, k in enumerate(keys):
         rows = linear_logits(rows, models[k], key=("review_id", "crawled_at"), out=f"_z{i}")
+    compact = rows.select(
+        "review_id", "crawled_at", (F.col("split") == "test").alias("is_test"), "label",
+        F.col("text").isNotNull().alias("has_text"),
+        *[scores.argmax(f"_z{i}").alias(f"_pred{i}") for i in range(len(keys))],
+        *[F.get(scores.softmax(f"_z{i}"), 1).alias(f"_p{i}") for i in range(len(keys))],
+    )
+    latest = latest_by_review(compact).where(F.col("is_test") & F.col("label").isin(0, 1) & F.col("has_text"))
     results = F.array(*[
-        F.struct(
-            F.lit(k).alias("model_key"),
-            scores.argmax(f"_z{i}").alias("prediction"),
-            F.get(scores.softmax(f"_z{i}"), 1).alias("p"),
-        )
+        F.struct(F.lit(k).alias("model_key"), F.col(f"_pred{i}").alias("prediction"), F.col(f"_p{i}").alias("p"))
         for i, k in enumerate(keys)
     ])
-    compact = rows.select(
-        "review_id", "crawled_at", "split", "label", F.col("text").isNotNull().alias("has_text"), results.alias("_r")
-    )
-    latest = latest_by_review(compact).where(
-        (F.col("split") == "test") & F.col("label").isin(0, 1) & F.col("has_text")
-    )
-    return latest.select("review_id", "label", F.inline("_r"))
+    return latest.select("review_id", "label", F.inline(results))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

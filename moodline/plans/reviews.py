@@ -198,12 +198,12 @@ def misclassified_reviews(spark: SparkSession, data_dir: str, model_id: int = 1)
         "review_id", "crawled_at", "split", F.col("label").alias("true_label"), "text"
     )
     scored = predict(rows, model, key=("review_id", "crawled_at")).select(
-        "review_id", "crawled_at", "split", "true_label",
+        "review_id", "crawled_at", (F.col("split") == "test").alias("is_test"), "true_label",
         F.col("text").isNotNull().alias("has_text"), "prediction", "score_positive",
     )
     latest = latest_by_review(scored)
     return latest.where(
-        (F.col("split") == "test") & F.col("true_label").isin(0, 1) & F.col("has_text")
+        F.col("is_test") & F.col("true_label").isin(0, 1) & F.col("has_text")
         & (F.col("prediction") != F.col("true_label"))
     ).select("review_id", F.col("true_label").alias("label"), "prediction", "score_positive")
 
@@ -214,7 +214,7 @@ def _scored_latest(spark: SparkSession, data_dir: str, model_id: int, extra=())
     rows = reviews(spark, data_dir).select("review_id", "crawled_at", "text", *extra)
     scored = predict(rows, model, key=("review_id", "crawled_at")).select(
         "review_id", "crawled_at", *extra,
-        F.col("text").isNotNull().alias("has_text"), "prediction", "label",
+        F.col("text").isNotNull().alias("has_text"), "prediction",
         *[F.col(f"score_{c}") for c in model.classes],
     )
     return latest_by_review(scored), model

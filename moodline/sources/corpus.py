@@ -2,10 +2,11 @@
 
 Reviews are re-crawled, so one ``review_id`` can have several rows.  Rows
 equal in ``review_id`` and ``crawled_at`` are copies, so the newest row of a
-review is well defined.  ``latest_copies`` picks it with one hash aggregate
-whose partial phase already collapses copies inside each input partition.
-Callers project to the few columns they need before calling it, so long texts
-are only shuffled when a job truly needs them.
+review is well defined.  ``latest_copies`` picks it with one aggregate keyed
+by review whose partial phase already collapses copies inside each input
+partition.  Callers project to the few columns they need before calling it,
+so long texts are only shuffled when a job truly needs them, and jobs that
+carry only numbers, flags and times get a hash aggregate rather than a sort.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodline.sources.tables import REVIEWS, table_path
 
@@ -83,10 +85,27 @@ def latest_copies(
     rest = [c for c in df.columns if c not in keys]
     if not rest:
         return df.dropDuplicates(keys)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if all(_fixed_width(types[c]) for c in rest):
+        # One max_by per column keeps every aggregation buffer fixed-width, so
+        # Spark plans a hash aggregate instead of sorting by key; rows tying
+        # on ``order`` are copies, so the columns all come from one row.
+        return df.groupBy(*keys).agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in rest])
     picked = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_latest")
     return df.groupBy(*keys).agg(picked).select(*keys, "_latest.*")
 
 
+_FIXED_TYPES = (
+    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+    T.DateType, T.TimestampType, T.TimestampNTZType,
+)
+
+
+def _fixed_width(dt: T.DataType) -> bool:
+    """Whether Spark keeps a value of this type in a mutable hash-aggregate buffer."""
+    return isinstance(dt, _FIXED_TYPES) or (isinstance(dt, T.DecimalType) and dt.precision <= 18)
+
+
 def usable_labelled(df: DataFrame) -> DataFrame:
     """Latest copies that can train or test: label 0 or 1, text present, split train or test."""
     return df.where(
