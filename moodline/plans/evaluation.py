@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions import scores
+from moodline.functions.tokens import word_tokens
 from moodline.operators import metrics
 from moodline.operators.linear import linear_logits, models_from_tables
 from moodline.plans.common import latest_by_review, reviews
@@ -196,17 +197,20 @@ def test_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_models(spark: SparkSession, data_dir: str, models: dict) -> DataFrame:
     """(model key, label, prediction, p) for every usable test review under every model.
 
-    Every reviews row is scored by all models in one row-local projection;
+    Every reviews row is tokenised once and scored by all models in one
+    row-local projection;
     only then are rows reduced to keys, flags, labels and per-model results
     and the newest copy of each review chosen, so review text is never
     shuffled and the newest-copy step is a hash aggregate of fixed-width
     columns.  One explode turns the per-model results into rows, so all
     models are evaluated by a single aggregate keyed by model.
     """
-    rows = reviews(spark, data_dir).select("review_id", "crawled_at", "split", "label", "text")
+    rows = reviews(spark, data_dir).select(
+        "review_id", "crawled_at", "split", "label", "text", word_tokens("text").alias("_tokens")
+    )
     keys = sorted(models)
     for i, k in enumerate(keys):
-        rows = linear_logits(rows, models[k], key=("review_id", "crawled_at"), out=f"_z{i}")
+        rows = linear_logits(rows, models[k], tokens="_tokens", key=("review_id", "crawled_at"), out=f"_z{i}")
     compact = rows.select(
         "review_id", "crawled_at", (F.col("split") == "test").alias("is_test"), "label",
         F.col("text").isNotNull().alias("has_text"),
