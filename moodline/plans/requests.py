@@ -92,16 +92,32 @@ def approx_distinct_request_texts(spark: SparkSession, data_dir: str, lg_k: int
     return sketches.select("day", F.hll_sketch_estimate("_sketch").cast("double").alias("distinct_texts"))
 
 
-def _serve(spark: SparkSession, data_dir: str, valid_rows: DataFrame, rejects: DataFrame, name: str,
+def _serve(spark: SparkSession, data_dir: str, rows: DataFrame, raw: str, name: str,
            extra: tuple[str, ...] = ()) -> DataFrame:
+    """Score, de-duplicate and write validated requests in one pass over the log.
+
+    Invalid rows carry a null text, which scores to null, so responses and
+    rejects come out of the same scan; copies of a request share its id and
+    body, so one de-duplication keyed by request covers both.  The JSON sink
+    is partitioned by outcome and leaves out null fields, so a response holds
+    its label and scores and a reject its error and raw input.
+    """
     model = load_linear_model(spark, data_dir)
-    scored = predict(valid_rows, model, key=("request_id",))
-    answered = sinks.prediction_records(scored, "request_id", model.classes, extra).dropDuplicates(["request_id"])
+    texts = rows.select(
+        "request_id", "valid", F.when(F.col("valid"), F.col("text")).alias("text"), "error", F.col(raw).alias("raw")
+    )
+    scored = predict(texts, model, key=("request_id",))
+    names = F.array(*[F.lit(c) for c in model.classes])
+    scores = F.when(F.col("probs").isNotNull(), F.map_from_arrays(names, F.col("probs")))
+    records = scored.select(
+        "request_id", *extra, "label", scores.alias("scores"), "error",
+        F.when(~F.col("valid"), F.col("raw")).alias("raw"),
+        F.when(F.col("valid"), "response").otherwise("reject").alias("outcome"),
+    ).dropDuplicates(["request_id"])
     out = run_dir(spark, name)
-    sinks.write_predictions(answered, f"{out}/responses", "json")
-    rejects.dropDuplicates(["request_id"]).write.mode("overwrite").json(f"{out}/rejects")
+    records.write.mode("overwrite").partitionBy("outcome").json(f"{out}/requests")
     back = sinks.read_predictions(
-        spark, f"{out}/responses", "request_id", T.LongType(), model.classes,
+        spark, f"{out}/requests/outcome=response", "request_id", T.LongType(), model.classes,
         extra=[(e, T.StringType()) for e in extra],
     )
     return back.select("request_id", "label", *[f"score_{c}" for c in model.classes], *extra)
@@ -113,9 +129,7 @@ def serve_json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the responses as read back from the JSON sink.
     """
     rows = rq.read_json_requests(request_log(spark, data_dir).select("request_id", "method", "url", "body"))
-    valid = rows.where(F.col("valid")).select("request_id", "text")
-    rejects = rows.where(~F.col("valid")).select("request_id", "error", F.col("body").alias("raw"))
-    return _serve(spark, data_dir, valid, rejects, "serve-json")
+    return _serve(spark, data_dir, rows, "body", "serve-json")
 
 
 def serve_url_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +138,7 @@ def serve_url_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the responses (with the text that was scored) as read back from the JSON sink.
     """
     rows = rq.default_text(rq.read_url_requests(request_log(spark, data_dir).select("request_id", "method", "url", "body")))
-    valid = rows.where(F.col("valid")).select("request_id", "text")
-    rejects = rows.where(~F.col("valid")).select("request_id", "error", F.col("url").alias("raw"))
-    return _serve(spark, data_dir, valid, rejects, "serve-url", extra=("text",))
+    return _serve(spark, data_dir, rows, "url", "serve-url", extra=("text",))
 
 
 def browser_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,27 @@ def test_served_answers_once_per_request(spark, sf001):
     assert out.count() == out.select("request_id").distinct().count()
     r = out.where("score_positive is not null").first()
     assert r["score_negative"] + r["score_positive"] == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("method", ["POST", "GET"])
+def test_served_responses_equal_scoring_each_valid_request(spark, sf001, odd_dir, folder, method):
+    from moodline.operators.linear import predict
+    from moodline.plans.common import load_linear_model
+
+    data_dir = sf001 if folder == "sf0.01" else odd_dir
+    log = spark.read.parquet(f"{data_dir}/request_log.parquet").select("request_id", "method", "url", "body")
+    if method == "POST":
+        got_df = plans.serve_json_requests(spark, data_dir)
+        rows = rq.read_json_requests(log)
+    else:
+        got_df = plans.serve_url_requests(spark, data_dir)
+        rows = rq.default_text(rq.read_url_requests(log))
+    valid = rows.where("valid").select("request_id", "text").dropDuplicates(["request_id"])
+    want_df = predict(valid, load_linear_model(spark, data_dir))
+    cols = ["request_id", "label", "score_negative", "score_positive"]
+    got = sorted(tuple(r) for r in got_df.select(*cols).collect())
+    want = sorted(tuple(r) for r in want_df.select(*cols).collect())
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    for g, w in zip(got, want):
+        assert g[2:] == pytest.approx(w[2:], abs=1e-12) if w[2] is not None else g[2:] == w[2:]
