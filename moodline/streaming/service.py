@@ -28,9 +28,17 @@ PREDICTION_COLUMNS = ["request_id", "received_at", "method", "label", "score_neg
 REJECT_COLUMNS = ["request_id", "received_at", "method", "reason", "raw"]
 
 
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def read_request_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet request-log files of ``folder``, oldest first."""
+                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """A streaming DataFrame over the Parquet request-log files of ``folder``, oldest first.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so catching up on a
+    long backlog (``availableNow``) runs as a series of bounded batches
+    rather than one batch holding the whole log.
+    """
     reader = spark.readStream.schema(REQUEST_LOG).option("latestFirst", "false")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
