@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.tokens import counted_tokens
+from moodline.functions.tokens import WORD_TOKEN_PATTERN_RE2, counted_tokens
 from moodline.operators import metrics, training
 from moodline.operators.linear import predict
 from moodline.plans.common import latest_by_review, reviews
@@ -34,6 +34,19 @@ def training_vocabulary(spark: SparkSession, data_dir: str, min_df: int = 3) ->
     return training.token_document_frequency(toks, "tokens", min_df)
 
 
+# DuckDB: document frequency of the counted tokens (first 254) over the newest
+# copy of each usable training review, kept from three reviews on.
+TRAINING_VOCABULARY_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY crawled_at DESC) AS rn FROM reviews)
+  WHERE rn = 1 AND label IN (0, 1) AND text IS NOT NULL AND split = 'train'),
+docs AS (SELECT list_distinct(regexp_extract_all(lower(text), '{WORD_TOKEN_PATTERN_RE2}')[1:254]) AS toks FROM latest)
+SELECT token, count(*) AS doc_freq FROM (SELECT unnest(toks) AS token FROM docs)
+GROUP BY token HAVING count(*) >= 3
+"""
+
+
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a bag-of-tokens classifier on the training reviews and return its weight table.
 

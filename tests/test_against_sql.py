@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from moodline.plans import evaluation, models, monitoring, reviews, training_logs
+from moodline.plans import evaluation, models, monitoring, reviews, training, training_logs
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = {
@@ -39,6 +39,7 @@ CASES = {
     "save_model": (models.save_model, models.SAVE_MODEL_SQL),
     "top_weighted_tokens": (models.top_weighted_tokens, models.TOP_WEIGHTED_TOKENS_SQL),
     "calibration_report": (monitoring.calibration_report, evaluation.CALIBRATION_REPORT_SQL),
+    "training_vocabulary": (training.training_vocabulary, training.TRAINING_VOCABULARY_SQL),
 }
 
 
