@@ -22,9 +22,11 @@ Two physical plans compute the same logits:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,6 +72,7 @@ class LinearModel:
     lookup: dict[str, list[float]] | None = field(default=None, repr=False)
     n_tokens: int | None = None
     shipped: object = field(default=None, repr=False)
+    shipped_key: str = field(default="", repr=False)
 
     @property
     def n_classes(self) -> int:
@@ -116,6 +119,7 @@ class LinearModel:
     def broadcast_lookup(self, spark: SparkSession):
         """Ship the lookup dictionary to every executor once."""
         if self.shipped is None:
+            self.shipped_key = uuid.uuid4().hex
             self.shipped = spark.sparkContext.broadcast(
                 {t: tuple(ws) for t, ws in self.lookup.items()}
             )
@@ -237,30 +241,61 @@ def linear_logits(
 def _python_logits(spark: SparkSession, tok: Column, model: LinearModel) -> Column:
     ship_package(spark)
     shipped = model.broadcast_lookup(spark)
-    bias = [float(b) for b in model.bias]
-    k = len(bias)
+    key = model.shipped_key
+    bias = np.asarray([float(b) for b in model.bias])
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def token_sums(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = shipped.value
+        index, matrix = lookup_arrays(key, shipped)
         for tokens in batches:
-            out = []
-            for toks in tokens:
-                if toks is None:
-                    out.append(None)
-                    continue
-                acc = list(bias)
-                for t in toks:
-                    ws = table.get(t)
-                    if ws is not None:
-                        for c in range(k):
-                            acc[c] = acc[c] + ws[c]
-                out.append(acc)
-            yield pd.Series(out, dtype=object)
+            yield sum_token_weights(tokens, index, matrix, bias)
 
     return F.when(tok.isNotNull(), token_sums(_counted(tok, model)))
 
 
+# Models whose lookup arrays a Python worker keeps between tasks (oldest dropped first).
+_LOOKUPS_KEPT = 8
+_LOOKUPS: dict[str, tuple[pd.Index, np.ndarray]] = {}
+
+
+def lookup_arrays(key: str, shipped) -> tuple[pd.Index, np.ndarray]:
+    """A shipped ``{token: weights}`` dictionary as a token index and a weight matrix.
+
+    Built once per Python worker and shipped model, then reused by every task
+    the worker runs.
+    """
+    got = _LOOKUPS.get(key)
+    if got is None:
+        if len(_LOOKUPS) >= _LOOKUPS_KEPT:
+            _LOOKUPS.pop(next(iter(_LOOKUPS)))
+        table = shipped.value
+        index = pd.Index(list(table.keys()), dtype=object)
+        matrix = np.asarray(list(table.values()), dtype=np.float64).reshape(len(index), -1)
+        got = _LOOKUPS[key] = (index, matrix)
+    return got
+
+
+def sum_token_weights(tokens: pd.Series, index: pd.Index, matrix: np.ndarray, bias: np.ndarray) -> pd.Series:
+    """``bias + sum of weight rows`` of each row's tokens; null rows give null.
+
+    Tokens are looked up for the whole batch at once; ``np.add.at`` then
+    adds each row's weights in token order, starting from the bias, which
+    is the same order of additions as the literal-map plan.
+    """
+    n = len(tokens)
+    present = tokens.notna().to_numpy()
+    arrays = [t if p else () for t, p in zip(tokens, present)]
+    lengths = np.fromiter((len(a) for a in arrays), dtype=np.int64, count=n)
+    out = np.tile(bias, (n, 1))
+    if lengths.sum():
+        flat = np.concatenate([np.asarray(a, dtype=object) for a in arrays if len(a)])
+        ids = index.get_indexer(flat)
+        rows = np.repeat(np.arange(n), lengths)
+        known = ids >= 0
+        np.add.at(out, rows[known], matrix[ids[known]])
+    return pd.Series([list(out[i]) if present[i] else None for i in range(n)], dtype=object)
+
+
 def _joined_logits(df: DataFrame, model: LinearModel, tok: Column, key: list[str], out: str) -> DataFrame:
     k = model.n_classes
     wide = model.weights.groupBy("token").agg(

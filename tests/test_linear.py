@@ -140,3 +140,27 @@ def test_corpus_reads_json_lines_and_refuses_type_mismatch(spark, sf0001, tmp_pa
     (tmp_path / "bad" / "part.json").write_text('{"review_id": "x", "split": "train"}\n')
     with pytest.raises(Exception):
         read_reviews(spark, str(tmp_path / "bad"), "json").collect()
+
+
+def test_batch_token_sums_equal_a_plain_loop():
+    import numpy as np
+    import pandas as pd
+
+    table = {"good": (0.25, 1.5), "bad": (2.0, -0.75), "é": (0.1, 0.2), "": (3.0, 3.0)}
+    index = pd.Index(list(table), dtype=object)
+    matrix = np.asarray(list(table.values()))
+    bias = np.asarray([0.5, -0.5])
+    batch = pd.Series([
+        np.array(["good", "bad", "good"], dtype=object), None, np.array([], dtype=object),
+        np.array(["unknown", "é", ""], dtype=object), np.array(["bad"], dtype=object),
+    ], dtype=object)
+    got = linear.sum_token_weights(batch, index, matrix, bias)
+    for toks, g in zip(batch, got):
+        if toks is None:
+            assert g is None
+            continue
+        acc = list(bias)
+        for t in toks:
+            for c, w in enumerate(table.get(t, (0.0, 0.0))):
+                acc[c] += w
+        assert g == acc
