@@ -18,6 +18,7 @@ Three trainers share one model format (``LinearModel``):
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -198,35 +199,29 @@ def _optimizer_frame(spark: SparkSession, vocab: list[str], opt: AdamW) -> DataF
 BIAS_TOKEN = "\u0000bias"
 
 
-def _step_gradient(batch: DataFrame, key: str, vocab: list[str], w: np.ndarray, b: np.ndarray):
+def _step_gradient(batch: DataFrame, key: str, vocab: list[str], w: np.ndarray, b: np.ndarray, shipped_vocab=None):
     """Gradient of mean cross-entropy over one batch, as one Spark job.
 
-    The current weights are broadcast as a dictionary and an Arrow UDF sums
-    them per review (row-local); each review then emits its residual for
-    every distinct token plus one bias entry, and a single aggregate keyed
-    by token sums them.  Only the gradient rows reach the driver.
+    The vocabulary is shipped once per run (``shipped_vocab``, a key and a
+    broadcast token list) and the current weights once per step as a matrix;
+    an Arrow UDF sums them per review (row-local, one index lookup per
+    batch), then each review emits its residual for every distinct token
+    plus one bias entry, and a single aggregate keyed by token sums them.
+    Only the gradient rows reach the driver.
     """
     spark = batch.sparkSession
     ship_package(spark)
-    shipped = spark.sparkContext.broadcast(
-        {vocab[i]: (float(w[i, 0]), float(w[i, 1])) for i in range(len(vocab)) if w[i, 0] or w[i, 1]}
-    )
-    b0, b1 = float(b[0]), float(b[1])
+    if shipped_vocab is None:
+        shipped_vocab = (uuid.uuid4().hex, spark.sparkContext.broadcast(list(vocab)))
+    vocab_key, vocab_bc = shipped_vocab
+    shipped = spark.sparkContext.broadcast(np.ascontiguousarray(w[:, :2], dtype=np.float64))
+    bias = np.asarray([float(b[0]), float(b[1])])
 
     @F.pandas_udf("z0 double, z1 double")
     def logits(tokens: pd.Series) -> pd.DataFrame:
-        table = shipped.value
-        z0, z1 = [], []
-        for toks in tokens:
-            a0, a1 = b0, b1
-            for t in toks:
-                ws = table.get(t)
-                if ws is not None:
-                    a0 += ws[0]
-                    a1 += ws[1]
-            z0.append(a0)
-            z1.append(a1)
-        return pd.DataFrame({"z0": z0, "z1": z1})
+        index = vocabulary_index(vocab_key, vocab_bc)
+        sums = batch_sums(tokens, index, shipped.value, bias)
+        return pd.DataFrame({"z0": sums[:, 0], "z1": sums[:, 1]})
 
     scored = batch.select("y", "tokens", logits("tokens").alias("z")).select("y", "tokens", "z.z0", "z.z1")
     top = F.greatest("z0", "z1")
@@ -249,6 +244,32 @@ def _step_gradient(batch: DataFrame, key: str, vocab: list[str], w: np.ndarray,
     return rows
 
 
+_VOCABULARIES: dict[str, pd.Index] = {}
+
+
+def vocabulary_index(key: str, shipped) -> pd.Index:
+    """The shipped training vocabulary as an index, built once per Python worker and run."""
+    got = _VOCABULARIES.get(key)
+    if got is None:
+        _VOCABULARIES.clear()
+        got = _VOCABULARIES[key] = pd.Index(shipped.value, dtype=object)
+    return got
+
+
+def batch_sums(tokens: pd.Series, index: pd.Index, matrix: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """``bias + sum of matrix rows`` of each row's tokens, added in token order."""
+    n = len(tokens)
+    arrays = [() if t is None else t for t in tokens]
+    lengths = np.fromiter((len(a) for a in arrays), dtype=np.int64, count=n)
+    out = np.tile(bias, (n, 1))
+    if lengths.sum():
+        flat = np.concatenate([np.asarray(a, dtype=object) for a in arrays if len(a)])
+        ids = index.get_indexer(flat)
+        known = ids >= 0
+        np.add.at(out, np.repeat(np.arange(n), lengths)[known], matrix[ids[known]])
+    return out
+
+
 def fit_epochs(
     train: DataFrame,
     text: str = "text",
@@ -292,6 +313,7 @@ def fit_epochs(
         )
     vocab = sorted(r["token"] for r in fetched)
     index = {t: i for i, t in enumerate(vocab)}
+    shipped_vocab = (uuid.uuid4().hex, spark.sparkContext.broadcast(vocab))
     n = data.count()
     if shards is None:
         shards = max(1, math.ceil(n / (batch_size * steps_per_epoch)))
@@ -315,7 +337,7 @@ def fit_epochs(
             if (e, s_) not in present:
                 continue
             batch = stored.where((F.col("epoch") == e) & (F.col("step") == s_)).select(key, "y", "tokens")
-            rows = _step_gradient(batch, key, vocab, w, b)
+            rows = _step_gradient(batch, key, vocab, w, b, shipped_vocab)
             gw = np.zeros_like(w)
             gb = np.zeros(k)
             loss, count = 0.0, 0
@@ -340,6 +362,7 @@ def fit_epochs(
         run.epoch_optimizer[e] = _optimizer_frame(spark, vocab, opt)
         if on_epoch is not None:
             on_epoch(e, model, run.epoch_optimizer[e])
+    shipped_vocab[1].unpersist()
     run.model = run.epoch_models[epochs]
     run.steps = spark.createDataFrame(
         [(g, round(ep, 4), loss, rate, norm) for g, ep, loss, rate, norm in log],

@@ -74,3 +74,33 @@ def test_loss_windows_need_all_steps(spark):
     df = spark.createDataFrame(rows, "run_id long, global_step long, loss double")
     out = sorted(tuple(r) for r in training_logs.loss_windows(df).collect())
     assert len(out) == 2 and out[0][:2] == (1, 50) and np.isnan(out[0][2]) and out[1] == (1, 100, 1.0)
+
+
+def test_step_gradient_equals_a_plain_numpy_gradient(spark):
+    from moodline.operators.training import BIAS_TOKEN, _step_gradient
+
+    rng = np.random.default_rng(7)
+    vocab = ["a", "b", "c", "d"]
+    w = rng.normal(size=(4, 2))
+    b = np.array([0.3, -0.2])
+    # Made-up token rows; "zz" is outside the vocabulary and one row has no tokens.
+    rows = [(1, 0, ["a", "b"]), (2, 1, ["c"]), (3, 1, ["a", "zz", "d"]), (4, 0, []), (5, 1, ["b", "c", "d"])]
+    batch = spark.createDataFrame(rows, "review_id long, y int, tokens array<string>")
+    got = {r["token"]: r for r in _step_gradient(batch, "review_id", vocab, w, b)}
+
+    pos = {t: i for i, t in enumerate(vocab)}
+    grads, bias_g, loss = {}, np.zeros(2), 0.0
+    for _, y, toks in rows:
+        z = b + sum((w[pos[t]] for t in toks if t in pos), np.zeros(2))
+        p = np.exp(z - z.max()) / np.exp(z - z.max()).sum()
+        r = p - np.eye(2)[y]
+        loss += np.log(np.exp(z).sum()) - z[y]
+        bias_g += r
+        for t in toks:
+            grads[t] = grads.get(t, np.zeros(2)) + r
+    assert got[BIAS_TOKEN]["n"] == len(rows)
+    assert got[BIAS_TOKEN]["loss"] == pytest.approx(loss, rel=1e-12)
+    assert [got[BIAS_TOKEN]["g0"], got[BIAS_TOKEN]["g1"]] == pytest.approx(list(bias_g), abs=1e-12)
+    for t, g in grads.items():
+        assert [got[t]["g0"], got[t]["g1"]] == pytest.approx(list(g), abs=1e-12)
+    assert set(got) == set(grads) | {BIAS_TOKEN}
