@@ -59,8 +59,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
     Jobs that run Python on executors (Arrow UDFs) call this before building
-    their UDF.  Installations that already provide the package on every
-    worker lose nothing: the shipped copy is identical.
+    their UDF.  The zip is built next to the driver and only the driver reads
+    it: ``addPyFile`` serves it to every executor, so no executor needs to
+    see the driver's disk.  Installations that already provide the package on
+    every worker lose nothing: the shipped copy is identical.
     """
     sc = spark.sparkContext
     app = sc.applicationId
