@@ -39,7 +39,8 @@ def calibration_report(spark: SparkSession, data_dir: str, bins: int = CALIBRATI
 def client_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests per client and UTC day, with prediction requests and the share rejected.
 
-    Replays are removed on request_id first (they are exact copies); the hot
+    Replays are removed on request_id first (they are exact copies), keeping
+    only numbers, dates and flags so the removal is a hash aggregate; the hot
     monitoring client is then just one more key of a partial-aggregated
     grouping.
     """
@@ -50,12 +51,12 @@ def client_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = log.select(
         "request_id", "client_id", F.to_date("received_at").alias("day"),
         (post | get).alias("is_prediction"),
-        F.when(post, jreason).when(get, ureason).alias("reason"),
+        F.when(post, jreason).when(get, ureason).isNotNull().alias("is_rejected"),
     ).dropDuplicates(["request_id"])
     per = tagged.groupBy("client_id", "day").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("is_prediction"), 1)).alias("prediction_requests"),
-        F.count(F.when(F.col("is_prediction") & F.col("reason").isNotNull(), 1)).alias("rejected"),
+        F.count(F.when(F.col("is_prediction") & F.col("is_rejected"), 1)).alias("rejected"),
     )
     return per.withColumn(
         "rejected_share", F.try_divide(F.col("rejected").cast("double"), F.col("prediction_requests").cast("double"))

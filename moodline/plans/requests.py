@@ -65,12 +65,15 @@ def drop_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct prediction requests per method and rejection reason ('ok' when valid)."""
+    """Distinct prediction requests per method and rejection reason ('ok' when valid).
+
+    Copies of a request share its method and reason, so a distinct count of
+    request ids per group equals counting after de-duplication; Spark plans
+    it as hash aggregates whose partial phase collapses copies in each task.
+    """
     texts = rq.request_texts(request_log(spark, data_dir).select("request_id", "method", "url", "body"))
     tagged = texts.select("request_id", "method", F.coalesce("reason", F.lit("ok")).alias("reason"))
-    return tagged.dropDuplicates(["request_id"]).groupBy("method", "reason").agg(
-        F.count(F.lit(1)).alias("requests")
-    )
+    return tagged.groupBy("method", "reason").agg(F.count_distinct("request_id").alias("requests"))
 
 
 def approx_distinct_request_texts(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
