@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodline.functions import scores
 from moodline.functions import text as textfn
 from moodline.operators import cleaning
 from moodline.operators.linear import predict
@@ -152,12 +153,17 @@ def browser_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.where(F.col("valid"))
         .select("request_id", textfn.browser_trim("text").alias("text"))
         .where(F.length("text") > 0)
-        .dropDuplicates(["request_id"])
     )
-    scored = predict(texts, model, key=("request_id",))
+    # Score every copy where it lies, then remove copies of a request using
+    # only its id, class index and probabilities, so no text is shuffled.
+    k = len(model.classes)
+    scored = predict(texts, model, key=("request_id",)).select(
+        "request_id", "prediction", *[F.get("probs", i).alias(f"_p{i}") for i in range(k)]
+    ).dropDuplicates(["request_id"])
     names = F.array(*[F.lit(c) for c in model.classes])
+    probs = F.array(*[F.col(f"_p{i}") for i in range(k)])
     cards = scored.select(
-        "request_id", textfn.display_label("label").alias("display"),
-        F.inline(F.arrays_zip(F.transform(names, F.upper).alias("class"), F.col("probs").alias("p"))),
+        "request_id", textfn.display_label(scores.class_name("prediction", model.classes)).alias("display"),
+        F.inline(F.arrays_zip(F.transform(names, F.upper).alias("class"), probs.alias("p"))),
     )
     return cards.select("request_id", "display", "class", textfn.percent_text(F.col("p") * 100.0).alias("percent"))

@@ -160,3 +160,29 @@ def test_served_responses_equal_scoring_each_valid_request(spark, sf001, odd_dir
     assert [r[:2] for r in got] == [r[:2] for r in want]
     for g, w in zip(got, want):
         assert g[2:] == pytest.approx(w[2:], abs=1e-12) if w[2] is not None else g[2:] == w[2:]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_result_cards_equal_scoring_each_trimmed_request(spark, sf001, odd_dir, folder):
+    from pyspark.sql import functions as F
+
+    from moodline.functions import text as textfn
+    from moodline.operators.linear import predict
+    from moodline.plans.common import load_linear_model
+
+    data_dir = sf001 if folder == "sf0.01" else odd_dir
+    model = load_linear_model(spark, data_dir)
+    log = spark.read.parquet(f"{data_dir}/request_log.parquet").select("request_id", "method", "url", "body")
+    rows = rq.default_text(rq.read_url_requests(log)).where("valid")
+    texts = rows.select("request_id", browser_trim("text").alias("text")).where(F.length("text") > 0)
+    want = {}
+    for r in predict(texts.dropDuplicates(["request_id"]), model).collect():
+        for c, p in zip(model.classes, r["probs"]):
+            want[(r["request_id"], c.upper())] = (r["label"], p)
+    got = plans.browser_result_cards(spark, data_dir).collect()
+    assert len(got) == len(want)
+    for r in got:
+        label, p = want[(r["request_id"], r["class"])]
+        face = textfn.POSITIVE_FACE if label == "positive" else textfn.NEGATIVE_FACE
+        assert r["display"] == f"{face} {label.upper()}"
+        assert r["percent"] == f"{p * 100:.1f}%" or abs(float(r["percent"][:-1]) - p * 100) <= 0.05 + 1e-9
