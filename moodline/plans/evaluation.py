@@ -258,13 +258,16 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     The majority is one number from a grouped count; it is brought to the
     driver and applied to the test rows as a constant.
     """
-    cols = ["review_id", "crawled_at", "split", "label", F.col("text").isNotNull().alias("has_text")]
+    cols = [
+        "review_id", "crawled_at", (F.col("split") == "train").alias("is_train"),
+        (F.col("split") == "test").alias("is_test"), "label", F.col("text").isNotNull().alias("has_text"),
+    ]
     latest = latest_by_review(reviews(spark, data_dir).select(*cols))
-    usable = latest.where(F.col("label").isin(0, 1) & F.col("has_text") & F.col("split").isin("train", "test")).cache()
-    counts = {r["label"]: r["n"] for r in usable.where(F.col("split") == "train").groupBy("label").agg(
+    usable = latest.where(F.col("label").isin(0, 1) & F.col("has_text") & (F.col("is_train") | F.col("is_test"))).cache()
+    counts = {r["label"]: r["n"] for r in usable.where(F.col("is_train")).groupBy("label").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     majority = max(sorted(counts), key=lambda k: (counts[k], -k)) if counts else 0
-    test = usable.where(F.col("split") == "test").select("label", F.lit(majority).alias("majority"))
+    test = usable.where(F.col("is_test")).select("label", F.lit(majority).alias("majority"))
     m = metrics.evaluate_predictions(test, "label", "majority")
     return m.select(
         F.lit(majority).cast("int").alias("majority"), "accuracy", "f1_macro",

@@ -61,13 +61,16 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a two-class head on frozen sentence vectors of training reviews; predict the test reviews."""
-    cols = ["review_id", "crawled_at", "split", "label", F.col("text").isNotNull().alias("has_text")]
+    cols = [
+        "review_id", "crawled_at", (F.col("split") == "train").alias("is_train"),
+        (F.col("split") == "test").alias("is_test"), "label", F.col("text").isNotNull().alias("has_text"),
+    ]
     latest = latest_by_review(reviews(spark, data_dir).select(*cols))
-    usable = latest.where(F.col("label").isin(0, 1) & F.col("has_text") & F.col("split").isin("train", "test"))
+    usable = latest.where(F.col("label").isin(0, 1) & F.col("has_text") & (F.col("is_train") | F.col("is_test")))
     vectors = read_table(spark, data_dir, "sentence_vectors").where(F.col("vector").isNotNull())
     joined = usable.join(vectors, "review_id")
-    head = training.fit_head(joined.where(F.col("split") == "train"))
-    test = training.head_scores(head, joined.where(F.col("split") == "test"))
+    head = training.fit_head(joined.where(F.col("is_train")))
+    test = training.head_scores(head, joined.where(F.col("is_test")))
     score = F.get(F.col("probs"), 1)
     return test.select(
         "review_id", F.col("label").cast("int"), score.alias("score_positive"),
