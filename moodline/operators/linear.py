@@ -301,14 +301,17 @@ def _joined_logits(df: DataFrame, model: LinearModel, tok: Column, key: list[str
     wide = model.weights.groupBy("token").agg(
         *[F.sum(F.when(F.col("class_id") == c, F.col("weight"))).alias(f"_w{c}") for c in range(k)]
     )
-    texts = df.select(*key, tok.alias("_tokens")).dropDuplicates(key)
-    exploded = texts.select(*key, F.explode(_counted(F.col("_tokens"), model)).alias("token"))
+    # Tokens are exploded with their positions where the rows lie; copies of a
+    # text (rows equal on ``key``) then collapse on (key, position), so only
+    # small (key, position, token) rows are shuffled, never whole token arrays.
+    counted = df.select(*key, _counted(tok, model).alias("_tokens"))
+    exploded = counted.select(*key, F.posexplode("_tokens").alias("_pos", "token")).dropDuplicates([*key, "_pos"])
     sums = (
         exploded.join(wide, "token", "inner")
         .groupBy(*key)
         .agg(*[F.sum(f"_w{c}").alias(f"_s{c}") for c in range(k)])
     )
-    present = texts.where(F.col("_tokens").isNotNull()).select(*key)
+    present = counted.where(F.col("_tokens").isNotNull()).select(*key).dropDuplicates(key)
     logits = present.join(sums, key, "left").select(
         *key,
         F.array(

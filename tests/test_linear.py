@@ -164,3 +164,20 @@ def test_batch_token_sums_equal_a_plain_loop():
             for c, w in enumerate(table.get(t, (0.0, 0.0))):
                 acc[c] += w
         assert g == acc
+
+
+def test_join_plan_matches_broadcast_plan_on_a_corpus(spark, sf001, monkeypatch):
+    reviews = spark.read.parquet(f"{sf001}/reviews.parquet").select("review_id", "crawled_at", "text")
+    key = ("review_id", "crawled_at")
+    udf = load_linear_model(spark, sf001, 2)
+    monkeypatch.setattr(linear, "LITERAL_MAX_TOKENS", 0)
+    by_udf = {(r[0], r[1]): r[2] for r in linear.linear_logits(reviews, udf, key=key).select(*key, "logits").collect()}
+    joined = load_linear_model(spark, sf001, 2)
+    joined.lookup = None
+    rows = linear.linear_logits(reviews, joined, key=key).select(*key, "logits").collect()
+    assert len(rows) == reviews.count()
+    for r in rows:
+        want = by_udf[(r[0], r[1])]
+        assert (r[2] is None) == (want is None)
+        if want is not None:
+            assert list(r[2]) == pytest.approx(list(want), abs=1e-9)
