@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodline.operators.linear import LITERAL_MAX_TOKENS, LinearModel, predict
+from moodline.operators.linear import LinearModel, predict
 from moodline.sources import requests as rq
 from moodline.sources.tables import REQUEST_LOG
 
@@ -80,12 +80,15 @@ def start_hourly_counts(stream: DataFrame, model: LinearModel, out_dir: str, che
                         available_now: bool = True) -> StreamingQuery:
     """Start a stream counting accepted predictions per UTC hour of arrival and label.
 
-    Scoring is row-local for lexicon-sized models, so it runs inside the
-    streaming plan; the hour counts are streaming state updated whenever a
-    late request arrives, and every micro-batch rewrites the (small) table.
+    Scoring is row-local for models that fit the literal-map or broadcast
+    plans, so it runs inside the streaming plan; the hour counts are
+    streaming state updated whenever a late request arrives, and every
+    micro-batch rewrites the (small) table.
     """
-    if model.lookup is None or model.n_tokens is None or model.n_tokens > LITERAL_MAX_TOKENS:
-        raise ValueError("hourly counts score inside the stream and need a lexicon-sized model")
+    if model.n_tokens is None:
+        model.materialise()
+    if model.lookup is None:
+        raise ValueError("hourly counts score inside the stream and need a model small enough to broadcast")
     answered = answered_requests(stream).where(F.col("reason").isNull())
     scored = predict(answered, model)
     counts = scored.groupBy(F.window("received_at", "1 hour").start.alias("hour"), "label").agg(

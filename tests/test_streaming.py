@@ -72,3 +72,25 @@ def test_hourly_counts_update_late_hours(spark, model, tmp_path):
     counts = {(r["hour"], r["label"]): r["requests"] for r in spark.read.parquet(f"{out}/hourly_counts").collect()}
     assert sum(counts.values()) == 4
     assert counts[(dt.datetime(2026, 2, 27, 10), "positive")] == 1
+
+
+def test_hourly_counts_with_a_broadcast_model_equal_a_batch_count(spark, tmp_path, monkeypatch):
+    from moodline.operators import linear
+
+    # Made-up weights; a literal-map bound of 0 sends this model through the Arrow scorer.
+    monkeypatch.setattr(linear, "LITERAL_MAX_TOKENS", 0)
+    rows = [("amazing", 1, 2.0), ("stupid", 0, 2.0), ("film", 1, 0.25), ("plot", 0, 0.25)]
+    model = LinearModel(classes=["negative", "positive"], bias=[0.0, 0.5], weights=weights_frame(spark, rows)).materialise()
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    _write(spark, PART1 + PART2, str(src / "part1"))
+    q = service.start_hourly_counts(service.read_request_stream(spark, str(src / "*")), model, out, str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = {(r["hour"], r["label"]): r["requests"] for r in spark.read.parquet(f"{out}/hourly_counts").collect()}
+    texts = rq.request_texts(spark.createDataFrame(PART1 + PART2, REQUEST_LOG)).dropDuplicates(["request_id"])
+    scored = predict(texts.where(F.col("reason").isNull()), model, key=("request_id",))
+    want = {
+        (r["hour"], r["label"]): r["n"]
+        for r in scored.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "label").count()
+        .withColumnRenamed("count", "n").collect()
+    }
+    assert got == want
