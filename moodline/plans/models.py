@@ -91,7 +91,12 @@ SELECT model_id, class_id, rank, token, weight FROM (
 
 
 def top_weighted_tokens(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Each model's ``k`` most heavily weighted tokens per class (ties by token, code-point order)."""
+    """Each model's ``k`` most heavily weighted tokens per class (ties by token, code-point order).
+
+    A rank filter over a window lets Spark keep only the top ``k`` rows per
+    (model, class) in every task before the shuffle (a partial window group
+    limit), so no task ever holds a whole model's weights.
+    """
     from pyspark.sql import Window
 
     w = read_table(spark, data_dir, "model_weights")
