@@ -16,7 +16,8 @@ from moodline.operators.linear import linear_logits as add_linear_logits
 from moodline.operators.linear import predict
 from moodline.plans.common import latest_by_review, load_linear_model, reviews
 from moodline.sources.corpus import latest_copies, select_split as pick_split
-from moodline.sources.corpus import split_valid_rows, write_corpus
+from moodline.sources.corpus import store_corpus
+from moodline.sources.tables import REVIEWS
 from moodline.session import run_dir
 
 _P = WORD_TOKEN_PATTERN_RE2
@@ -291,10 +292,9 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the valid rows as read back from the stored, split-partitioned copy.
     """
-    valid, rejects = split_valid_rows(reviews(spark, data_dir))
-    valid_path, _ = write_corpus(valid, rejects, run_dir(spark, "corpus"))
+    valid_path, _ = store_corpus(reviews(spark, data_dir), run_dir(spark, "corpus"))
     cols = ["review_id", "movie_id", "split", "label", "text", "crawled_at"]
-    return spark.read.parquet(valid_path).select(*cols)
+    return spark.read.schema(REVIEWS).parquet(valid_path).select(*cols)
 
 
 def write_predictions(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:

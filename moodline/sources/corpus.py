@@ -124,12 +124,18 @@ def labelled_reviews(reviews: DataFrame, columns: Sequence[str] = ()) -> DataFra
     return usable_labelled(latest_copies(reviews.select(*keep)))
 
 
-def write_corpus(valid: DataFrame, rejects: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Store valid rows partitioned by split and rejects beside them."""
-    valid_path, reject_path = f"{out_dir}/valid", f"{out_dir}/rejects"
-    valid.write.mode("overwrite").partitionBy("split").parquet(valid_path)
-    rejects.write.mode("overwrite").parquet(reject_path)
-    return valid_path, reject_path
+def store_corpus(df: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Store a corpus in one pass: valid rows and rejects, each partitioned by split.
+
+    Every row is checked once and written once into ``status=valid`` or
+    ``status=rejected``; rejects keep their ``reason``.  Returns the folders
+    of the valid rows and of the rejects.
+    """
+    tagged = df.withColumn("reason", corpus_reject_reason()).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    )
+    tagged.write.mode("overwrite").partitionBy("status", "split").parquet(f"{out_dir}/corpus")
+    return f"{out_dir}/corpus/status=valid", f"{out_dir}/corpus/status=rejected"
 
 
 def reviews_path(data_dir: str) -> str:

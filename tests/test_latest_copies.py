@@ -1,4 +1,4 @@
-"""The newest copy of each review, in both physical forms, against a plain-Python reading."""
+"""Corpus helpers: the newest copy of each review in both physical forms, and one-pass storage."""
 
 from __future__ import annotations
 
@@ -73,3 +73,25 @@ def test_both_forms_agree_on_a_corpus(spark, sf001):
     b = sorted(tuple(r)[:4] for r in latest_copies(with_text).collect())
     assert a == b
     assert len(a) == reviews.select("review_id").distinct().count()
+
+
+def test_corpus_store_keeps_every_row_once(spark, tmp_path):
+    from moodline.sources.corpus import split_valid_rows, store_corpus
+    from moodline.sources.tables import REVIEWS
+
+    # Made-up corpus rows: valid rows of each split and one reject of each kind.
+    rows = [
+        (1, 10, "train", 1, "good", T0), (2, 10, "test", 0, "bad", T0), (3, 11, "unsupervised", -1, "meh", T0),
+        (4, 11, "train", 1, None, T0), (5, 12, None, 0, "x", T0), (6, 12, "dev", 0, "x", T0),
+        (7, 12, "test", None, "x", T0), (8, 13, "train", 2, "x", T0), (9, 13, "unsupervised", 1, "x", T0),
+    ]
+    df = spark.createDataFrame(rows, REVIEWS)
+    valid_path, reject_path = store_corpus(df, str(tmp_path))
+    valid = spark.read.schema(REVIEWS).parquet(valid_path).select(*REVIEWS.fieldNames())
+    rejects = spark.read.parquet(reject_path)
+    want_valid, want_rejects = split_valid_rows(df)
+    assert sorted(tuple(r) for r in valid.collect()) == sorted(tuple(r) for r in want_valid.collect())
+    assert sorted((r["review_id"], r["reason"]) for r in rejects.collect()) == sorted(
+        (r["review_id"], r["reason"]) for r in want_rejects.collect()
+    )
+    assert valid.count() + rejects.count() == len(rows)
