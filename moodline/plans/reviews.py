@@ -300,8 +300,10 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_predictions(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
     """Write every review row's prediction as JSON lines and as Parquet; return the JSON read back.
 
-    Both copies overwrite their folders on a rerun.  The Parquet copy holds
-    the same records and is checked to read back identically in the tests.
+    Both copies overwrite their folders on a rerun.  Reviews are scanned and
+    scored once, into the Parquet copy; the JSON copy is written from the
+    stored records, so the text is never read twice.  The Parquet copy is
+    checked to read back identically in the tests.
     """
     from pyspark.sql import types as T
 
@@ -312,8 +314,8 @@ def write_predictions(spark: SparkSession, data_dir: str, model_id: int = 1) ->
     scored = predict(rows, model, key=("review_id", "crawled_at"))
     records = sinks.prediction_records(scored, "review_id", model.classes)
     out = run_dir(spark, "predictions")
-    sinks.write_predictions(records, f"{out}/json", "json")
     sinks.write_predictions(records, f"{out}/parquet", "parquet")
+    sinks.write_predictions(spark.read.parquet(f"{out}/parquet"), f"{out}/json", "json")
     back = sinks.read_predictions(spark, f"{out}/json", "review_id", T.LongType(), model.classes)
     return back.select("review_id", "label", *[f"score_{c}" for c in model.classes])
 

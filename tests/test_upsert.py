@@ -21,3 +21,24 @@ def test_merges_are_idempotent_and_keep_newest(spark):
     out = table.merge(spark.createDataFrame([(2, t2, "new")], SCHEMA))
     assert sorted(tuple(r) for r in out.collect()) == [(1, t1, "a"), (2, t2, "new"), (3, t2, "c")]
     assert sorted(tuple(r) for r in table.read().collect()) == sorted(tuple(r) for r in out.collect())
+
+
+def test_prediction_copies_read_back_identically(spark, sf001):
+    import glob
+    import os
+
+    from pyspark.sql import types as T
+
+    from moodline.plans import reviews as jobs
+    from moodline.session import shared_dir
+    from moodline.sources import sinks
+
+    got = jobs.write_predictions(spark, sf001)
+    n = got.count()
+    out = max(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/predictions-*"), key=os.path.getmtime)
+    classes = ["negative", "positive"]
+    copies = [sinks.read_predictions(spark, f"{out}/{fmt}", "review_id", T.LongType(), classes, fmt=fmt)
+              for fmt in ("json", "parquet")]
+    rows = [sorted(tuple(r) for r in c.collect()) for c in copies]
+    assert rows[0] == rows[1]
+    assert len(rows[0]) == n == spark.read.parquet(f"{sf001}/reviews.parquet").count()
