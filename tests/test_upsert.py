@@ -1,4 +1,4 @@
-"""The versioned predictions table keeps each key's newest row and ignores reruns and older copies."""
+"""Prediction tables: the versioned table keeps each key's newest row and ignores reruns and older copies; sink copies agree."""
 
 from __future__ import annotations
 
