@@ -18,6 +18,7 @@ from moodline.functions.tokens import word_tokens
 from moodline.operators import metrics
 from moodline.operators.linear import linear_logits, models_from_tables
 from moodline.plans.common import latest_by_review, reviews
+from moodline.session import cut_lineage
 from moodline.sources.corpus import usable_labelled
 from moodline.sources.tables import read_table
 
@@ -256,14 +257,19 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of always predicting the training split's most common label (0 on a tie).
 
     The majority is one number from a grouped count; it is brought to the
-    driver and applied to the test rows as a constant.
+    driver and applied to the test rows as a constant.  The usable rows
+    (flags and labels only) are checkpointed once, so both passes read them
+    without recomputing the newest copies and nothing stays cached.
     """
     cols = [
         "review_id", "crawled_at", (F.col("split") == "train").alias("is_train"),
         (F.col("split") == "test").alias("is_test"), "label", F.col("text").isNotNull().alias("has_text"),
     ]
     latest = latest_by_review(reviews(spark, data_dir).select(*cols))
-    usable = latest.where(F.col("label").isin(0, 1) & F.col("has_text") & (F.col("is_train") | F.col("is_test"))).cache()
+    usable = cut_lineage(
+        latest.where(F.col("label").isin(0, 1) & F.col("has_text") & (F.col("is_train") | F.col("is_test")))
+        .select("is_train", "is_test", "label")
+    )
     counts = {r["label"]: r["n"] for r in usable.where(F.col("is_train")).groupBy("label").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     majority = max(sorted(counts), key=lambda k: (counts[k], -k)) if counts else 0
