@@ -14,7 +14,7 @@ from moodline.operators import metrics, training
 from moodline.operators.linear import predict
 from moodline.plans.common import latest_by_review, reviews
 from moodline.plans.training_logs import loss_windows
-from moodline.session import run_dir
+from moodline.session import cut_lineage, run_dir
 from moodline.sources import bundles
 from moodline.sources.corpus import labelled_reviews, read_reviews
 from moodline.sources.tables import read_table, table_path
@@ -103,7 +103,8 @@ def _train_run(spark: SparkSession, data_dir: str, corpus_path: str | None = Non
     source = read_reviews(spark, corpus_path or table_path(data_dir, "reviews"))
     usable = labelled_reviews(source).select("review_id", "split", "label", "text")
     train, test = usable.where(F.col("split") == "train"), usable.where(F.col("split") == "test")
-    test = test.cache()
+    # Every epoch scores the test split; checkpoint it once rather than pin it in executor memory.
+    test = cut_lineage(test)
     vocab = read_table(spark, data_dir, "vocab")
     out = run_dir(spark, "train")
     results = []
