@@ -11,12 +11,12 @@ cut into fragments (vertical partitioning), and a text's set with it:
 3. A pair's overlap is counted in each of a few wider fragments separately and
    summed.
 
-Within a group of nodes that share a fragment not all pairs are compared.
-First everything is compared with one pivot; then groups whose nodes are not
-yet connected get four times as many pivots in every further round, up to all.
-Nodes that are already connected are not compared any more.  So each pair is
-either compared or known to be in one component, and large groups of near
-copies take few comparisons.
+Within a group of nodes that share a fragment not all pairs are joined.  First
+all are compared with two pivots, which connects most groups of near copies.
+Where a group still falls into several components, blocks of its nodes compare
+short signatures: a checksum for each of ``CHECKS`` narrow fragments.  Two sets
+differ in at least as many n-grams as checksums, so only pairs that can still
+be similar, and are not yet connected, leave a block to be counted.
 
 Null and empty texts, and texts without words, have an empty set and are
 linked with nothing.  A text of fewer than ``n`` words has one n-gram, all its
@@ -25,6 +25,8 @@ words.  Rows without a key join their component, but do not name it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -39,6 +41,8 @@ UPPER_TO_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SPARE = 2  # fragments beyond the largest difference, in case some are empty
 PARTS = 8  # fragments in which overlaps are counted
 BROADCAST_ROWS = 2_000_000
+CHECKS = 256
+BLOCK = 1024  # nodes of a group whose signatures meet in a task
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -124,7 +128,11 @@ def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _fragments(docs: DataFrame, n: int) -> DataFrame:
-    """``node``, ``part`` and the n-grams of the node's set in that part of the global order."""
+    """``node``, its n-grams in each part of the global order, and its signature."""
+
+    def sign(x: np.ndarray) -> bytes:
+        starts = np.searchsorted(x >> np.uint64(56), np.arange(CHECKS + 1))
+        return (_sums(x, starts) >> np.uint64(56)).astype(np.uint8).tobytes()
 
     def setup():
         def work(texts: list[str]) -> list:
@@ -132,13 +140,46 @@ def _fragments(docs: DataFrame, n: int) -> DataFrame:
             names = np.array([_mix(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64)
             cut = [np.split(x, np.searchsorted(x >> np.uint64(61), np.arange(1, PARTS))) for x in sets]
             inner = _lists([part for parts in cut for part in parts])
-            return [pa.array(names), pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * PARTS, pa.int32()), inner)]
+            return [pa.array(names), pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * PARTS, pa.int32()), inner),
+                    pa.array([sign(x) for x in sets], pa.binary())]
 
         return work
 
-    parts = map_texts(docs, "text", [], [
-        T.StructField("node", T.LongType()), T.StructField("parts", T.ArrayType(T.ArrayType(T.LongType())))], setup)
-    return parts.select("node", F.posexplode("parts").alias("part", "grams"))
+    return map_texts(docs, "text", [], [
+        T.StructField("node", T.LongType()), T.StructField("parts", T.ArrayType(T.ArrayType(T.LongType()))),
+        T.StructField("signature", T.BinaryType())], setup)
+
+
+def _may_be_linked(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of a group's nodes in different components whose signatures allow the similarity.
+
+    ``members`` has ``key``, ``size`` of the group, ``node``, ``component``, ``n_shingles`` and ``signature``.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    groups = dealt.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
+        F.collect_list(F.struct("node", "component", "n_shingles", "signature")).alias("members"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = batch.column("members").slice(row, 1).flatten()
+                node, component, size = (found.field(c).to_numpy() for c in ("node", "component", "n_shingles"))
+                signature = np.frombuffer(b"".join(found.field("signature").to_pylist()), np.uint8).reshape(len(node), CHECKS)
+                for i in range(len(node) - 1):
+                    both = size[i] + size[i + 1:]
+                    # Similar sets share at least percent / (100 + percent) of the sum of their sizes.
+                    most = both - 2 * -(-both * percent // (100 + percent))
+                    rest = np.flatnonzero((component[i + 1:] != component[i]) & (
+                        np.minimum(size[i], size[i + 1:]) * 100 >= np.maximum(size[i], size[i + 1:]) * percent))
+                    differ = np.count_nonzero(signature[i + 1 + rest] != signature[i], axis=1)
+                    near = node[i + 1 + rest[differ <= most[rest]]]
+                    if len(near):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.minimum(near, node[i])), pa.array(np.maximum(near, node[i]))], ["a", "b"])
+
+    return groups.select("members").mapInArrow(compare, "a long, b long").distinct()
 
 
 def semi_join(left: DataFrame, ids: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
@@ -172,35 +213,26 @@ def similar_texts(
     one_each = filled.join(nodes.select("node", "first"), "node").where(F.col("id").eqNullSafe(F.col("first")))
     members = one_each.select("node", F.explode("keys").alias("key"))
     groups = members.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("size"))
-    shared = stored(members.join(groups.where("pivot <> last").drop("last"), "key"), "candidates")
+    shared = stored(members.join(groups.where("pivot <> last"), "key"), "candidates")
     compared = shared.select("node").distinct()
     originals = semi_join(nodes, compared, "node").select(F.col("first").alias("id")).distinct()
-    fragments = stored(semi_join(_fragments(semi_join(docs, originals, "id"), n), compared, "node").dropDuplicates(["node", "part"]), "fragments")
+    sets = stored(semi_join(_fragments(semi_join(docs, originals, "id"), n), compared, "node").dropDuplicates(["node"]), "sets")
+    fragments = sets.select("node", F.posexplode("parts").alias("part", "grams"))
 
-    pair = (F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-    pairs = stored(shared.where("node <> pivot").select(*pair).distinct(), "pairs")
+    pivots = shared.select("node", F.explode(F.array("pivot", "last")).alias("pivot")).where("node <> pivot")
+    pairs = stored(pivots.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(), "pairs")
     links = stored(_linked(pairs, nodes, fragments, percent), "links")
     found = connected_components(links)
-    place = F.pmod(F.xxhash64("key", "node"), F.lit(1 << 40)) / F.lit(float(1 << 40)) * F.col("size")
-    rest = shared.where("size > 2 and node <> pivot").withColumn("place", place).drop("pivot")
-    low, high = 0, 4
-    while True:
-        placed = rest.where(F.col("size") > low).join(found.withColumnRenamed("id", "node"), "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
-        parted = placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
-        left = stored(placed.join(parted.select("key"), "key"), "parted")
-        if left.isEmpty():
-            break
-        pivots = left.where((F.col("place") >= low) & (F.col("place") < high)).select(
-            "key", F.col("node").alias("pivot"), F.col("component").alias("other"))
-        more = left.join(pivots, "key").where("component <> other").select(*pair).distinct()
-        new = stored(more.join(pairs, ["a", "b"], "left_anti"), "pairs")
-        pairs = pairs.union(new)
-        more_links = stored(_linked(new, nodes, fragments, percent), "links")
-        if not more_links.isEmpty():
-            links = links.union(more_links)
-            found = connected_components(links)
-        low, high = high, high * 4
+
+    # In groups of up to three nodes, the pivots have met all others.
+    inside = shared.where("size > 3").select("key", "size", "node").join(
+        found.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parted = inside.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
+    signed = sets.select("node", "signature").join(nodes.select("node", "n_shingles"), "node")
+    more = _may_be_linked(inside.join(parted.select("key"), "key").join(signed, "node"), percent)
+    more_links = stored(_linked(stored(more, "pairs"), nodes, fragments, percent), "links")
+    if not more_links.isEmpty():
+        found = connected_components(links.union(more_links))
 
     placed = nodes.join(found.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
