@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # every Unicode space separator (Zs), LINE SEPARATOR, PARAGRAPH SEPARATOR and
 # the byte-order mark.
 BROWSER_SPACE = r"[\t\n\x{0B}\f\r\p{Zs}\x{2028}\x{2029}\x{FEFF}]"
-_TRIM_PATTERN = f"^{BROWSER_SPACE}+|{BROWSER_SPACE}+$"
+_TRIM_PATTERN = f"^{BROWSER_SPACE}+|{BROWSER_SPACE}+\\z"
 
 POSITIVE_FACE = "\U0001F60A"
 NEGATIVE_FACE = "\U0001F61E"
@@ -19,6 +19,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_day(time: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))
+
+
 def browser_trim(text: Column | str) -> Column:
     """Remove surrounding white space as a browser's trim() does; inner text is kept."""
     return F.regexp_replace(_col(text), _TRIM_PATTERN, "")

@@ -45,7 +45,7 @@ _ASCII_SYMBOLS = r"\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E"
 _DROPPED = regex.compile(r"[\x00\uFFFD]|[^\P{C}\t\n\r]")
 _MARKS = regex.compile(r"\p{Mn}+")
 _PIECES = regex.compile(
-    rf"[\p{{P}}{_ASCII_SYMBOLS}]|[{_CJK_CLASS}]|[^ \t\n\r\p{{Zs}}\p{{P}}{_ASCII_SYMBOLS}{_CJK_CLASS}]+"
+    rf"[\p{{P}}{_ASCII_SYMBOLS}]|[{_CJK_CLASS}]|[^ \t\n\r\p{{Z}}\p{{P}}{_ASCII_SYMBOLS}{_CJK_CLASS}]+"
 )
 
 
@@ -53,8 +53,8 @@ def words(text: str) -> list[str]:
     """Normalised words and single-character punctuation/CJK pieces, in order.
 
     Controls are dropped, the text is lower-cased, accents are decomposed
-    and their marks removed; white space (space, tab, LF, CR and Unicode
-    space separators) separates words.
+    and their marks removed; white space (tab, LF, CR and Unicode separators)
+    separates words.
     """
     cleaned = _DROPPED.sub("", text)
     return _PIECES.findall(_MARKS.sub("", unicodedata.normalize("NFD", cleaned.lower())))

@@ -69,7 +69,8 @@ def fit_classifier(
     spark = train.sparkSession
     data = train.select(counted_tokens(text, max_length).alias("tokens"), F.col(label).cast("double").alias("y"))
     data = data.persist()
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=float(min_df), binary=binary)
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=float(min_df), binary=binary,
+                         vocabSize=(1 << 31) - 1)  # only min_df limits the vocabulary
     cv_model = cv.fit(data)
     feats = cv_model.transform(data)
     lr = LogisticRegression(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.functions.text import utc_day
 from moodline.operators.linear import models_from_tables, predict
 from moodline.plans.common import load_linear_model
 from moodline.plans.evaluation import score_models
@@ -49,7 +50,7 @@ def client_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     jtext, jreason = rq.json_body_fields("body")
     _, _, ureason = rq.url_text_fields("url")
     tagged = log.select(
-        "request_id", "client_id", F.to_date("received_at").alias("day"),
+        "request_id", "client_id", utc_day("received_at").alias("day"),
         (post | get).alias("is_prediction"),
         F.when(post, jreason).when(get, ureason).isNotNull().alias("is_rejected"),
     ).dropDuplicates(["request_id"])
@@ -74,7 +75,7 @@ def served_score_drift(spark: SparkSession, data_dir: str, model_id: int = 1) ->
     valid = texts.where(F.col("reason").isNull()).select("request_id", "received_at", "text")
     positive = model.classes.index("positive") if "positive" in model.classes else model.n_classes - 1
     scored = predict(valid, model, key=("request_id",)).select(
-        "request_id", F.to_date("received_at").alias("day"),
+        "request_id", utc_day("received_at").alias("day"),
         F.get(F.col("probs"), positive).alias("p"), (F.col("prediction") == positive).alias("is_positive"),
     ).dropDuplicates(["request_id"])
     return scored.groupBy("day").agg(

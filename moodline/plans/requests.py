@@ -90,7 +90,7 @@ def approx_distinct_request_texts(spark: SparkSession, data_dir: str, lg_k: int
     """
     texts = rq.request_texts(request_log(spark, data_dir).select("received_at", "method", "url", "body"))
     valid = texts.where(F.col("reason").isNull())
-    sketches = valid.groupBy(F.to_date("received_at").alias("day")).agg(
+    sketches = valid.groupBy(textfn.utc_day("received_at").alias("day")).agg(
         F.hll_sketch_agg(F.concat(F.lit("t"), F.col("text")), lg_k).alias("_sketch")
     )
     return sketches.select("day", F.hll_sketch_estimate("_sketch").cast("double").alias("distinct_texts"))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 DEFAULT_TEXT = "This product is amazing!"
 PREDICT_PATH = "/predict"
 
-_BODY_SCHEMA = "text variant, _corrupt string"
+_MEMBER_SCHEMA = "b struct<text: variant>, _corrupt string"
+_ITEM_SCHEMA = "b array<struct<text: variant>>, _corrupt string"
 _REPLACEMENT = "�"
 
 
@@ -38,14 +39,18 @@ def is_get_predict() -> Column:
 def json_body_fields(body: Column | str = "body") -> tuple[Column, Column]:
     """(text, reason) of a POST body; exactly one of them is null."""
     b = F.col(body) if isinstance(body, str) else body
-    whole = F.try_parse_json(b)
+    # Parsers stop after the first value; only one whole value is valid both as a member and as a list item.
+    member, item = F.concat(F.lit('{"b":'), b, F.lit("}")), F.concat(F.lit('{"b":['), b, F.lit("]}"))
+    whole = F.when(F.try_parse_json(item).isNotNull(), F.variant_get(F.try_parse_json(member), "$.b", "variant"))
     kind = F.schema_of_variant(whole)
     # try_parse_json refuses objects with repeated keys; the JSON reader keeps
     # the last value of a repeated key and flags unparsable input instead.
-    lenient = F.from_json(b, _BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    options = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    lenient, listed = F.from_json(member, _MEMBER_SCHEMA, options), F.from_json(item, _ITEM_SCHEMA, options)
     parsed_obj = whole.isNotNull() & kind.startswith("OBJECT")
-    dup_obj = whole.isNull() & lenient.isNotNull() & lenient["_corrupt"].isNull() & F.trim(b).startswith("{")
-    value = F.when(parsed_obj, F.variant_get(whole, "$.text", "variant")).when(dup_obj, lenient["text"])
+    dup_obj = (whole.isNull() & lenient["_corrupt"].isNull() & listed["_corrupt"].isNull()
+               & lenient["b"].isNotNull() & b.rlike(r"^\s*\{"))
+    value = F.when(parsed_obj, F.variant_get(whole, "$.text", "variant")).when(dup_obj, lenient["b"]["text"])
     vkind = F.schema_of_variant(value)
     reason = (
         F.when(b.isNull(), F.lit("bad_json"))
@@ -82,7 +87,8 @@ def url_text_fields(url: Column | str = "url") -> tuple[Column, Column, Column]:
     raw = F.try_element_at(named, F.lit(-1))
     present = raw.isNotNull()
     value = F.when(F.instr(raw, "=") > 0, F.substring(raw, F.instr(raw, "=") + 1, 1 << 30)).otherwise(F.lit(""))
-    decoded = F.try_url_decode(value)
+    malformed = value.rlike("%(?![0-9A-Fa-f]{2})")
+    decoded = F.when(~malformed, F.try_url_decode(value))
     # Bytes that are not UTF-8 decode to U+FFFD; more replacement characters
     # than the raw value spells out means the escapes were invalid.
     spelled = (F.length(value) - F.length(F.replace(value, F.lit(_REPLACEMENT), F.lit("")))) + F.size(

@@ -23,7 +23,7 @@ def prediction_records(df: DataFrame, key: str, classes: Sequence[str], extra: S
 
 def write_predictions(records: DataFrame, path: str, fmt: str = "json") -> str:
     """Write prediction records as JSON lines or Parquet, replacing any earlier output."""
-    records.write.mode("overwrite").format(fmt).save(path)
+    records.write.mode("overwrite").option("ignoreNullFields", "false").format(fmt).save(path)
     return path
 
 
