@@ -93,7 +93,7 @@ class Codec:
         self.words = build_tokenizer(model)
         self.words.normalizer = normalizers.Sequence([])
         self.cut = WORDS.findall if words_are_separate(model) else lambda text: [text]
-        self.memo = WordMemo(self._encode)
+        self.memo = WordMemo(self._encode, limit=500_000)
         self.prefix = model.add_space_prefix
         self.bytes = [
             bytes([int(p[3:5], 16)]) if k == BYTE else p.replace(SPACE, " ").encode()
