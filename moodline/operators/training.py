@@ -10,20 +10,21 @@ Three trainers share one model format (``LinearModel``):
 * ``fit_head``: multinomial logistic regression on frozen sentence vectors.
 * ``fit_epochs``: epochs of shuffled mini-batches with AdamW, a linearly
   decaying learning rate, gradient-norm clipping and decoupled weight
-  decay.  Each step is two small Spark aggregates over that step's batch:
-  logits per review, then gradients per token.  Only model-sized data (the
-  weight vector and its gradient) passes through the driver.
+  decay.  Each step is one Spark aggregate over that step's batch, keyed by
+  vocabulary id.  Only model-sized data (the weights and their gradient)
+  passes through the driver.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -34,7 +35,7 @@ from pyspark.sql import types as T
 from moodline.functions.tokens import DEFAULT_MAX_LENGTH, counted_tokens
 from moodline.operators.linear import BROADCAST_MAX_TOKENS, LinearModel, weights_frame
 from moodline.operators.ranking import row_numbers
-from moodline.session import cut_lineage, ship_package
+from moodline.session import cut_lineage, run_dir
 
 CLASSES = ["negative", "positive"]
 
@@ -60,14 +61,16 @@ def fit_classifier(
     elastic_net: float = 0.0,
     max_iter: int = 30,
     max_length: int = DEFAULT_MAX_LENGTH,
+    tokens: str | None = None,
 ) -> LinearModel:
     """Fit a bag-of-tokens multinomial logistic regression and export it as a linear model.
 
+    ``tokens`` names a column of counted tokens to train on in place of ``text``.
     The token arrays are persisted once, so the vocabulary pass and the
     optimizer's passes do not recompute de-duplication and tokenising.
     """
     spark = train.sparkSession
-    data = train.select(counted_tokens(text, max_length).alias("tokens"), F.col(label).cast("double").alias("y"))
+    data = train.select((F.col(tokens) if tokens else counted_tokens(text, max_length)).alias("tokens"), F.col(label).cast("double").alias("y"))
     data = data.persist()
     cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=float(min_df), binary=binary,
                          vocabSize=(1 << 31) - 1)  # only min_df limits the vocabulary
@@ -197,78 +200,58 @@ def _optimizer_frame(spark: SparkSession, vocab: list[str], opt: AdamW) -> DataF
     return spark.createDataFrame(rows, schema)
 
 
-BIAS_TOKEN = "\u0000bias"
+GRADIENT = ("id", "g0", "g1", "loss", "n")
+BIAS_ID = -1
+ROWS_PER_FILE = 20_000  # of a training step
 
 
-def _step_gradient(batch: DataFrame, key: str, vocab: list[str], w: np.ndarray, b: np.ndarray, shipped_vocab=None):
-    """Gradient of mean cross-entropy over one batch, as one Spark job.
-
-    The vocabulary is shipped once per run (``shipped_vocab``, a key and a
-    broadcast token list) and the current weights once per step as a matrix;
-    an Arrow UDF sums them per review (row-local, one index lookup per
-    batch), then each review emits its residual for every distinct token
-    plus one bias entry, and a single aggregate keyed by token sums them.
-    Only the gradient rows reach the driver.
-    """
-    spark = batch.sparkSession
-    ship_package(spark)
-    if shipped_vocab is None:
-        shipped_vocab = (uuid.uuid4().hex, spark.sparkContext.broadcast(list(vocab)))
-    vocab_key, vocab_bc = shipped_vocab
-    shipped = spark.sparkContext.broadcast(np.ascontiguousarray(w[:, :2], dtype=np.float64))
-    bias = np.asarray([float(b[0]), float(b[1])])
-
-    @F.pandas_udf("z0 double, z1 double")
-    def logits(tokens: pd.Series) -> pd.DataFrame:
-        index = vocabulary_index(vocab_key, vocab_bc)
-        sums = batch_sums(tokens, index, shipped.value, bias)
-        return pd.DataFrame({"z0": sums[:, 0], "z1": sums[:, 1]})
-
-    scored = batch.select("y", "tokens", logits("tokens").alias("z")).select("y", "tokens", "z.z0", "z.z1")
-    top = F.greatest("z0", "z1")
-    lse = top + F.log(F.exp(F.col("z0") - top) + F.exp(F.col("z1") - top))
-    resid = scored.select(
-        "tokens",
-        (F.exp(F.col("z0") - lse) - (F.col("y") == 0).cast("double")).alias("r0"),
-        (F.exp(F.col("z1") - lse) - (F.col("y") == 1).cast("double")).alias("r1"),
-        (lse - F.when(F.col("y") == 0, F.col("z0")).otherwise(F.col("z1"))).alias("loss"),
-    )
-    per_token = resid.select(
-        F.explode(F.concat(F.col("tokens"), F.array(F.lit(BIAS_TOKEN)))).alias("token"), "r0", "r1", "loss"
-    )
-    bias = F.col("token") == BIAS_TOKEN
-    rows = per_token.groupBy("token").agg(
-        F.sum("r0").alias("g0"), F.sum("r1").alias("g1"),
-        F.sum(F.when(bias, F.col("loss"))).alias("loss"), F.count(F.lit(1)).alias("n"),
-    ).collect()
-    shipped.unpersist()
-    return rows
+def token_ids(df: DataFrame, tokens: str, vocab: Sequence[str]) -> DataFrame:
+    """Replace a token column by the tokens' places in ``vocab``; other tokens are left out."""
+    shipped = df.sparkSession.sparkContext.broadcast({t: i for i, t in enumerate(vocab)})
 
+    @F.pandas_udf("array<int>")
+    def look_up(rows: pd.Series) -> pd.Series:
+        known = shipped.value
+        return pd.Series([[known[t] for t in row if t in known] for row in rows], dtype=object)
 
-_VOCABULARIES: dict[str, pd.Index] = {}
+    return df.withColumn(tokens, look_up(tokens))
 
 
-def vocabulary_index(key: str, shipped) -> pd.Index:
-    """The shipped training vocabulary as an index, built once per Python worker and run."""
-    got = _VOCABULARIES.get(key)
-    if got is None:
-        _VOCABULARIES.clear()
-        got = _VOCABULARIES[key] = pd.Index(shipped.value, dtype=object)
-    return got
+def step_gradient(batch: DataFrame, w: np.ndarray, b: np.ndarray) -> DataFrame:
+    """Summed cross-entropy gradient of a batch with labels ``y`` and vocabulary ids ``tokens``.
 
-
-def batch_sums(tokens: pd.Series, index: pd.Index, matrix: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """``bias + sum of matrix rows`` of each row's tokens, added in token order."""
-    n = len(tokens)
-    arrays = [() if t is None else t for t in tokens]
-    lengths = np.fromiter((len(a) for a in arrays), dtype=np.int64, count=n)
-    out = np.tile(bias, (n, 1))
-    if lengths.sum():
-        flat = np.concatenate([np.asarray(a, dtype=object) for a in arrays if len(a)])
-        ids = index.get_indexer(flat)
-        known = ids >= 0
-        np.add.at(out, np.repeat(np.arange(n), lengths)[known], matrix[ids[known]])
-    return out
+    One row per token of the batch: ``id``, ``g0`` and ``g1``.  The row
+    ``BIAS_ID`` has the gradient of the bias, the summed ``loss`` and the
+    number ``n`` of reviews.  Tasks add up their own rows first.
+    """
+    spark = batch.sparkSession
+    shipped = spark.sparkContext.broadcast(w)
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = shipped.value
+        for part in parts:
+            rows = np.arange(part.num_rows)
+            y, ids = part.column("y").to_numpy(), part.column("tokens")
+            owner = np.repeat(rows, pc.list_value_length(ids).to_numpy())
+            flat = ids.flatten().to_numpy()
+            z = np.tile(b, (len(rows), 1))
+            np.add.at(z, owner, weights[flat])
+            z -= z.max(axis=1, keepdims=True)
+            log_p = z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+            residual = np.exp(log_p)
+            residual[rows, y] -= 1
+            tokens, place = np.unique(flat, return_inverse=True)
+            grad = np.zeros((len(tokens) + 1, 2))
+            grad[0] = residual.sum(axis=0)
+            np.add.at(grad, place + 1, residual[owner])
+            loss, n = np.zeros(len(grad)), np.zeros(len(grad), np.int64)
+            loss[0], n[0] = -log_p[rows, y].sum(), len(rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.r_[BIAS_ID, tokens].astype(np.int32)), *map(pa.array, (grad[:, 0], grad[:, 1], loss, n))],
+                list(GRADIENT))
+
+    parts = batch.select("y", "tokens").mapInArrow(run, "id int, g0 double, g1 double, loss double, n long")
+    return parts.groupBy("id").agg(*[F.sum(c).alias(c) for c in GRADIENT[1:]])
 
 
 def fit_epochs(
@@ -279,28 +262,29 @@ def fit_epochs(
     epochs: int = 2,
     batch_size: int = 16,
     shards: int | None = None,
-    steps_per_epoch: int = 20,
+    steps_per_epoch: int = 50,
     lr: float = 0.05,
     weight_decay: float = 0.01,
     min_df: int = 3,
     seed: int = 42,
     max_length: int = DEFAULT_MAX_LENGTH,
     on_epoch=None,
+    tokens: str | None = None,
 ) -> EpochRun:
     """Train a binary linear classifier in epochs of shuffled mini-batches with AdamW.
 
     Each shard acts as one device, so a step's global batch is
-    ``batch_size x shards`` rows; by default ``shards`` is chosen to give
-    about ``steps_per_epoch`` steps.  The batch table is written once,
-    partitioned by (epoch, step), so each step reads only its own rows, and
-    each step is one Spark job.  Tokens outside the training vocabulary
-    (document frequency below ``min_df``) get no weight.
+    ``batch_size x shards`` rows; by default there are as many shards as
+    leave ``steps_per_epoch`` full steps, and one if the rows are too few for
+    that.  The batch table is written once, partitioned by (epoch, step), so
+    each step reads only its own rows, and each step is one Spark job.  Tokens
+    outside the training vocabulary (document frequency below ``min_df``) get
+    no weight and are not stored.  ``tokens`` names a column of counted tokens
+    to train on in place of ``text``.
     ``on_epoch(epoch, model, optimizer_frame)`` runs after every epoch.
     """
-    from moodline.session import run_dir
-
     spark = train.sparkSession
-    data = train.select(key, F.col(label).cast("int").alias("y"), F.array_distinct(counted_tokens(text, max_length)).alias("tokens"))
+    data = train.select(key, F.col(label).cast("int").alias("y"), F.array_distinct(tokens or counted_tokens(text, max_length)).alias("tokens"))
     data = cut_lineage(data)
     vocab_df = token_document_frequency(data, "tokens", min_df)
     # The weights live on the driver and are broadcast every step, so the
@@ -313,13 +297,13 @@ def fit_epochs(
             f"training vocabulary exceeds {BROADCAST_MAX_TOKENS} tokens; raise min_df or use fit_classifier"
         )
     vocab = sorted(r["token"] for r in fetched)
-    index = {t: i for i, t in enumerate(vocab)}
-    shipped_vocab = (uuid.uuid4().hex, spark.sparkContext.broadcast(vocab))
     n = data.count()
     if shards is None:
-        shards = max(1, math.ceil(n / (batch_size * steps_per_epoch)))
+        shards = max(1, n // (batch_size * steps_per_epoch))
     batches = assign_batches(data.select(key), key, batch_size, shards, epochs, seed)
-    table = batches.join(data, key).select("epoch", "step", key, "y", "tokens")
+    table = batches.join(token_ids(data, "tokens", vocab), key).select("epoch", "step", key, "y", "tokens")
+    files = F.pmod(F.xxhash64(key), F.lit(math.ceil(shards * batch_size / ROWS_PER_FILE)))
+    table = table.repartition("epoch", "step", files)
     path = f"{run_dir(spark, 'batches')}/batches"
     table.write.mode("overwrite").partitionBy("epoch", "step").parquet(path)
     stored = spark.read.parquet(path)
@@ -337,19 +321,13 @@ def fit_epochs(
         for s_ in range(per_epoch_steps):
             if (e, s_) not in present:
                 continue
-            batch = stored.where((F.col("epoch") == e) & (F.col("step") == s_)).select(key, "y", "tokens")
-            rows = _step_gradient(batch, key, vocab, w, b, shipped_vocab)
-            gw = np.zeros_like(w)
-            gb = np.zeros(k)
-            loss, count = 0.0, 0
-            for r in rows:
-                if r["token"] == BIAS_TOKEN:
-                    gb[:] = (r["g0"], r["g1"])
-                    loss, count = r["loss"], r["n"]
-                else:
-                    i = index.get(r["token"])
-                    if i is not None:
-                        gw[i, 0], gw[i, 1] = r["g0"], r["g1"]
+            batch = stored.where((F.col("epoch") == e) & (F.col("step") == s_))
+            got = {c: x.to_numpy() for c, x in zip(GRADIENT, step_gradient(batch, w, b).toArrow().columns)}
+            of_bias = got["id"] == BIAS_ID
+            both = np.c_[got["g0"], got["g1"]]
+            gw, gb = np.zeros_like(w), both[of_bias].sum(axis=0)
+            gw[got["id"][~of_bias]] = both[~of_bias]
+            loss, count = got["loss"].sum(), got["n"].sum()
             if count:
                 gw /= count
                 gb /= count
@@ -363,7 +341,6 @@ def fit_epochs(
         run.epoch_optimizer[e] = _optimizer_frame(spark, vocab, opt)
         if on_epoch is not None:
             on_epoch(e, model, run.epoch_optimizer[e])
-    shipped_vocab[1].unpersist()
     run.model = run.epoch_models[epochs]
     run.steps = spark.createDataFrame(
         [(g, round(ep, 4), loss, rate, norm) for g, ep, loss, rate, norm in log],

@@ -9,7 +9,7 @@ from moodline.operators import encode as enc
 from moodline.operators.ranking import row_numbers
 from moodline.plans.common import latest_by_review, reviews
 from moodline.session import run_dir
-from moodline.sources.corpus import labelled_reviews, rename_label
+from moodline.sources.corpus import is_example, rename_label
 from moodline.sources.tables import read_table
 
 MAX_LENGTH = 256
@@ -20,6 +20,14 @@ def tokenizer(spark: SparkSession, data_dir: str) -> enc.Tokenizer:
     return enc.Tokenizer.from_table(read_table(spark, data_dir, "vocab"))
 
 
+def _encoded_examples(spark: SparkSession, data_dir: str, tok: enc.Tokenizer, max_length: int) -> DataFrame:
+    """Newest copies that can train or test, encoded where they lie, so that no text is shuffled."""
+    rows = reviews(spark, data_dir).withColumn("text", F.when(is_example(), F.col("text")))
+    encoded = enc.encode_corpus(rows, tok, "text", max_length)
+    latest = latest_by_review(encoded.select("review_id", "crawled_at", "split", "label", "input_ids", "length"))
+    return latest.where(F.col("input_ids").isNotNull())
+
+
 def encode_corpus(spark: SparkSession, data_dir: str, max_length: int = MAX_LENGTH) -> DataFrame:
     """Sub-word ids of every review row: [CLS], the first pieces, [SEP]; unpadded, with length."""
     tok = tokenizer(spark, data_dir)
@@ -33,8 +41,7 @@ def prepare_training_tensors(spark: SparkSession, data_dir: str, max_length: int
     Returns the tensors as read back from the split-partitioned Parquet copy.
     """
     tok = tokenizer(spark, data_dir)
-    usable = labelled_reviews(reviews(spark, data_dir))
-    encoded = enc.pad_fixed(enc.encode_corpus(usable, tok, "text", max_length), tok, max_length)
+    encoded = enc.pad_fixed(_encoded_examples(spark, data_dir, tok, max_length), tok, max_length)
     tensors = enc.model_inputs(rename_label(encoded, "label", "labels"), keep=("review_id", "split"))
     path = f"{run_dir(spark, 'tensors')}/tensors"
     tensors.write.mode("overwrite").partitionBy("split").parquet(path)
@@ -44,11 +51,10 @@ def prepare_training_tensors(spark: SparkSession, data_dir: str, max_length: int
 def pad_longest(spark: SparkSession, data_dir: str, batch_size: int = EVAL_BATCH, max_length: int = MAX_LENGTH) -> DataFrame:
     """Test reviews in evaluation batches of 32 (review_id order), each padded to its longest row."""
     tok = tokenizer(spark, data_dir)
-    usable = labelled_reviews(reviews(spark, data_dir)).where(F.col("split") == "test")
-    numbered = row_numbers(usable.select("review_id", "text"), ["review_id"], out="rank")
+    test = _encoded_examples(spark, data_dir, tok, max_length).where(F.col("split") == "test")
+    numbered = row_numbers(test.select("review_id", "input_ids", "length"), ["review_id"], out="rank")
     batched = numbered.withColumn("batch", F.floor((F.col("rank") - 1) / batch_size).cast("int"))
-    encoded = enc.encode_corpus(batched, tok, "text", max_length)
-    return enc.pad_longest(encoded, tok, "batch").select("review_id", "batch", "input_ids", "attention_mask")
+    return enc.pad_longest(batched, tok, "batch").select("review_id", "batch", "input_ids", "attention_mask")
 
 
 def unknown_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from moodline.operators import metrics
 from moodline.operators.linear import linear_logits, models_from_tables
 from moodline.plans.common import latest_by_review, reviews
 from moodline.session import cut_lineage
-from moodline.sources.corpus import usable_labelled
 from moodline.sources.tables import read_table
 
 RUN_KEYS = ("run_id", "epoch")
@@ -188,18 +187,11 @@ def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- metrics of linear models on labelled test reviews -----------------------
 
-def test_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest copy of each review, kept when it is a usable test example."""
-    cols = ["review_id", "crawled_at", "split", "label", "text"]
-    latest = latest_by_review(reviews(spark, data_dir).select(*cols))
-    return usable_labelled(latest).where(F.col("split") == "test")
-
-
 def score_models(spark: SparkSession, data_dir: str, models: dict) -> DataFrame:
     """(model key, label, prediction, p) for every usable test review under every model.
 
-    Every reviews row is tokenised once and scored by all models in one
-    row-local projection;
+    Every labelled row of the test split is tokenised once and scored by all
+    models in one row-local projection;
     only then are rows reduced to keys, flags, labels and per-model results
     and the newest copy of each review chosen, so review text is never
     shuffled and the newest-copy step is a hash aggregate of fixed-width
@@ -207,7 +199,8 @@ def score_models(spark: SparkSession, data_dir: str, models: dict) -> DataFrame:
     models are evaluated by a single aggregate keyed by model.
     """
     rows = reviews(spark, data_dir).select(
-        "review_id", "crawled_at", "split", "label", "text", word_tokens("text").alias("_tokens")
+        "review_id", "crawled_at", "split", "label", "text",
+        F.when((F.col("split") == "test") & F.col("label").isin(0, 1), word_tokens("text")).alias("_tokens"),
     )
     keys = sorted(models)
     for i, k in enumerate(keys):

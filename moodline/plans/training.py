@@ -16,22 +16,25 @@ from moodline.plans.common import latest_by_review, reviews
 from moodline.plans.training_logs import loss_windows
 from moodline.session import cut_lineage, run_dir
 from moodline.sources import bundles
-from moodline.sources.corpus import labelled_reviews, read_reviews
+from moodline.sources.corpus import is_example, read_reviews
 from moodline.sources.tables import read_table, table_path
 
 MAX_LENGTH = 256
 
 
-def _examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    usable = labelled_reviews(reviews(spark, data_dir)).select("review_id", "split", "label", "text")
-    return usable.where(F.col("split") == "train"), usable.where(F.col("split") == "test")
+def _examples(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and test examples as counted tokens, to which texts are cut before the newest copies are chosen."""
+    tokens = F.when(is_example(), counted_tokens("text", MAX_LENGTH)).alias("tokens")
+    latest = latest_by_review(rows.select(
+        "review_id", "crawled_at", "split", "label", F.col("text").isNotNull().alias("has_text"), tokens))
+    usable = latest.where(is_example("has_text"))
+    return tuple(usable.where(F.col("split") == s).select("review_id", "label", "tokens") for s in ("train", "test"))
 
 
 def training_vocabulary(spark: SparkSession, data_dir: str, min_df: int = 3) -> DataFrame:
     """Tokens found in at least ``min_df`` training reviews, with their document frequency."""
-    train, _ = _examples(spark, data_dir)
-    toks = train.select(counted_tokens("text", MAX_LENGTH).alias("tokens"))
-    return training.token_document_frequency(toks, "tokens", min_df)
+    train, _ = _examples(reviews(spark, data_dir))
+    return training.token_document_frequency(train, "tokens", min_df)
 
 
 # DuckDB: document frequency of the counted tokens (first 254) over the newest
@@ -53,8 +56,8 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     The bias, class names and binary flag are saved with the weights as a
     bundle in the shared folder.
     """
-    train, _ = _examples(spark, data_dir)
-    model = training.fit_classifier(train)
+    train, _ = _examples(reviews(spark, data_dir))
+    model = training.fit_classifier(train, tokens="tokens")
     bundles.save_bundle(model, f"{run_dir(spark, 'fit-classifier')}/bundle")
     return model.weights.select("token", "class_id", "weight")
 
@@ -80,12 +83,12 @@ def fit_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_save_load_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a classifier, save it as a bundle, load it back, and predict the test reviews with the copy."""
-    train, test = _examples(spark, data_dir)
-    model = training.fit_classifier(train)
+    train, test = _examples(reviews(spark, data_dir))
+    model = training.fit_classifier(train, tokens="tokens")
     path = f"{run_dir(spark, 'fit-save-load')}/bundle"
     bundles.save_bundle(model, path, vocab=None)
     loaded = bundles.load_bundle(spark, path)
-    scored = predict(test.withColumnRenamed("label", "true_label"), loaded, key=("review_id",))
+    scored = predict(test.withColumnRenamed("label", "true_label"), loaded, key=("review_id",), tokens="tokens")
     return scored.select(
         "review_id", F.col("true_label").alias("label"), "prediction", F.get(F.col("probs"), 1).alias("score_positive")
     )
@@ -94,15 +97,16 @@ def fit_save_load_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = 16, shards: int = 4,
                    epochs: int = 2, seed: int = 42) -> DataFrame:
     """Per-device mini-batches of the training reviews for each epoch, reshuffled every epoch."""
-    train, _ = _examples(spark, data_dir)
+    flags = reviews(spark, data_dir).select(
+        "review_id", "crawled_at", is_example("text is not null").alias("usable"), (F.col("split") == "train").alias("is_train"))
+    train = latest_by_review(flags).where("usable and is_train")
     return training.assign_batches(train.select("review_id"), "review_id", batch_size, shards, epochs, seed)
 
 
 def _train_run(spark: SparkSession, data_dir: str, corpus_path: str | None = None):
     """Train for two epochs; evaluate, checkpoint and log after each; save the final bundle."""
     source = read_reviews(spark, corpus_path or table_path(data_dir, "reviews"))
-    usable = labelled_reviews(source).select("review_id", "split", "label", "text")
-    train, test = usable.where(F.col("split") == "train"), usable.where(F.col("split") == "test")
+    train, test = _examples(source)
     # Every epoch scores the test split; checkpoint it once rather than pin it in executor memory.
     test = cut_lineage(test)
     vocab = read_table(spark, data_dir, "vocab")
@@ -111,11 +115,11 @@ def _train_run(spark: SparkSession, data_dir: str, corpus_path: str | None = Non
 
     def after_epoch(epoch: int, model, optimizer: DataFrame) -> None:
         bundles.save_bundle(model, f"{out}/checkpoints/epoch={epoch}", vocab=vocab, optimizer=optimizer)
-        scored = predict(test.withColumnRenamed("label", "true_label"), model, key=("review_id",))
+        scored = predict(test.withColumnRenamed("label", "true_label"), model, key=("review_id",), tokens="tokens")
         m = metrics.evaluate_predictions(scored, "true_label", "prediction").first()
         results.append((epoch, m["accuracy"], m["f1_macro"], m["counted"]))
 
-    run = training.fit_epochs(train, on_epoch=after_epoch)
+    run = training.fit_epochs(train, on_epoch=after_epoch, tokens="tokens")
     run.steps.write.mode("overwrite").parquet(f"{out}/steps")
     loss_windows(run.steps.withColumn("run_id", F.lit(0).cast("bigint"))).write.mode("overwrite").parquet(f"{out}/loss_log")
     bundles.save_bundle(run.model, f"{out}/final", vocab=vocab)
@@ -134,8 +138,8 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-step training log of an epoch trainer: step, fractional epoch, loss, rate, gradient norm."""
-    train, _ = _examples(spark, data_dir)
-    run = training.fit_epochs(train)
+    train, _ = _examples(reviews(spark, data_dir))
+    run = training.fit_epochs(train, tokens="tokens")
     return run.steps
 
 

@@ -89,7 +89,10 @@ def vocabulary_checks(vocab: DataFrame) -> DataFrame:
 def save_bundle(
     model: LinearModel, path: str, vocab: DataFrame | None = None, optimizer: DataFrame | None = None
 ) -> str:
-    """Write ``model`` as a self-contained bundle folder, replacing any earlier content."""
+    """Write ``model`` as a self-contained bundle in a new folder.
+
+    A folder that holds a bundle is refused, so parts of two bundles never mix.
+    """
     spark = model.weights.sparkSession
     model.check()
     meta = spark.createDataFrame(
@@ -97,12 +100,12 @@ def save_bundle(
           int(model.max_length), bool(model.binary), BUNDLE_FORMAT)],
         METADATA_SCHEMA,
     )
-    meta.coalesce(1).write.mode("overwrite").json(f"{path}/metadata")
-    model.weights.select("token", "class_id", "weight").write.mode("overwrite").parquet(f"{path}/weights")
+    meta.coalesce(1).write.json(f"{path}/metadata")
+    model.weights.select("token", "class_id", "weight").write.parquet(f"{path}/weights")
     if vocab is not None:
-        vocab.select("token_id", "token").write.mode("overwrite").parquet(f"{path}/vocab")
+        vocab.select("token_id", "token").write.parquet(f"{path}/vocab")
     if optimizer is not None:
-        optimizer.write.mode("overwrite").parquet(f"{path}/optimizer")
+        optimizer.write.parquet(f"{path}/optimizer")
     return path
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodline.sources.tables import REVIEWS, table_path
+from moodline.sources.tables import REVIEWS
 
 SPLITS = ("train", "test", "unsupervised")
 LABELLED_SPLITS = ("train", "test")
@@ -106,22 +106,10 @@ def _fixed_width(dt: T.DataType) -> bool:
     return isinstance(dt, _FIXED_TYPES) or (isinstance(dt, T.DecimalType) and dt.precision <= 18)
 
 
-def usable_labelled(df: DataFrame) -> DataFrame:
-    """Latest copies that can train or test: label 0 or 1, text present, split train or test."""
-    return df.where(
-        F.col("label").isin(0, 1) & F.col("text").isNotNull() & F.col("split").isin(*LABELLED_SPLITS)
-    )
-
-
-def labelled_reviews(reviews: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Newest copy of every review, kept when it is a usable train or test example.
-
-    ``columns`` lists extra columns to carry besides review_id, split, label
-    and text.
-    """
-    keep = ["review_id", "crawled_at", "split", "label", "text", *columns]
-    keep = list(dict.fromkeys(keep))
-    return usable_labelled(latest_copies(reviews.select(*keep)))
+def is_example(has_text: str = "text is not null") -> Column:
+    """Whether a row can train or test: label 0 or 1, text present (an SQL condition), split train or test."""
+    usable = F.col("label").isin(0, 1) & F.expr(has_text) & F.col("split").isin(*LABELLED_SPLITS)
+    return F.coalesce(usable, F.lit(False))
 
 
 def store_corpus(df: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -136,7 +124,3 @@ def store_corpus(df: DataFrame, out_dir: str) -> tuple[str, str]:
     )
     tagged.write.mode("overwrite").partitionBy("status", "split").parquet(f"{out_dir}/corpus")
     return f"{out_dir}/corpus/status=valid", f"{out_dir}/corpus/status=rejected"
-
-
-def reviews_path(data_dir: str) -> str:
-    return table_path(data_dir, "reviews")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from moodline.operators import linear
@@ -100,6 +101,15 @@ def test_bundle_round_trip_is_bit_exact(spark, sf001):
     assert back.lookup == model.lookup
 
 
+def test_a_bundle_is_never_mixed_with_an_earlier_one(spark, sf001):
+    model = load_linear_model(spark, sf001, 1)
+    path = f"{run_dir(spark, 'bundle-twice')}/b"
+    bundles.save_bundle(model, path, optimizer=model.weights)
+    with pytest.raises(AnalysisException):
+        bundles.save_bundle(load_linear_model(spark, sf001, 2), path)
+    assert bundles.load_bundle(spark, path).bias == model.bias
+
+
 def test_bundle_with_wrong_width_is_refused(spark):
     model = LinearModel(classes=["a", "b"], bias=[0.0, 0.0], weights=weights_frame(spark, []))
     path = f"{run_dir(spark, 'bundle-bad')}/b"

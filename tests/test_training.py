@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodline.operators import metrics
-from moodline.operators.training import AdamW
+from moodline.operators.training import BIAS_ID, AdamW, step_gradient, token_ids
 from moodline.plans import evaluation, training, training_logs
+from moodline.plans.common import reviews
 
 
 def _f1(df):
@@ -77,30 +78,41 @@ def test_loss_windows_need_all_steps(spark):
 
 
 def test_step_gradient_equals_a_plain_numpy_gradient(spark):
-    from moodline.operators.training import BIAS_TOKEN, _step_gradient
-
     rng = np.random.default_rng(7)
     vocab = ["a", "b", "c", "d"]
     w = rng.normal(size=(4, 2))
     b = np.array([0.3, -0.2])
     # Made-up token rows; "zz" is outside the vocabulary and one row has no tokens.
     rows = [(1, 0, ["a", "b"]), (2, 1, ["c"]), (3, 1, ["a", "zz", "d"]), (4, 0, []), (5, 1, ["b", "c", "d"])]
-    batch = spark.createDataFrame(rows, "review_id long, y int, tokens array<string>")
-    got = {r["token"]: r for r in _step_gradient(batch, "review_id", vocab, w, b)}
+    batch = token_ids(spark.createDataFrame(rows, "review_id long, y int, tokens array<string>"), "tokens", vocab)
+    got = {r["id"]: r for r in step_gradient(batch, w, b).collect()}
 
     pos = {t: i for i, t in enumerate(vocab)}
-    grads, bias_g, loss = {}, np.zeros(2), 0.0
+    grads, loss = {BIAS_ID: np.zeros(2)}, 0.0
     for _, y, toks in rows:
-        z = b + sum((w[pos[t]] for t in toks if t in pos), np.zeros(2))
-        p = np.exp(z - z.max()) / np.exp(z - z.max()).sum()
-        r = p - np.eye(2)[y]
+        ids = [pos[t] for t in toks if t in pos]
+        z = b + sum((w[i] for i in ids), np.zeros(2))
+        r = np.exp(z) / np.exp(z).sum() - np.eye(2)[y]
         loss += np.log(np.exp(z).sum()) - z[y]
-        bias_g += r
-        for t in toks:
-            grads[t] = grads.get(t, np.zeros(2)) + r
-    assert got[BIAS_TOKEN]["n"] == len(rows)
-    assert got[BIAS_TOKEN]["loss"] == pytest.approx(loss, rel=1e-12)
-    assert [got[BIAS_TOKEN]["g0"], got[BIAS_TOKEN]["g1"]] == pytest.approx(list(bias_g), abs=1e-12)
-    for t, g in grads.items():
-        assert [got[t]["g0"], got[t]["g1"]] == pytest.approx(list(g), abs=1e-12)
-    assert set(got) == set(grads) | {BIAS_TOKEN}
+        for i in [BIAS_ID, *ids]:
+            grads[i] = grads.get(i, np.zeros(2)) + r
+    assert got[BIAS_ID]["n"] == len(rows)
+    assert got[BIAS_ID]["loss"] == pytest.approx(loss, rel=1e-12)
+    assert set(got) == set(grads)
+    for i, g in grads.items():
+        assert [got[i]["g0"], got[i]["g1"]] == pytest.approx(list(g), abs=1e-12)
+
+
+def test_a_training_run_saves_the_mean_loss_of_every_50_steps(spark, sf01):
+    run, _, out = training._train_run(spark, sf01)
+    losses = [r["loss"] for r in run.steps.orderBy("global_step").collect()]
+    saved = [tuple(r)[1:] for r in spark.read.parquet(f"{out}/loss_log").orderBy("step").collect()]
+    assert len(saved) == len(losses) // 50 >= 1
+    for step, loss in saved:
+        assert loss == pytest.approx(np.mean(losses[step - 50:step]))
+
+
+def test_batches_and_vocabulary_use_the_same_newest_copies(spark, odd_dir):
+    train, _ = training._examples(reviews(spark, odd_dir))
+    batches = training.assign_batches(spark, odd_dir, epochs=1)
+    assert sorted(r[0] for r in batches.select("review_id").collect()) == sorted(r[0] for r in train.select("review_id").collect())
