@@ -5,7 +5,7 @@ document with a smaller key, or further ahead in the same one.  So only the
 first ``WINDOW`` bytes of a suffix matter, and the arrays sort suffixes by a
 64-bit hash of them: equal passages meet, whatever the order of the rest.
 
-1. The starts in a text are cut into runs by the smallest hash of 16 bytes in
+1. The starts in a text are cut into runs by the smallest hash of 32 bytes in
    the window, which depends on the window alone.  A run that is repeated as a
    whole goes as a whole.  A run whose smallest hash occurs with other
    surroundings only is open; all others occur once, and stay.
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from moodline.llm.batches import TEXT, by_size, stored
 from moodline.session import ship_package
 
-WINDOW, PART = 100, 16
+WINDOW, PART = 100, 32
 BATCH_BYTES = 48 << 20
 BASE = 0x9E3779B97F4A7C15
 NO_KEY = np.iinfo(np.int64).min
@@ -158,13 +158,22 @@ class SuffixFamily:
             self.levels.append(both[np.argsort(both["hash"], kind="stable")])
 
 
+def _pack(rows: np.ndarray) -> bytes:
+    """All first bytes of the rows, then all second ones and so on: in the order of the corpus, most compress well."""
+    return np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
 def _deal(rows: np.ndarray, by: str, tasks: int) -> pa.RecordBatch:
     """One packed row for every task that gets some of ``rows``."""
-    task = (_mix(rows[by]) >> np.uint64(24)).astype(np.int64) % tasks
+    task = ((_mix(rows[by].astype(np.uint64)) >> np.uint64(24)) % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
     order = np.argsort(task, kind="stable")
     names, starts = np.unique(task[order], return_index=True)
-    packed = [part.tobytes() for part in np.split(rows[order], starts[1:])] if len(rows) else []
-    return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(packed, pa.binary())], ["task", "packed"])
+    packed = [_pack(part) for part in np.split(rows[order], starts[1:])] if len(rows) else []
+    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), pa.array(packed, pa.binary())], ["task", "packed"])
 
 
 def _spans(rows: np.ndarray, sizes: np.ndarray | int = 1) -> pa.RecordBatch:
@@ -200,14 +209,13 @@ def _find_runs(docs: DataFrame, tasks: int) -> DataFrame:
 
     def send(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         undecided, settled = _send_runs(np.concatenate(held))
-        yield _deal(undecided, "low", tasks)
-        yield _deal(settled, "all", tasks)
+        yield _deal(_ordered(undecided), "low", tasks)
+        yield _deal(_ordered(settled), "all", tasks)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed in batch.column("packed").to_pylist():
-                runs = np.frombuffer(b"".join(packed), RUN)
-                found = judge_runs(runs.copy())
+                found = judge_runs(np.concatenate([_unpack(one, RUN) for one in packed]))
                 found = found[found["fate"] != STAYS]
                 yield _spans(found, found["size"].astype(np.int64))
 
@@ -222,26 +230,31 @@ def _find_suffixes(docs: DataFrame, tasks: int) -> DataFrame:
         for batch in batches:
             for part in by_size(batch, TEXT, 4 << 20):
                 texts, keys, crcs = _texts(part)
-                held = [np.empty(0, SUFFIX)]
-                for text, key, crc, runs in zip(texts, keys, crcs, part.column("open").to_pylist()):
-                    for run in runs:
+                places = {(key, crc): row for row, (key, crc) in enumerate(zip(keys, crcs))}
+                held, opened = [np.empty(0, SUFFIX)], part.column("open")
+                for (key, crc), row in sorted(places.items()):
+                    text = texts[row]
+                    for run in sorted(opened[row].as_py(), key=lambda run: run["start"]):
                         rows = np.zeros(run["stop"] - run["start"], SUFFIX)
                         rows["start"] = np.arange(run["start"], run["stop"])
                         rows["hash"] = window_hashes(np.frombuffer(text, np.uint8, len(rows) + WINDOW - 1, run["start"]))[0]
                         rows["key"], rows["crc"] = key, crc
                         held.append(rows)
-                found = _ordered(np.concatenate(held), "hash")
-                found["fate"][_repeats(found, "hash")] = GOES
-                yield _deal(found, "hash", tasks)
+                found = np.concatenate(held)  # in the order of the corpus
+                order = np.argsort(found["hash"], kind="stable")
+                found["fate"][order[_repeats(found[order], "hash")]] = GOES
+                yield _deal(found[found["fate"] == STAYS], "hash", tasks)
+                yield _deal(found[found["fate"] == GOES], "start", tasks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed in batch.column("packed").to_pylist():
                 family = SuffixFamily()
                 for one in packed:
-                    rows = np.frombuffer(one, SUFFIX)
+                    rows = _unpack(one, SUFFIX)
                     yield _spans(rows[rows["fate"] == GOES])
-                    for later in family.add(rows[rows["fate"] == STAYS].copy()):
+                    new = rows[rows["fate"] == STAYS]
+                    for later in family.add(new[np.argsort(new["hash"])]):
                         yield _spans(later)
 
     dealt = docs.mapInArrow(sort, "task long, packed binary")
