@@ -6,7 +6,7 @@ A linear model holds class names, a bias per class and a weight per
 each occurrence counting, or each distinct token once for a ``binary``
 model.
 
-Two physical plans compute the same logits:
+Three physical plans compute the same logits, adding weights to the bias in token order:
 
 * Lexicon-sized models (up to ``LITERAL_MAX_TOKENS`` tokens) become literal
   maps inside one projection.  Scoring is then row-local: no join, no
@@ -16,8 +16,8 @@ Two physical plans compute the same logits:
   pandas UDF: still row-local, still no shuffle.
 * Larger models are scored by exploding the counted tokens, joining them to
   the weight table with a shuffle join (adaptive execution splits hot
-  tokens) and summing per text key; this plan needs key columns that
-  identify each text.
+  tokens) and summing per text key in the order of positions; this plan needs
+  key columns that identify each text.
 """
 
 from __future__ import annotations
@@ -306,18 +306,17 @@ def _joined_logits(df: DataFrame, model: LinearModel, tok: Column, key: list[str
     # small (key, position, token) rows are shuffled, never whole token arrays.
     counted = df.select(*key, _counted(tok, model).alias("_tokens"))
     exploded = counted.select(*key, F.posexplode("_tokens").alias("_pos", "token")).dropDuplicates([*key, "_pos"])
-    sums = (
-        exploded.join(wide, "token", "inner")
-        .groupBy(*key)
-        .agg(*[F.sum(f"_w{c}").alias(f"_s{c}") for c in range(k)])
-    )
+    # A text has at most ``max_length`` of them.
+    weighted = F.array_sort(F.collect_list(F.struct("_pos", *[f"_w{c}" for c in range(k)])))
+    found = exploded.join(wide, "token", "inner").groupBy(*key).agg(weighted.alias("_found"))
     present = counted.where(F.col("_tokens").isNotNull()).select(*key).dropDuplicates(key)
-    logits = present.join(sums, key, "left").select(
-        *key,
-        F.array(
-            *[F.lit(float(model.bias[c])) + F.coalesce(F.col(f"_s{c}"), F.lit(0.0)) for c in range(k)]
-        ).alias(out),
-    )
+
+    def total(c: int) -> Column:
+        bias = F.lit(float(model.bias[c]))
+        added = F.aggregate("_found", bias, lambda acc, t: acc + F.coalesce(t[f"_w{c}"], F.lit(0.0)))
+        return F.coalesce(added, bias)
+
+    logits = present.join(found, key, "left").select(*key, F.array(*map(total, range(k))).alias(out))
     return df.join(logits, key, "left")
 
 

@@ -1,71 +1,69 @@
-"""A predictions table keyed by review that always holds each review's newest copy.
+"""A keyed table that takes in batches and always shows each key's newest row.
 
-The table is a folder of immutable versions (``v=1``, ``v=2``, ...), found
-by Spark's partition discovery.  Merging a
-batch reads the newest version, unions it with the batch, keeps the row with
-the greatest ``crawled_at`` per key (the stored row wins a tie, as rows
-equal in key and time are copies) and writes the next version.  Re-merging a
-batch, or merging an older copy, therefore changes nothing, and a reader
-never sees a half-written version.
+Merging a batch writes that batch alone, into a folder of its own under
+``rows``.  One line in ``log`` then publishes the folder, so readers never see
+a write that has not finished.  Readers combine the published folders and keep
+the row with the greatest ``order`` value per key; rows equal in both must be
+copies.  Merging a batch again under its name replaces it.
+
+After ``compact_after`` batches their rows are merged into one folder.  Batches
+merged before that are part of it: merging one of them again adds its rows, and
+the newest row per key still wins.  Folders that are no longer published stay
+where they are, since readers may still be using them.  A table has one writer
+at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from moodline.sources.corpus import latest_copies
 
+LOG = "number long, batch string, folder string"
 
-class VersionedTable:
-    """A keyed table stored as numbered Parquet versions under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "review_id", order: str = "crawled_at"):
+class BatchedTable:
+    """A keyed table stored as published Parquet folders, one for each batch."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "review_id", order: str = "crawled_at", compact_after: int = 64):
         self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, order
+        self.compact_after = compact_after
 
-    def _stored(self) -> DataFrame | None:
+    def _log(self) -> list:
+        """One row per write, oldest first."""
         try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+            return self.spark.read.schema(LOG).parquet(f"{self.path}/log").orderBy("number").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
 
-    def _latest_version(self) -> int:
-        stored = self._stored()
-        if stored is None:
-            return 0
-        return int(stored.agg(F.max("v")).first()[0] or 0)
+    def folders(self) -> list[str]:
+        """The published folders that make up the table."""
+        found: dict[str | None, str] = {}
+        for line in self._log():
+            if line["batch"] is None:  # a compacted table holds all batches before it
+                found.clear()
+            found[line["batch"]] = f"{self.path}/rows/{line['folder']}"
+        return list(found.values())
 
     def read(self) -> DataFrame | None:
-        """The newest version, or None before the first merge."""
-        stored = self._stored()
-        if stored is None:
-            return None
-        newest = self._latest_version()
-        return stored.where(F.col("v") == newest).drop("v")
-
-    def merge(self, updates: DataFrame) -> DataFrame:
-        """Merge ``updates`` (same columns as the table) and return the new version."""
-        current = self.read()
-        newest = latest_copies(updates, self.key, self.order)
-        if current is not None:
-            stored = current.select(*newest.columns).withColumn("_stored", F.lit(1))
-            fresh = newest.withColumn("_stored", F.lit(0))
-            both = stored.unionByName(fresh)
-            rest = [c for c in both.columns if c != self.key]
-            newest = both.groupBy(self.key).agg(
-                F.max_by(F.struct(*rest), F.struct(F.col(self.order), F.col("_stored"))).alias("_r")
-            ).select(self.key, "_r.*").drop("_stored")
-        out = f"{self.path}/v={self._latest_version() + 1}"
-        newest.repartition(self.key).write.mode("overwrite").parquet(out)
-        return self.spark.read.parquet(out)
+        """The newest row of every key, or None before the first merge."""
+        folders = self.folders()
+        return latest_copies(self.spark.read.parquet(*folders), self.key, self.order) if folders else None
 
+    def merge(self, updates: DataFrame, batch: str) -> DataFrame:
+        """Take in ``updates`` (same columns as the table) as ``batch`` and return the table."""
+        self._write(latest_copies(updates, self.key, self.order), batch)
+        if len(self.folders()) > self.compact_after:
+            self._write(self.read(), None)
+        return self.read()
 
-PREDICTION_COLUMNS = T.StructType([
-    T.StructField("review_id", T.LongType()),
-    T.StructField("crawled_at", T.TimestampType()),
-    T.StructField("label", T.StringType()),
-    T.StructField("score_negative", T.DoubleType()),
-    T.StructField("score_positive", T.DoubleType()),
-])
+    def _write(self, rows: DataFrame, batch: str | None) -> None:
+        folder = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/rows/{folder}")
+        number = max((line["number"] for line in self._log()), default=0) + 1
+        self.spark.createDataFrame([(number, batch, folder)], LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")

@@ -320,13 +320,13 @@ def write_predictions(spark: SparkSession, data_dir: str, model_id: int = 1) ->
     return back.select("review_id", "label", *[f"score_{c}" for c in model.classes])
 
 
-def refresh_predictions(table, batch: DataFrame, model) -> DataFrame:
-    """Score one crawl batch of reviews and merge it into a versioned predictions table.
+def refresh_predictions(table, batch: DataFrame, model, name: str) -> DataFrame:
+    """Score the crawl batch ``name`` of reviews and merge it into a predictions table.
 
     Texts are scored row-locally before the merge, so the merge shuffles only
     keys, timestamps and scores.
     """
     scored = predict(batch.select("review_id", "crawled_at", "text"), model, key=("review_id", "crawled_at"))
     return table.merge(
-        scored.select("review_id", "crawled_at", "label", *[F.col(f"score_{c}") for c in model.classes])
+        scored.select("review_id", "crawled_at", "label", *[F.col(f"score_{c}") for c in model.classes]), name
     )

@@ -181,13 +181,13 @@ def test_join_plan_matches_broadcast_plan_on_a_corpus(spark, sf001, monkeypatch)
     key = ("review_id", "crawled_at")
     udf = load_linear_model(spark, sf001, 2)
     monkeypatch.setattr(linear, "LITERAL_MAX_TOKENS", 0)
+    # Weights that are no binary fractions, so that sums depend on the order of additions.
+    udf.lookup = {t: [w * 0.1 for w in ws] for t, ws in udf.lookup.items()}
     by_udf = {(r[0], r[1]): r[2] for r in linear.linear_logits(reviews, udf, key=key).select(*key, "logits").collect()}
     joined = load_linear_model(spark, sf001, 2)
     joined.lookup = None
+    joined.weights = joined.weights.withColumn("weight", F.col("weight") * F.lit(0.1))
     rows = linear.linear_logits(reviews, joined, key=key).select(*key, "logits").collect()
     assert len(rows) == reviews.count()
     for r in rows:
-        want = by_udf[(r[0], r[1])]
-        assert (r[2] is None) == (want is None)
-        if want is not None:
-            assert list(r[2]) == pytest.approx(list(want), abs=1e-9)
+        assert r[2] == by_udf[(r[0], r[1])]

@@ -1,10 +1,10 @@
-"""Prediction tables: the versioned table keeps each key's newest row and ignores reruns and older copies; sink copies agree."""
+"""Prediction tables: a batched table keeps each key's newest row and ignores reruns, older copies and unfinished writes; sink copies agree."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from moodline.operators.upsert import VersionedTable
+from moodline.operators.upsert import BatchedTable
 from moodline.session import run_dir
 
 SCHEMA = "review_id long, crawled_at timestamp, label string"
@@ -12,17 +12,28 @@ SCHEMA = "review_id long, crawled_at timestamp, label string"
 
 def test_merges_are_idempotent_and_keep_newest(spark):
     t0, t1, t2 = (dt.datetime(2025, 1, d) for d in (1, 2, 3))
-    table = VersionedTable(spark, f"{run_dir(spark, 'upsert-test')}/t")
+    table = BatchedTable(spark, f"{run_dir(spark, 'upsert-test')}/t", compact_after=2)
     assert table.read() is None
     first = spark.createDataFrame([(1, t1, "a"), (2, t1, "b"), (2, t1, "b")], SCHEMA)
-    table.merge(first)
-    table.merge(first)
-    table.merge(spark.createDataFrame([(1, t0, "old"), (3, t2, "c")], SCHEMA))
-    out = table.merge(spark.createDataFrame([(2, t2, "new")], SCHEMA))
+    table.merge(first, "a")
+    table.merge(first, "a")
+    assert len(table.folders()) == 1
+    table.merge(spark.createDataFrame([(1, t0, "old"), (3, t2, "c")], SCHEMA), "b")
+    first.limit(1).write.parquet(f"{table.path}/rows/unfinished")
+    assert len(table.folders()) == 2
+    out = table.merge(spark.createDataFrame([(2, t2, "new")], SCHEMA), "c")
+    assert len(table.folders()) == 1  # compacted
     assert sorted(tuple(r) for r in out.collect()) == [(1, t1, "a"), (2, t2, "new"), (3, t2, "c")]
     assert sorted(tuple(r) for r in table.read().collect()) == sorted(tuple(r) for r in out.collect())
 
 
+def test_a_batch_merged_again_replaces_itself(spark):
+    day = dt.datetime(2025, 1, 1)
+    table = BatchedTable(spark, f"{run_dir(spark, 'upsert-test')}/t")
+    table.merge(spark.createDataFrame([(1, day, "a"), (2, day, "b")], SCHEMA), "a")
+    assert [tuple(r) for r in table.merge(spark.createDataFrame([(2, day, "c")], SCHEMA), "a").collect()] == [(2, day, "c")]
+
+
 def test_prediction_copies_read_back_identically(spark, sf001):
     import glob
     import os
