@@ -24,7 +24,7 @@ _SECRET_NAME = r"\b(?i:token|password|passwd|secret|api_?key)[\"']?[ ]?[=:][ ]?[
 _DATE = r"(?<![\w-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
 _ADDRESS = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)"
 _CARD = r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w-])"
-_PHONE = r"(?<![\w+])(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)"
+_PHONE = r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 _SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 PRIVATE = "|".join((_EMAIL, _SECRET_NAME + r"[A-Za-z0-9_/+-]{8,64}", _DATE, _ADDRESS, _CARD, _PHONE, _SOCIAL))
 
@@ -130,11 +130,11 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Area code and exchange begin with 2 to 9, so these two digits have an alphabet of their own."""
+    """Valid area codes and exchanges begin with 2 to 9, so these have an alphabet of their own, and so have 0 and 1."""
     digits = F.substring(_digits(value), -10, 10)
-    first = lambda at: F.translate(F.substring(digits, at, 1), "23456789", "abcdefgh")
+    first = lambda at: F.translate(F.substring(digits, at, 1), DIGITS, "ijabcdefgh")
     coded = F.concat(first(1), F.substring(digits, 2, 2), first(4), F.substring(digits, 5, 6))
-    made = F.translate(permute_characters(coded, key, (DIGITS, "abcdefgh")), "abcdefgh", "23456789")
+    made = F.translate(permute_characters(coded, key, (DIGITS, "abcdefgh", "ij")), "ijabcdefgh", DIGITS)
     country = F.regexp_extract(value, r"^(?:\+1[ .-]?)?", 0)
     return F.concat(country, _fill(F.substr(value, F.length(country) + 1, F.length(value)), made))
 

@@ -137,6 +137,16 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert re.fullmatch(r"on \d{4}-\d\d-\d\d, not 2023-02-30; \d{3}-\d\d-\d{4}", found[3][1])
 
 
+def test_phone_numbers_with_any_area_code_are_hidden(spark):
+    numbers = [f"+1 ({a:03}) {b}-77{c}" for a in (17, 117, 217, 999) for b in ("055", "155", "555") for c in range(10, 30)]
+    found = pseudonyms.pseudonymise(frame(spark, list(enumerate(numbers))), "k").orderBy("doc_id").collect()
+    made = [r.text for r in found]
+    assert len(set(made)) == len(numbers) and not any(a == b for a, b in zip(made, numbers))
+    for old, new in zip(numbers, made):
+        assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", new)
+        assert [old[i] < "2" for i in (4, 9)] == [new[i] < "2" for i in (4, 9)]
+
+
 def test_pseudonyms_are_permutations(spark):
     from pyspark.sql import functions as F
 
