@@ -7,7 +7,8 @@ cut into fragments (vertical partitioning), and a text's set with it:
 2. Two linked sets of some size can differ in so many n-grams at most.  With
    more fragments than that, one fragment at least is the same in both, so
    only nodes that share a whole fragment are compared.  Words or passages that
-   many texts share do not make their fragments equal.
+   many texts share do not make their fragments equal.  Where fragments would be
+   too small for that, nodes are compared that share a run of neighbours.
 3. A pair's overlap is counted in each of a few wider fragments separately and
    summed.
 
@@ -26,6 +27,7 @@ words.  Rows without a key join their component, but do not name it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,21 +73,26 @@ def _sums(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
-def _fragment_keys(order: np.ndarray, level: int, percent: int) -> np.ndarray:
-    """Keys of a set among sets whose smaller partner has a size of ``level``; see ``_levels``."""
-    most = (_LEVELS[level + 1] - 1) * (100 - percent) // percent
-    count = most + 1 + SPARE
-    keys = []
-    if len(order) >= 4 * count:
-        starts = np.searchsorted(((order >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32), np.arange(count + 1))
-        full = np.flatnonzero(np.diff(starts))
-        keys.append(_mix(_sums(order, starts)[full] + full.astype(np.uint64)))
-        if len(full) >= count - SPARE:
-            return _mix(keys[0] + np.uint64(level))
-    # Few or uneven n-grams: runs of three neighbours in the global order, of which a difference breaks three.
-    runs = order[:-2] + _mix(order[1:-1] + _mix(order[2:])) if len(order) > 2 else order
-    keys.append(_mix(runs[:3 * most + 1]) + np.uint64(1))
-    return _mix(np.concatenate(keys) + np.uint64(level))
+def _fragment_keys(order: np.ndarray, count: int) -> np.ndarray:
+    """A key for each of ``count`` fragments that is not empty."""
+    starts = np.searchsorted(((order >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32), np.arange(count + 1))
+    full = np.flatnonzero(np.diff(starts))
+    return _mix(_sums(order, starts)[full] + full.astype(np.uint64))
+
+
+def _run_keys(order: np.ndarray, width: int, percent: int) -> np.ndarray:
+    """Keys of the first runs of ``width`` neighbours in the global order.
+
+    An n-gram that only this set has breaks ``width`` of its runs, and one that
+    only the partner has breaks one less, so the first run that both have is
+    among as many as the largest difference can break, and one.
+    """
+    size = len(order)
+    broken = max(width * size * (100 - percent) // 100, (width - 1) * size * (100 - percent) // percent)
+    runs = np.zeros(min(broken + 1, max(size - width + 1, 0)), np.uint64)
+    for i in range(width):
+        runs = _mix(runs + order[i:len(runs) + i])
+    return _mix(runs + np.uint64(width))
 
 
 _LEVELS = [1]
@@ -97,13 +104,35 @@ def _level(size: int) -> int:
     return int(np.searchsorted(_LEVELS, size, side="right")) - 1
 
 
+@lru_cache(maxsize=None)
+def _plan(level: int, percent: int) -> tuple[int, int, int]:
+    """For pairs whose smaller set has a size of ``level``: the largest difference, and the number of fragments and width of runs.
+
+    Both sets of a pair follow the same plan, whatever their own sizes are.
+    There are no fragments if the smallest sets would leave too many empty.
+    """
+    least, most = _LEVELS[level], (_LEVELS[level + 1] - 1) * (100 - percent) // percent
+    count = most + 1 + SPARE
+    differ = np.arange(1, most + 1)
+    shared = np.maximum(-(-differ * percent // (100 - percent)), -(-least * percent // 100))
+    width = next(w for w in (3, 2, 1) if (shared > (w - 1) * (differ + 1)).all())
+    return most, count if least >= 4 * count else 0, width
+
+
 def candidate_keys(order: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two different sets share one at least if their similarity is ``percent`` or more."""
     size = len(order)
     smallest = -(-size * percent // 100)  # of a partner
     if size * (100 - percent) < percent:
         return np.empty(0, np.uint64)  # only an equal set is as similar
-    return np.concatenate([_fragment_keys(order, level, percent) for level in range(_level(smallest), _level(size) + 1)])
+    keys, widths = [], set()
+    for level in range(_level(smallest), _level(size) + 1):
+        most, count, width = _plan(level, percent)
+        found = _fragment_keys(order, count) if count else order[:0]
+        keys.append(_mix(found + np.uint64(level)))
+        if most and len(found) <= most:  # each full fragment may hold a difference
+            widths.add(width)
+    return np.concatenate(keys + [_run_keys(order, width, percent) for width in sorted(widths)])
 
 
 def _lists(values: list[np.ndarray]) -> pa.ListArray:

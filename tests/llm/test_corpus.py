@@ -78,6 +78,30 @@ def test_similar_texts(spark):
     assert shingle_join.similar_texts(frame(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_of_any_sizes_share_a_key(percent):
+    draw = np.random.default_rng(5)
+    for size in [*range(1, 130), 200, 500, 1200]:
+        most = size * (100 - percent) // percent
+        for added in {0, 1, most // 2, most - 1, most} & {*range(1, most + 1)} | {0}:
+            for _ in range(5):
+                # What is left of the difference allowed is taken from the smaller set.
+                grams = draw.integers(0, 1 << 64, size + added, np.uint64, endpoint=False)
+                gone = max(g for g in range(size + 1) if 100 * (size - g) >= percent * (size + added))
+                a, b = np.sort(grams[:size]), np.sort(grams[gone:])
+                if gone or added:
+                    assert np.intersect1d(*(shingle_join.candidate_keys(x, percent) for x in (a, b))).size, (size, added, gone)
+
+
+def test_texts_with_added_words_are_similar(spark):
+    rows = []
+    for size in range(11, 75):
+        words = [f"w{size}x{i}" for i in range(size)]
+        rows += [(2 * size, " ".join(words)), (2 * size + 1, " ".join(words + [f"more{i}" for i in range((size - 2) // 9)]))]
+    found = shingle_join.similar_texts(frame(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((40, 16))
