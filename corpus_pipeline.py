@@ -35,11 +35,11 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document, by id, of every group of similar ones."""
+    """Keep the first document, by id, of every group whose five-word n-grams have a Jaccard similarity of 0.8 or more."""
     # Identical rows have nothing but a number to tell them apart; it is stored, as another job might number them anew.
     placed = stored(docs.withColumn("_moodline_row", F.monotonically_increasing_id()), "numbered")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_moodline_row").alias("row"))
-    groups = shingle_join.similar_texts(placed.select(order.alias("place"), "text"), key="place")
+    groups = shingle_join.similar_texts(placed.select(order.alias("place"), "text"), n=5, percent=80, key="place")
     copies = stored(groups.where("place <> component_id").select(F.col("place.row").alias("_moodline_row")), "copies")
     return shingle_join.semi_join(placed, copies, "_moodline_row", "left_anti").drop("_moodline_row")
 

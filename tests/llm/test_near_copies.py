@@ -26,3 +26,11 @@ def test_near_copies_are_dropped_if_files_are_cut_anew_between_jobs(spark, tmp_p
     finally:
         spark.conf.set(setting, before)
     assert sorted(r.doc_id for r in kept) == [i for i in range(120) if i % 10 != 3]
+
+
+def test_copies_with_scattered_edits_or_added_text_are_dropped(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = [f"other{i}" if i % 50 == 25 else w for i, w in enumerate(words)]
+    texts = [words, edited, words + [f"more{i}" for i in range(40)], [f"new{i}" for i in range(200)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 3]
