@@ -8,9 +8,10 @@ link.  An audit takes some nodes, compares them with all others and measures
 how many of their links were found; below the recall asked for, new
 hyperplanes and another round follow.
 
-A list that holds links only may be too short.  It is enlarged to the node's
-whole component, whose members are compared block by block; only their counts
-of links leave the tasks.
+A list that holds links only may be too short.  Nodes with such lists are
+searched again for links that leave their component, until no more components
+merge.  Then the members of each of these components are compared block by
+block; only their counts of links leave the tasks.
 
 Cosines are computed in double precision, and pairs below the threshold are
 never linked.  Vectors that are null, empty, zero, or hold null or non-finite
@@ -59,12 +60,12 @@ def _each_group(groups: DataFrame, work: Callable, schema: str) -> DataFrame:
 
 
 def _nearest(groups: DataFrame, size: int) -> DataFrame:
-    """For every member of a group its ``size`` nearest others there: ``a``, ``b``, ``cosine``."""
+    """For every member of a group its ``size`` nearest there with another ``own``: ``a``, ``b``, ``cosine``."""
 
     def work(members: pa.Array, unit: np.ndarray) -> dict:
-        node = members.field("node").to_numpy()
+        node, own = members.field("node").to_numpy(), members.field("own").to_numpy()
         cosine = unit @ unit.T
-        cosine[node[:, None] == node[None, :]] = -2
+        cosine[own[:, None] == own[None, :]] = -2
         k = min(size, len(node) - 1)
         best = np.argpartition(-cosine, max(k - 1, 0), axis=1)[:, :k]
         return {"a": np.repeat(node, k), "b": node[best].ravel(), "cosine": np.take_along_axis(cosine, best, 1).ravel()}
@@ -76,7 +77,7 @@ def _grouped(rows: DataFrame, *by: str) -> DataFrame:
     """Groups of about ``GROUP`` rows with equal ``by``; larger ones are dealt out by a hash."""
     sizes = rows.groupBy(*by).agg(F.ceil(F.count("*") / GROUP).alias("deal"))
     dealt = rows.join(sizes, list(by)).withColumn("deal", F.pmod(F.xxhash64("node", *by), F.col("deal")))
-    return dealt.groupBy(*by, "deal").agg(F.collect_list(F.struct("node", "vector")).alias("members"))
+    return dealt.groupBy(*by, "deal").agg(F.collect_list(F.struct("node", "own", "vector")).alias("members"))
 
 
 def _by_hyperplanes(nodes: DataFrame, count: int, trees: int, seed: int) -> DataFrame:
@@ -97,7 +98,7 @@ def _by_hyperplanes(nodes: DataFrame, count: int, trees: int, seed: int) -> Data
                         ["node", "tree", "side"])
 
     sides = nodes.select("node", "vector").mapInArrow(run, "node long, tree long, side long")
-    return _grouped(sides.join(nodes.select("node", "vector"), "node"), "tree", "side")
+    return _grouped(sides.join(nodes.select("node", "own", "vector"), "node"), "tree", "side")
 
 
 def _shorten(neighbours: DataFrame, size: int) -> DataFrame:
@@ -107,6 +108,34 @@ def _shorten(neighbours: DataFrame, size: int) -> DataFrame:
     return best.select("a", F.explode("best").alias("e")).select("a", "e.b", (-F.col("e.far")).alias("cosine"))
 
 
+def _meet_neighbours(nodes: DataFrame, lists: DataFrame, size: int) -> DataFrame:
+    """The lists after all that stand in one list, or have one node in theirs, were compared."""
+    around = lists.select(F.col("a").alias("centre"), F.col("b").alias("node"))
+    around = around.union(lists.select("b", "a")).union(nodes.select("node", "node")).distinct()
+    groups = _grouped(around.join(nodes.select("node", "own", "vector"), "node"), "centre")
+    return stored(_shorten(lists.union(_nearest(groups, size)), size), "neighbours")
+
+
+def _pairs(lists: DataFrame, threshold: float) -> DataFrame:
+    """The links in ``lists``, once each."""
+    return lists.where(F.col("cosine") >= threshold).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _merge_components(crowded: DataFrame, links: DataFrame, threshold: float, size: int, trees: int, seed: int) -> DataFrame:
+    """``links`` and more that join components of ``crowded`` nodes, whose lists had no room for them."""
+    while True:
+        own = connected_components(links).select(F.col("id").alias("node"), F.col("component").alias("own"))
+        placed = stored(crowded.select("node", "vector").join(own, "node"), "crowded")
+        if placed.select("own").distinct().limit(2).count() < 2:
+            return links
+        lists = stored(_shorten(_nearest(_by_hyperplanes(placed, placed.count(), trees, seed), size), size), "neighbours")
+        more = stored(_pairs(_meet_neighbours(placed, lists, size), threshold), "links")
+        if more.isEmpty():
+            return links
+        links = stored(links.union(more), "links")
+        seed += 1
+
+
 def _audit(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
     """The share of links found, of all those that ``AUDIT`` nodes have."""
     asked = nodes.orderBy(F.xxhash64("node")).limit(AUDIT).select("node", "vector").toArrow()
@@ -145,7 +174,7 @@ def near_vectors(
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = source.select("id", F.when(usable, F.xxhash64("vector")).alias("node"), "vector")
     nodes = stored(rows.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
+        F.min("id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector")).withColumn("own", F.col("node")), "vectors")
     count = nodes.count()
 
     lists = stored(_shorten(_nearest(_by_hyperplanes(nodes, count, trees, seed), size), size), "neighbours")
@@ -153,14 +182,12 @@ def near_vectors(
     while True:
         known = lists.where(is_link).count()
         while True:
-            around = lists.select(F.col("a").alias("centre"), F.col("b").alias("node"))
-            around = around.union(lists.select("b", "a")).union(nodes.select("node", "node")).distinct()
-            groups = _grouped(around.join(nodes.select("node", "vector"), "node"), "centre")
-            lists = stored(_shorten(lists.union(_nearest(groups, size)), size), "neighbours")
+            lists = _meet_neighbours(nodes, lists, size)
             before, known = known, lists.where(is_link).count()
             if known <= before * 1.01:
                 break
-        links = stored(lists.where(is_link).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+        full = lists.where(is_link).groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") >= size).select(F.col("a").alias("node"))
+        links = _merge_components(nodes.join(full, "node"), stored(_pairs(lists, threshold), "links"), threshold, size, trees, seed)
         if _audit(nodes, links, threshold) >= recall:
             break
         seed += 1
@@ -170,7 +197,6 @@ def near_vectors(
         "component", F.coalesce("component", "node")), "components")
     both = links.union(links.select("b", "a"))
     listed = both.join(nodes.select(F.col("node").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("n"))
-    full = lists.where(is_link).groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") >= size).select(F.col("a").alias("node"))
     crowded = placed.join(full, "node").select("component").distinct()
     counted = _count_links(placed.join(crowded, "component"), threshold)
     totals = counted.withColumn("exact", F.lit(1)).unionByName(listed.select(F.col("a").alias("node"), "n", F.lit(0).alias("exact")))

@@ -115,6 +115,19 @@ def test_near_vectors(spark):
     assert [tuple(r) for r in found] == expected + [(i, 0, i, True) for i in range(260, 264)]
 
 
+def test_dense_clumps_of_vectors_are_linked(spark):
+    draw = np.random.default_rng(8)
+    centre = np.zeros((2, 64))
+    centre[0, 0], centre[1, :2] = 1, (0.93, np.sqrt(1 - 0.93**2))
+    vectors = np.repeat(centre, 50, axis=0) + 0.01 * draw.standard_normal((100, 64))
+    x = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = x @ x.T >= 0.9
+    assert near[:50, 50:].any()
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = near_vectors.near_vectors(frame(spark, rows, "vec_id long, embedding array<double>"), recall=0).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in found] == [(int(n) - 1, 0) for n in near.sum(axis=1)]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_leaks(spark, block_bytes):
     words = [f"w{i}" for i in range(60)]
