@@ -4,9 +4,9 @@ Every distinct vector is a node with a list of its ``size`` nearest neighbours
 found so far.  The first lists come from random hyperplanes: nodes on the same
 side of all of them are compared in small groups.  Then neighbours of
 neighbours are compared, round by round, until a round finds hardly any new
-link.  An audit takes some nodes, compares them with all others and measures
-how many of their links were found; below the recall asked for, new
-hyperplanes and another round follow.
+link.  An audit takes nodes until they have enough links, compares them with all
+others and measures how many of these links were found; below the recall asked
+for, new hyperplanes and another round follow.
 
 A list that holds links only may be too short.  Nodes with such lists are
 searched again for links that leave their component, until no more components
@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,9 @@ from moodline.llm.components import connected_components
 from moodline.session import ship_package
 
 GROUP = 128  # nodes compared with each other at a time
-AUDIT = 300  # nodes that an audit compares with all others
+AUDIT = 300  # nodes that an audit compares with all others at first
+AUDIT_MOST = 8192  # and at a time
+AUDIT_LINKS = 200  # links that an audit has to see, unless it asks all nodes
 
 
 def _unit(vectors: pa.Array, rows: int) -> np.ndarray:
@@ -136,31 +139,41 @@ def _merge_components(crowded: DataFrame, links: DataFrame, threshold: float, si
         seed += 1
 
 
-def _audit(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
-    """The share of links found, of all those that ``AUDIT`` nodes have."""
-    asked = nodes.orderBy(F.xxhash64("node")).limit(AUDIT).select("node", "vector").toArrow()
-    groups = [(n, np.array(v, np.float64)) for n, v in zip(asked["node"].to_pylist(), asked["vector"].to_pylist())]
-    ids = [n for n, _ in groups]
+def _true_links(nodes: DataFrame, asked: pa.Table, threshold: float) -> DataFrame:
+    """All links ``a``, ``b`` of the nodes ``asked``."""
+    ids, vectors = asked["node"].to_numpy(), asked["vector"].combine_chunks()
+    sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    groups = {n: (ids[sizes == n], _unit(vectors.filter(pa.array(sizes == n)), int((sizes == n).sum()))) for n in np.unique(sizes).tolist()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = np.diff(batch.column("vector").offsets.to_numpy())
-            for length in np.unique(lengths).tolist():
-                part = batch.filter(pa.array(lengths == length))
-                own = [(n, v / np.linalg.norm(v)) for n, v in groups if len(v) == length]
-                if own:
-                    cosine = _unit(part.column("vector"), part.num_rows) @ np.array([v for _, v in own]).T
-                    row, column = np.nonzero(cosine >= threshold)
-                    b = part.column("node").to_numpy()[row]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.array([n for n, _ in own])[column]), pa.array(b)], ["a", "b"])
-
-    true = nodes.select("node", "vector").mapInArrow(run, "a long, b long").where("a <> b")
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1024):
+                batch = whole.slice(start, 1024)
+                lengths = pc.list_value_length(batch.column("vector")).to_numpy(zero_copy_only=False)
+                for length in set(np.unique(lengths).tolist()) & set(groups):
+                    part, (own, unit) = batch.filter(pa.array(lengths == length)), groups[length]
+                    row, column = np.nonzero(_unit(part.column("vector"), part.num_rows) @ unit.T >= threshold)
+                    yield pa.RecordBatch.from_arrays([pa.array(own[column]), pa.array(part.column("node").to_numpy()[row])], ["a", "b"])
+
+    return nodes.select("node", "vector").mapInArrow(run, "a long, b long").where("a <> b")
+
+
+def _audit(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
+    """The share of links found, of all those that some nodes have; 1 without any only if all nodes were asked."""
     # A link counts as found if it lies in a list, or leads to the same neighbour as another one does.
-    components = connected_components(links)
+    components = stored(connected_components(links), "components")
     at = lambda side: components.select(F.col("id").alias(side), F.col("component").alias(f"{side}_in"))
-    held = true.join(at("a"), "a", "left").join(at("b"), "b", "left")
-    n, found = held.agg(F.count("*"), F.sum(F.when(F.col("a_in") == F.col("b_in"), 1).otherwise(0))).first()
-    return found / n if n and ids else 1.0
+    place, places, count = F.pmod(F.xxhash64("node"), F.lit(1 << 30)), 1 << 30, max(nodes.count(), 1)
+    start, block, n, found = 0, AUDIT, 0, 0
+    while start < places and n < AUDIT_LINKS:
+        end = start + block * places // count + 1
+        asked = nodes.where((place >= start) & (place < end)).select("node", "vector").toArrow()
+        if asked.num_rows:
+            held = _true_links(nodes, asked, threshold).join(at("a"), "a", "left").join(at("b"), "b", "left")
+            more = held.agg(F.count("*"), F.count(F.when(F.col("a_in") == F.col("b_in"), 1))).first()
+            n, found = n + more[0], found + more[1]
+        start, block = end, min(2 * block, AUDIT_MOST)
+    return found / n if n else 1.0
 
 
 def near_vectors(

@@ -128,6 +128,17 @@ def test_dense_clumps_of_vectors_are_linked(spark):
     assert [(r.n_links, r.component_id) for r in found] == [(int(n) - 1, 0) for n in near.sum(axis=1)]
 
 
+def test_an_audit_asks_on_until_it_sees_links(spark):
+    from pyspark.sql import functions as F
+
+    vectors = np.random.default_rng(9).standard_normal((2000, 48))
+    a, b = (r.id for r in spark.range(2000).orderBy(F.xxhash64("id").desc()).limit(2).collect())
+    vectors[a] = vectors[b] + 0.01
+    nodes = frame(spark, [(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<double>")
+    assert near_vectors._audit(nodes, frame(spark, [], "a long, b long"), 0.9) == 0
+    assert near_vectors._audit(nodes, frame(spark, [(a, b)], "a long, b long"), 0.9) == 1
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_leaks(spark, block_bytes):
     words = [f"w{i}" for i in range(60)]
