@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.llm import (decontamination, near_vectors, piece_codec, pseudonyms, quality, repeats, shingle_join,
-                          token_blocks, token_counts, wrappers)
+                          source_divergence, token_blocks, token_counts, vector_codes, vector_search, wrappers)
 from moodline.llm.batches import read_corpus_table, stored, tokenizer_file
 from moodline.session import run_dir
 
@@ -95,3 +95,23 @@ def pseudonymise_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
     return shingle_join.similar_texts(read_corpus_table(spark, data_dir, "documents"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the sources of each language differ in their words, and name the words that set them apart."""
+    return source_divergence.source_divergence(read_corpus_table(spark, data_dir, "documents"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five best matches among all embeddings for every fiftieth of them."""
+    found = vector_search.largest_products(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
+
+
+def encode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes, with its error and that of its label."""
+    codes, books = vector_codes.compress_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return vector_codes.with_label_error(codes).select(
+        F.col("key").alias("vec_id"), F.concat_ws("", digits).alias("code"), "error", "label_error",
+        F.lit(vector_codes.fingerprint(books)).alias("codebooks_sha256"))
