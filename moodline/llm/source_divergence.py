@@ -43,8 +43,11 @@ TERMS_IN_MEMORY = 1_000_000  # of a task, before it sends its counts on
 COUNTS = "lang string, source string, term string, count long, docs long"
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
-    """Per ``lang``, ``source`` and term, its occurrences and documents, and a row without term for each group."""
+def count_terms(docs: DataFrame, min_docs: int) -> DataFrame:
+    """Per ``lang``, ``source`` and kept term its ``count``, there and ``in_lang``, and a row without term for each group.
+
+    Tasks send sums, which are dealt by term once for all that follows.
+    """
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,8 +74,11 @@ def count_terms(docs: DataFrame) -> DataFrame:
                     yield from sums()
         yield from sums()
 
-    parts = docs.mapInArrow(run, COUNTS)
-    return parts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    counts = docs.mapInArrow(run, COUNTS).repartition("lang", "term").groupBy("lang", "source", "term").agg(
+        F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    of_term = Window.partitionBy("lang", "term")
+    summed = counts.withColumn("in_lang", F.sum("count").over(of_term)).withColumn("docs", F.sum("docs").over(of_term))
+    return summed.where(F.col("term").isNull() | (F.col("docs") >= min_docs)).drop("docs")
 
 
 def _share(count: str, total: str, terms: str) -> Column:
@@ -105,11 +111,10 @@ def source_divergence(
     """
     filled = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang, source, text)]
     docs = df.select(filled[0].alias("lang"), filled[1].alias("source"), filled[2].cast("binary").alias("text"))
-    counted = stored(count_terms(docs), "terms")
-    kept = counted.where("term is not null").groupBy("lang", "term").agg(
-        F.sum("count").alias("in_lang"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    terms = stored(row_numbers(kept, [F.col("in_lang").desc(), "term"], ["lang"], "id").drop("docs"), "kept-terms")
-    cells = stored(counted.join(terms, ["lang", "term"]).select("lang", "source", "term", "id", "count", "in_lang"), "cells")
+    counted = stored(count_terms(docs, min_docs), "terms")
+    kept = counted.where("term is not null").select("lang", "term", "in_lang").distinct()
+    terms = stored(row_numbers(kept, [F.col("in_lang").desc(), "term"], ["lang"], "id"), "kept-terms")
+    cells = counted.join(terms.drop("in_lang"), ["lang", "term"])
 
     langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
     totals = cells.groupBy("lang", "source").agg(F.sum("count").alias("total"))
