@@ -1,6 +1,6 @@
 """Training linear text classifiers on Spark.
 
-Three trainers share one model format (``LinearModel``):
+Two trainers and the steps of a third share one model format (``LinearModel``):
 
 * ``fit_classifier``: MLlib ``CountVectorizer`` + multinomial
   ``LogisticRegression`` on counted word tokens, exported as a weight table.
@@ -8,18 +8,16 @@ Three trainers share one model format (``LinearModel``):
   classes, so that the softmax of bias plus summed weights is the model's
   probability.
 * ``fit_head``: multinomial logistic regression on frozen sentence vectors.
-* ``fit_epochs``: epochs of shuffled mini-batches with AdamW, a linearly
-  decaying learning rate, gradient-norm clipping and decoupled weight
-  decay.  Each step is one Spark aggregate over that step's batch, keyed by
-  vocabulary id.  Only model-sized data (the weights and their gradient)
-  passes through the driver.
+* ``moodline.operators.epoch_training`` trains in epochs of shuffled mini-batches.
+  Here are its batches, the gradient of one and the optimizer: AdamW with
+  gradient-norm clipping and decoupled weight decay.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,14 +26,12 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from moodline.functions.tokens import DEFAULT_MAX_LENGTH, counted_tokens
-from moodline.operators.linear import BROADCAST_MAX_TOKENS, LinearModel, weights_frame
+from moodline.operators.linear import LinearModel, weights_frame
 from moodline.operators.ranking import row_numbers
-from moodline.session import cut_lineage, run_dir
 
 CLASSES = ["negative", "positive"]
 
@@ -172,37 +168,8 @@ class AdamW:
         return norm
 
 
-@dataclass
-class EpochRun:
-    """What ``fit_epochs`` produced: final model, step log, per-epoch models and optimizer states."""
-
-    model: LinearModel
-    steps: DataFrame
-    epoch_models: dict[int, LinearModel] = field(default_factory=dict)
-    epoch_optimizer: dict[int, DataFrame] = field(default_factory=dict)
-
-
-def _model_from_arrays(spark: SparkSession, vocab: list[str], w: np.ndarray, b: np.ndarray, max_length: int, name: str) -> LinearModel:
-    rows = [(vocab[i], c, float(w[i, c])) for i in range(len(vocab)) for c in range(w.shape[1]) if w[i, c] != 0.0]
-    m = LinearModel(classes=list(CLASSES), bias=[float(x) for x in b], weights=weights_frame(spark, rows),
-                    binary=True, max_length=max_length, name=name)
-    return m.materialise()
-
-
-def _optimizer_frame(spark: SparkSession, vocab: list[str], opt: AdamW) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("token", T.StringType()), T.StructField("class_id", T.IntegerType()),
-        T.StructField("m", T.DoubleType()), T.StructField("v", T.DoubleType()), T.StructField("t", T.LongType()),
-    ])
-    k = opt.mb.shape[0]
-    rows = [(vocab[i], c, float(opt.m[i, c]), float(opt.v[i, c]), opt.t) for i in range(len(vocab)) for c in range(k)]
-    rows += [(None, c, float(opt.mb[c]), float(opt.vb[c]), opt.t) for c in range(k)]
-    return spark.createDataFrame(rows, schema)
-
-
 GRADIENT = ("id", "g0", "g1", "loss", "n")
 BIAS_ID = -1
-ROWS_PER_FILE = 20_000  # of a training step
 
 
 def token_ids(df: DataFrame, tokens: str, vocab: Sequence[str]) -> DataFrame:
@@ -252,98 +219,3 @@ def step_gradient(batch: DataFrame, w: np.ndarray, b: np.ndarray) -> DataFrame:
 
     parts = batch.select("y", "tokens").mapInArrow(run, "id int, g0 double, g1 double, loss double, n long")
     return parts.groupBy("id").agg(*[F.sum(c).alias(c) for c in GRADIENT[1:]])
-
-
-def fit_epochs(
-    train: DataFrame,
-    text: str = "text",
-    label: str = "label",
-    key: str = "review_id",
-    epochs: int = 2,
-    batch_size: int = 16,
-    shards: int | None = None,
-    steps_per_epoch: int = 50,
-    lr: float = 0.05,
-    weight_decay: float = 0.01,
-    min_df: int = 3,
-    seed: int = 42,
-    max_length: int = DEFAULT_MAX_LENGTH,
-    on_epoch=None,
-    tokens: str | None = None,
-) -> EpochRun:
-    """Train a binary linear classifier in epochs of shuffled mini-batches with AdamW.
-
-    Each shard acts as one device, so a step's global batch is
-    ``batch_size x shards`` rows; by default there are as many shards as
-    leave ``steps_per_epoch`` full steps, and one if the rows are too few for
-    that.  The batch table is written once, partitioned by (epoch, step), so
-    each step reads only its own rows, and each step is one Spark job.  Tokens
-    outside the training vocabulary (document frequency below ``min_df``) get
-    no weight and are not stored.  ``tokens`` names a column of counted tokens
-    to train on in place of ``text``.
-    ``on_epoch(epoch, model, optimizer_frame)`` runs after every epoch.
-    """
-    spark = train.sparkSession
-    data = train.select(key, F.col(label).cast("int").alias("y"), F.array_distinct(tokens or counted_tokens(text, max_length)).alias("tokens"))
-    data = cut_lineage(data)
-    vocab_df = token_document_frequency(data, "tokens", min_df)
-    # The weights live on the driver and are broadcast every step, so the
-    # vocabulary must fit the broadcast scorer's bound; raise min_df otherwise.
-    # Fetching one row past the bound detects an oversized vocabulary without
-    # pulling it all to the driver; nothing is dropped, the job fails instead.
-    fetched = vocab_df.select("token").limit(BROADCAST_MAX_TOKENS + 1).collect()
-    if len(fetched) > BROADCAST_MAX_TOKENS:
-        raise ValueError(
-            f"training vocabulary exceeds {BROADCAST_MAX_TOKENS} tokens; raise min_df or use fit_classifier"
-        )
-    vocab = sorted(r["token"] for r in fetched)
-    n = data.count()
-    if shards is None:
-        shards = max(1, n // (batch_size * steps_per_epoch))
-    batches = assign_batches(data.select(key), key, batch_size, shards, epochs, seed)
-    table = batches.join(token_ids(data, "tokens", vocab), key).select("epoch", "step", key, "y", "tokens")
-    files = F.pmod(F.xxhash64(key), F.lit(math.ceil(shards * batch_size / ROWS_PER_FILE)))
-    table = table.repartition("epoch", "step", files)
-    path = f"{run_dir(spark, 'batches')}/batches"
-    table.write.mode("overwrite").partitionBy("epoch", "step").parquet(path)
-    stored = spark.read.parquet(path)
-    present = {(r["epoch"], r["step"]) for r in stored.select("epoch", "step").distinct().collect()}
-    k = len(CLASSES)
-    w = np.zeros((len(vocab), k))
-    b = np.zeros(k)
-    opt = AdamW(lr=lr, weight_decay=weight_decay)
-    per_epoch_steps = max(s for (_, s) in present) + 1 if present else 0
-    total = per_epoch_steps * epochs
-    log = []
-    gstep = 0
-    run = EpochRun(model=None, steps=None)
-    for e in range(1, epochs + 1):
-        for s_ in range(per_epoch_steps):
-            if (e, s_) not in present:
-                continue
-            batch = stored.where((F.col("epoch") == e) & (F.col("step") == s_))
-            got = {c: x.to_numpy() for c, x in zip(GRADIENT, step_gradient(batch, w, b).toArrow().columns)}
-            of_bias = got["id"] == BIAS_ID
-            both = np.c_[got["g0"], got["g1"]]
-            gw, gb = np.zeros_like(w), both[of_bias].sum(axis=0)
-            gw[got["id"][~of_bias]] = both[~of_bias]
-            loss, count = got["loss"].sum(), got["n"].sum()
-            if count:
-                gw /= count
-                gb /= count
-            rate = lr * (1 - gstep / total) if total else lr
-            norm = opt.step(w, b, gw, gb, rate)
-            gstep += 1
-            log.append((gstep, e - 1 + (s_ + 1) / per_epoch_steps, float(loss / count) if count else float("nan"), rate, norm))
-        model = _model_from_arrays(spark, vocab, w, b, max_length, f"epoch-{e}")
-        model.model_id = e
-        run.epoch_models[e] = model
-        run.epoch_optimizer[e] = _optimizer_frame(spark, vocab, opt)
-        if on_epoch is not None:
-            on_epoch(e, model, run.epoch_optimizer[e])
-    run.model = run.epoch_models[epochs]
-    run.steps = spark.createDataFrame(
-        [(g, round(ep, 4), loss, rate, norm) for g, ep, loss, rate, norm in log],
-        "global_step bigint, epoch double, loss double, learning_rate double, grad_norm double",
-    )
-    return run

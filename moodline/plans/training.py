@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.tokens import WORD_TOKEN_PATTERN_RE2, counted_tokens
-from moodline.operators import metrics, training
+from moodline.operators import epoch_training, metrics, training
 from moodline.operators.linear import predict
 from moodline.plans.common import latest_by_review, reviews
 from moodline.plans.training_logs import loss_windows
@@ -113,20 +113,24 @@ def _train_run(spark: SparkSession, data_dir: str, corpus_path: str | None = Non
     out = run_dir(spark, "train")
     results = []
 
-    def after_epoch(epoch: int, model, optimizer: DataFrame) -> None:
-        bundles.save_bundle(model, f"{out}/checkpoints/epoch={epoch}", vocab=vocab, optimizer=optimizer)
+    def after_epoch(epoch: int, model) -> None:
         scored = predict(test.withColumnRenamed("label", "true_label"), model, key=("review_id",), tokens="tokens")
         m = metrics.evaluate_predictions(scored, "true_label", "prediction").first()
         results.append((epoch, m["accuracy"], m["f1_macro"], m["counted"]))
 
-    run = training.fit_epochs(train, on_epoch=after_epoch, tokens="tokens")
-    run.steps.write.mode("overwrite").parquet(f"{out}/steps")
-    loss_windows(run.steps.withColumn("run_id", F.lit(0).cast("bigint"))).write.mode("overwrite").parquet(f"{out}/loss_log")
+    run = epoch_training.fit_epochs(train, out, vocab, after_epoch, tokens="tokens")
+    _save_log(run)
     bundles.save_bundle(run.model, f"{out}/final", vocab=vocab)
     metrics_df = spark.createDataFrame(results, "epoch int, accuracy double, f1_macro double, test_rows bigint")
     return run, metrics_df, out
 
 
+def _save_log(run: epoch_training.EpochRun) -> None:
+    """Save the steps of a run and their mean loss per 50 steps beside its checkpoints."""
+    run.steps.write.parquet(f"{run.path}/steps")
+    loss_windows(run.steps.withColumn("run_id", F.lit(0).cast("bigint"))).write.parquet(f"{run.path}/loss_log")
+
+
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train two epochs of mini-batches, evaluating the test split and checkpointing after each.
 
@@ -139,8 +143,25 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-step training log of an epoch trainer: step, fractional epoch, loss, rate, gradient norm."""
     train, _ = _examples(reviews(spark, data_dir))
-    run = training.fit_epochs(train, tokens="tokens")
-    return run.steps
+    return epoch_training.fit_epochs(train, tokens="tokens").steps
+
+
+def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train for one epoch, stop, go on from the saved files, and report the loss of the whole run.
+
+    One ``window`` row per complete 50 steps, counted across both epochs, and
+    one ``run`` row for all steps.
+    """
+    train, _ = _examples(reviews(spark, data_dir))
+    path = run_dir(spark, "resumed")
+    vocab = read_table(spark, data_dir, "vocab")
+    epoch_training.start_run(train, path, tokens="tokens")
+    epoch_training.continue_run(spark, path, until=1, vocab=vocab)
+    run = epoch_training.continue_run(spark, path, vocab=vocab)
+    _save_log(run)
+    windows = spark.read.parquet(f"{path}/loss_log").select(F.lit("window").alias("kind"), "step", "mean_loss")
+    whole = run.steps.agg(F.max("global_step").alias("step"), F.avg("loss").alias("mean_loss"))
+    return windows.unionByName(whole.where("step is not null").select(F.lit("run").alias("kind"), "step", "mean_loss"))
 
 
 def epoch_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
