@@ -320,6 +320,38 @@ def _joined_logits(df: DataFrame, model: LinearModel, tok: Column, key: list[str
     return df.join(logits, key, "left")
 
 
+def weighted_tokens(tokens: Column, model: LinearModel) -> Column:
+    """The counted tokens of a text; a lexicon-sized model keeps only those that it has a weight for."""
+    counted = F.slice(tokens, 1, content_limit(model.max_length))
+    if model.lookup is None or model.n_tokens > LITERAL_MAX_TOKENS:
+        return counted
+    known = F.array(*[F.lit(t) for t in sorted(model.lookup)]).cast("array<string>")
+    return F.filter(counted, lambda t: F.array_contains(known, t))
+
+
+def token_contributions(df: DataFrame, model: LinearModel, key: Sequence[str], tokens: str = "tokens") -> DataFrame:
+    """What each token of ``weighted_tokens`` added to the logit of class 1 over that of class 0.
+
+    One row per ``key`` and token whose ``contribution`` is not 0, with its
+    ``occurrences``.  Weights are literals for a lexicon-sized model, a
+    broadcast table for a mid-sized one and a shuffled table beyond that, as for
+    logits; only tokens that have a weight are grouped.
+    """
+    keys = list(key)
+    found = df.select(*keys, F.explode(tokens).alias("token"))
+    if model.lookup is not None and model.n_tokens <= LITERAL_MAX_TOKENS:
+        apart = {t: ws[1] - ws[0] for t, ws in sorted(model.lookup.items())}
+        table = F.create_map(*[F.lit(x) for pair in apart.items() for x in pair]).cast("map<string,double>")
+        found = found.withColumn("apart", F.try_element_at(table, F.col("token")))
+    else:
+        apart = F.sum(F.when(F.col("class_id") == 1, F.col("weight")).when(F.col("class_id") == 0, -F.col("weight")))
+        table = model.weights.groupBy("token").agg(apart.alias("apart"))
+        found = found.join(F.broadcast(table) if model.lookup is not None else table, "token")
+    counted = found.where("apart <> 0").groupBy(*keys, "token", "apart").agg(F.count("*").alias("occurrences"))
+    times = F.lit(1) if model.binary else F.col("occurrences")
+    return counted.select(*keys, "token", "occurrences", (F.col("apart") * times).alias("contribution"))
+
+
 def add_predictions(df: DataFrame, model: LinearModel, logits: str = "logits") -> DataFrame:
     """Add ``probs``, ``prediction`` (class index) and ``label`` (class name) from logits."""
     return (

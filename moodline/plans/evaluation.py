@@ -81,6 +81,17 @@ f AS (SELECT run_id, epoch, avg(2.0 * tp / (2 * tp + fp + fn)) AS f1_macro FROM
 SELECT a.run_id, a.epoch, accuracy, f1_macro, counted, skipped FROM a LEFT JOIN f USING (run_id, epoch)
 """
 
+COMPARE_RUNS_SQL = _PRED_SQL + """,
+r AS (SELECT run_id, epoch, review_id, label = prediction AS good FROM p WHERE prediction IS NOT NULL),
+paired AS (
+  SELECT a.run_id AS run_a, b.run_id AS run_b, epoch,
+         count(*) FILTER (WHERE a.good AND b.good) AS both_right, count(*) FILTER (WHERE a.good AND NOT b.good) AS only_a_right,
+         count(*) FILTER (WHERE b.good AND NOT a.good) AS only_b_right, count(*) FILTER (WHERE NOT a.good AND NOT b.good) AS both_wrong
+  FROM r a JOIN r b USING (epoch, review_id) WHERE a.run_id < b.run_id GROUP BY ALL),
+tested AS (SELECT *, (only_a_right - only_b_right) ** 2 / nullif(only_a_right + only_b_right, 0) AS chi_square FROM paired)
+SELECT *, CASE WHEN chi_square > 3.841 THEN CASE WHEN only_a_right > only_b_right THEN run_a ELSE run_b END END AS better FROM tested
+"""
+
 CROSS_ENTROPY_SQL = """
 WITH e AS (SELECT DISTINCT ON (run_id, epoch, review_id) * FROM eval_outputs),
 k AS (SELECT * FROM e WHERE logits IS NOT NULL
@@ -115,6 +126,30 @@ SELECT run_id, epoch, review_id,
 """
 
 
+#: Chi-square with one degree of freedom is larger than this by chance in 5% of all cases.
+CHI_SQUARE_5_PERCENT = 3.841
+
+
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every two runs on the reviews that both predicted in an epoch, with McNemar's test.
+
+    The outcomes of all runs on a review meet in one array, from which its
+    pairs of runs are read; rows are shuffled once and never joined.
+    """
+    right = (F.col("label") == scores.argmax("logits")).alias("right")
+    outcomes = eval_outputs(spark, data_dir).select("epoch", "review_id", "run_id", right).where("right is not null")
+    by_review = outcomes.groupBy("epoch", "review_id").agg(F.collect_set(F.struct("run_id", "right")).alias("runs"))
+    pairs = by_review.select("epoch", F.expr("""inline(flatten(transform(runs, a -> transform(
+        filter(runs, b -> b.run_id > a.run_id),
+        b -> struct(a.run_id as run_a, b.run_id as run_b, a.right as a, b.right as b)))))"""))
+    counts = {"both_right": "a and b", "only_a_right": "a and not b", "only_b_right": "b and not a", "both_wrong": "not a and not b"}
+    counted = pairs.groupBy("run_a", "run_b", "epoch").agg(*[F.count_if(F.expr(x)).alias(name) for name, x in counts.items()])
+    apart = F.col("only_a_right") - F.col("only_b_right")
+    tested = counted.withColumn("chi_square", F.try_divide(apart * apart, F.col("only_a_right") + F.col("only_b_right")))
+    winner = F.when(apart > 0, F.col("run_a")).otherwise(F.col("run_b"))
+    return tested.withColumn("better", F.when(F.col("chi_square") > CHI_SQUARE_5_PERCENT, winner))
+
+
 def softmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities of every logged evaluation row."""
     e = eval_outputs(spark, data_dir)

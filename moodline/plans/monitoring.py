@@ -47,12 +47,11 @@ def client_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = read_table(spark, data_dir, "request_log").select("request_id", "received_at", "client_id", "method", "url", "body")
     post, get = rq.is_post_predict(), rq.is_get_predict()
-    jtext, jreason = rq.json_body_fields("body")
     _, _, ureason = rq.url_text_fields("url")
-    tagged = log.select(
+    tagged = rq.with_body_fields(log).select(
         "request_id", "client_id", utc_day("received_at").alias("day"),
         (post | get).alias("is_prediction"),
-        F.when(post, jreason).when(get, ureason).isNotNull().alias("is_rejected"),
+        F.when(post, F.col("body_fields.reason")).when(get, ureason).isNotNull().alias("is_rejected"),
     ).dropDuplicates(["request_id"])
     per = tagged.groupBy("client_id", "day").agg(
         F.count(F.lit(1)).alias("requests"),

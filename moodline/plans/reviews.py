@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moodline.functions import text as textfn
 from moodline.functions.tokens import WORD_TOKEN_PATTERN_RE2, content_limit, word_tokens
 from moodline.operators.linear import linear_logits as add_linear_logits
-from moodline.operators.linear import predict
+from moodline.operators.linear import predict, token_contributions, weighted_tokens
 from moodline.plans.common import latest_by_review, load_linear_model, reviews
 from moodline.sources.corpus import latest_copies, select_split as pick_split
 from moodline.sources.corpus import store_corpus
@@ -99,6 +99,15 @@ LINEAR_LOGITS_SQL = _SCORED_ROWS_SQL + """
 SELECT review_id, CASE WHEN text IS NULL THEN NULL ELSE [z0, z1] END AS logits FROM scored
 """
 
+EXPLAIN_PREDICTIONS_SQL = _SCORED_ROWS_SQL + ", " + _LATEST_SQL + """,
+apart AS (
+  SELECT token, sum(CASE class_id WHEN 1 THEN weight WHEN 0 THEN -weight END) AS apart
+  FROM model_weights WHERE model_id = 1 GROUP BY token)
+SELECT review_id, token, count(*) AS occurrences, apart * CASE WHEN (SELECT bin FROM m) THEN 1 ELSE count(*) END AS contribution
+FROM (SELECT review_id, unnest(toks) AS token FROM latest) JOIN apart USING (token)
+WHERE apart <> 0 GROUP BY review_id, token, apart
+"""
+
 TRUNCATION_REPORT_SQL = f"""
 WITH latest AS (
   SELECT * FROM (
@@ -156,6 +165,16 @@ def linear_logits(spark: SparkSession, data_dir: str, model_id: int = 1) -> Data
     return add_linear_logits(rows, model, key=("review_id", "crawled_at")).select("review_id", "logits")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
+    """Which tokens pushed the prediction of each review's newest copy towards positive or negative, and how far.
+
+    Texts are cut to tokens that count before copies are compared, so no text is shuffled.
+    """
+    model = load_linear_model(spark, data_dir, model_id)
+    rows = reviews(spark, data_dir).select("review_id", "crawled_at", weighted_tokens(word_tokens("text"), model).alias("tokens"))
+    return token_contributions(latest_by_review(rows), model, ["review_id"])
+
+
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case word and punctuation tokens of every review row."""
     return reviews(spark, data_dir).select("review_id", "crawled_at", word_tokens("text").alias("tokens"))

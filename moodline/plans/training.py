@@ -22,7 +22,7 @@ from moodline.sources.tables import read_table, table_path
 MAX_LENGTH = 256
 
 
-def _examples(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def labelled_examples(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Training and test examples as counted tokens, to which texts are cut before the newest copies are chosen."""
     tokens = F.when(is_example(), counted_tokens("text", MAX_LENGTH)).alias("tokens")
     latest = latest_by_review(rows.select(
@@ -33,7 +33,7 @@ def _examples(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def training_vocabulary(spark: SparkSession, data_dir: str, min_df: int = 3) -> DataFrame:
     """Tokens found in at least ``min_df`` training reviews, with their document frequency."""
-    train, _ = _examples(reviews(spark, data_dir))
+    train, _ = labelled_examples(reviews(spark, data_dir))
     return training.token_document_frequency(train, "tokens", min_df)
 
 
@@ -56,7 +56,7 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     The bias, class names and binary flag are saved with the weights as a
     bundle in the shared folder.
     """
-    train, _ = _examples(reviews(spark, data_dir))
+    train, _ = labelled_examples(reviews(spark, data_dir))
     model = training.fit_classifier(train, tokens="tokens")
     bundles.save_bundle(model, f"{run_dir(spark, 'fit-classifier')}/bundle")
     return model.weights.select("token", "class_id", "weight")
@@ -83,7 +83,7 @@ def fit_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_save_load_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a classifier, save it as a bundle, load it back, and predict the test reviews with the copy."""
-    train, test = _examples(reviews(spark, data_dir))
+    train, test = labelled_examples(reviews(spark, data_dir))
     model = training.fit_classifier(train, tokens="tokens")
     path = f"{run_dir(spark, 'fit-save-load')}/bundle"
     bundles.save_bundle(model, path, vocab=None)
@@ -106,7 +106,7 @@ def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = 16, sha
 def _train_run(spark: SparkSession, data_dir: str, corpus_path: str | None = None):
     """Train for two epochs; evaluate, checkpoint and log after each; save the final bundle."""
     source = read_reviews(spark, corpus_path or table_path(data_dir, "reviews"))
-    train, test = _examples(source)
+    train, test = labelled_examples(source)
     # Every epoch scores the test split; checkpoint it once rather than pin it in executor memory.
     test = cut_lineage(test)
     vocab = read_table(spark, data_dir, "vocab")
@@ -142,7 +142,7 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-step training log of an epoch trainer: step, fractional epoch, loss, rate, gradient norm."""
-    train, _ = _examples(reviews(spark, data_dir))
+    train, _ = labelled_examples(reviews(spark, data_dir))
     return epoch_training.fit_epochs(train, tokens="tokens").steps
 
 
@@ -152,7 +152,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     One ``window`` row per complete 50 steps, counted across both epochs, and
     one ``run`` row for all steps.
     """
-    train, _ = _examples(reviews(spark, data_dir))
+    train, _ = labelled_examples(reviews(spark, data_dir))
     path = run_dir(spark, "resumed")
     vocab = read_table(spark, data_dir, "vocab")
     epoch_training.start_run(train, path, tokens="tokens")

@@ -1,7 +1,7 @@
 """Validation of the prediction service's raw requests.
 
 POST bodies must be one JSON object whose ``text`` key holds a string (the
-last of repeated keys wins; other keys are ignored).  GET requests carry the
+last of repeated keys wins; other keys are ignored; NaN and Infinity are not JSON).  GET requests carry the
 text in the URL query: pairs split on ``&``, the last pair named ``text``
 counts, ``+`` is a space and ``%XX`` escapes are UTF-8 bytes.  Every check is
 a built-in expression, so validation runs inside the scan stage of a batch
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 DEFAULT_TEXT = "This product is amazing!"
 PREDICT_PATH = "/predict"
 
-_MEMBER_SCHEMA = "b struct<text: variant>, _corrupt string"
-_ITEM_SCHEMA = "b array<struct<text: variant>>, _corrupt string"
 _REPLACEMENT = "�"
 
 
@@ -36,41 +34,58 @@ def is_get_predict() -> Column:
     return (F.col("method") == "GET") & (F.substring_index(F.col("url"), "?", 1) == PREDICT_PATH)
 
 
-def json_body_fields(body: Column | str = "body") -> tuple[Column, Column]:
-    """(text, reason) of a POST body; exactly one of them is null."""
-    b = F.col(body) if isinstance(body, str) else body
-    # Parsers stop after the first value; only one whole value is valid both as a member and as a list item.
-    member, item = F.concat(F.lit('{"b":'), b, F.lit("}")), F.concat(F.lit('{"b":['), b, F.lit("]}"))
-    whole = F.when(F.try_parse_json(item).isNotNull(), F.variant_get(F.try_parse_json(member), "$.b", "variant"))
-    kind = F.schema_of_variant(whole)
-    # try_parse_json refuses objects with repeated keys; the JSON reader keeps
-    # the last value of a repeated key and flags unparsable input instead.
-    options = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    lenient, listed = F.from_json(member, _MEMBER_SCHEMA, options), F.from_json(item, _ITEM_SCHEMA, options)
-    parsed_obj = whole.isNotNull() & kind.startswith("OBJECT")
-    dup_obj = (whole.isNull() & lenient["_corrupt"].isNull() & listed["_corrupt"].isNull()
-               & lenient["b"].isNotNull() & b.rlike(r"^\s*\{"))
-    value = F.when(parsed_obj, F.variant_get(whole, "$.text", "variant")).when(dup_obj, lenient["b"]["text"])
-    vkind = F.schema_of_variant(value)
+def _seal(body: Column) -> Column:
+    return F.hex(F.xxhash64(body))
+
+
+def _parsed(body: Column) -> Column:
+    """The body in an array before its own hash.
+
+    Parsers stop after the first whole value.  The hash is the second item only
+    if the body is one value, and nothing in a body can stand in for it.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), _seal(body), F.lit('"]')))
+
+
+def _body_fields(body: Column, parsed: Column) -> Column:
+    whole = F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == _seal(body), F.lit(False))
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0].text", "variant"))
+    is_object = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT")
     reason = (
-        F.when(b.isNull(), F.lit("bad_json"))
-        .when(~parsed_obj & ~dup_obj & whole.isNotNull(), F.lit("not_object"))
-        .when(~parsed_obj & ~dup_obj, F.lit("bad_json"))
-        .when(value.isNull(), F.lit("missing_text"))
-        .when(vkind != "STRING", F.lit("not_string"))
+        F.when(~whole, F.lit("bad_json"))
+        .when(kind == "STRING", F.lit(None))
+        .when(~is_object, F.lit("not_object"))
+        .when(kind.isNull(), F.lit("missing_text"))
+        .otherwise(F.lit("not_string"))
     )
-    text = F.when(reason.isNull(), F.try_variant_get(value, "$", "string"))
-    return text, reason
+    text = F.when(whole & (kind == "STRING"), F.try_variant_get(parsed, "$[0].text", "string"))
+    return F.struct(text.alias("text"), reason.alias("reason"))
+
+
+def with_body_fields(df: DataFrame, body: str = "body", out: str = "body_fields") -> DataFrame:
+    """Add ``out``, a struct of the ``text`` of a POST body and the ``reason`` to refuse it, one of which is null.
+
+    Every body is parsed once, and the last of repeated keys counts at any depth.  Spark takes that rule from a session
+    setting when a column is added; the setting is put back at once.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        rows = df.withColumn("_parsed", _parsed(F.col(body)))
+    finally:
+        conf.set(name, before)
+    return rows.withColumn(out, _body_fields(F.col(body), F.col("_parsed"))).drop("_parsed")
 
 
 def read_json_requests(log: DataFrame) -> DataFrame:
     """POST /predict rows with ``text``, ``valid`` and ``error`` (null exactly when valid)."""
-    text, reason = json_body_fields("body")
     return (
-        log.where(is_post_predict())
-        .withColumn("text", text)
-        .withColumn("error", reason)
+        with_body_fields(log.where(is_post_predict()))
+        .withColumn("text", F.col("body_fields.text"))
+        .withColumn("error", F.col("body_fields.reason"))
         .withColumn("valid", F.col("error").isNull())
+        .drop("body_fields")
     )
 
 
@@ -131,17 +146,17 @@ def request_texts(log: DataFrame, default: str = DEFAULT_TEXT) -> DataFrame:
     valid), ``raw`` (the body for POST, the URL for GET).  Other paths and
     methods are dropped.
     """
-    jtext, jreason = json_body_fields("body")
     utext, upresent, ureason = url_text_fields("url")
     post, get = is_post_predict(), is_get_predict()
     return (
-        log.where(post | get)
+        with_body_fields(log.where(post | get))
         .withColumn(
             "text",
-            F.when(post, jtext).when(upresent, utext).when(ureason.isNull(), F.lit(default)),
+            F.when(post, F.col("body_fields.text")).when(upresent, utext).when(ureason.isNull(), F.lit(default)),
         )
-        .withColumn("reason", F.when(post, jreason).otherwise(ureason))
+        .withColumn("reason", F.when(post, F.col("body_fields.reason")).otherwise(ureason))
         .withColumn("raw", F.when(post, F.col("body")).otherwise(F.col("url")))
+        .drop("body_fields")
     )
 
 

@@ -32,6 +32,8 @@ CASES = {
     "compare_models": (evaluation.compare_models, evaluation.COMPARE_MODELS_SQL),
     "evaluate_run_checkpoints": (evaluation.evaluate_run_checkpoints, evaluation.EVALUATE_RUN_CHECKPOINTS_SQL),
     "majority_baseline": (evaluation.majority_baseline, evaluation.MAJORITY_BASELINE_SQL),
+    "compare_runs": (evaluation.compare_runs, evaluation.COMPARE_RUNS_SQL),
+    "explain_predictions": (reviews.explain_predictions, reviews.EXPLAIN_PREDICTIONS_SQL),
     "loss_log": (training_logs.loss_log, training_logs.LOSS_LOG_SQL),
     "epoch_train_loss": (training_logs.epoch_train_loss, training_logs.EPOCH_TRAIN_LOSS_SQL),
     "load_model": (models.load_model, models.LOAD_MODEL_SQL),

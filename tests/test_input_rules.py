@@ -29,8 +29,7 @@ from moodline.sources import requests as rq
     (None, (None, "bad_json")),
 ])
 def test_a_body_is_one_json_object(spark, body, expected):
-    text, reason = rq.json_body_fields("body")
-    row = spark.createDataFrame([(body,)], "body string").select(text, reason).first()
+    row = rq.with_body_fields(spark.createDataFrame([(body,)], "body string")).select("body_fields.*").first()
     assert tuple(row) == expected
 
 

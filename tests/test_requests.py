@@ -25,6 +25,12 @@ BODIES = [
     ("{", None, "bad_json"),
     (None, None, "bad_json"),
     ("null", None, "not_object"),
+    ('{"text":{"a":1,"a":2},"text":"ok"}', "ok", None),
+    ('{"text":"ok","text":{"a":1,"a":2}}', None, "not_string"),
+    ('{"text":{"a":1,"a":2}}', None, "not_string"),
+    ('{"x":{"a":1,"a":2},"text":"ok"}', "ok", None),
+    ('{"text":"a"},{"text":"b"}', None, "bad_json"),
+    ('{"text":"a","x":NaN}', None, "bad_json"),
 ]
 
 URLS = [

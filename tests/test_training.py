@@ -113,6 +113,6 @@ def test_a_training_run_saves_the_mean_loss_of_every_50_steps(spark, sf01):
 
 
 def test_batches_and_vocabulary_use_the_same_newest_copies(spark, odd_dir):
-    train, _ = training._examples(reviews(spark, odd_dir))
+    train, _ = training.labelled_examples(reviews(spark, odd_dir))
     batches = training.assign_batches(spark, odd_dir, epochs=1)
     assert sorted(r[0] for r in batches.select("review_id").collect()) == sorted(r[0] for r in train.select("review_id").collect())
