@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.llm import decontamination, jobs, piece_codec, pseudonyms, quality, shingle_join
-from moodline.llm.batches import stored, tokenizer_file
+from moodline.llm.batches import tokenizer_file
+from moodline.session import stored
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
@@ -36,12 +37,18 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document, by id, of every group whose five-word n-grams have a Jaccard similarity of 0.8 or more."""
-    # Identical rows have nothing but a number to tell them apart; it is stored, as another job might number them anew.
-    placed = stored(docs.withColumn("_moodline_row", F.monotonically_increasing_id()), "numbered")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_moodline_row").alias("row"))
-    groups = shingle_join.similar_texts(placed.select(order.alias("place"), "text"), n=5, percent=80, key="place")
-    copies = stored(groups.where("place <> component_id").select(F.col("place.row").alias("_moodline_row")), "copies")
-    return shingle_join.semi_join(placed, copies, "_moodline_row", "left_anti").drop("_moodline_row")
+    # Rows are known by their id and a hash of all they hold, so no numbered copy of the texts is needed.
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("row"))
+    placed = docs.withColumn("_moodline_place", order)
+    groups = stored(shingle_join.similar_texts(
+        placed.select(F.col("_moodline_place").alias("place"), "text"), n=5, percent=80, key="place"), "groups")
+    copies = groups.where("place <> component_id").select(F.col("place").alias("_moodline_place"))
+    kept = shingle_join.semi_join(placed, copies, "_moodline_place", "left_anti")
+    equal = groups.groupBy(F.col("place").alias("_moodline_place")).count().where("count > 1").drop("count")
+    if not equal.isEmpty():
+        once = shingle_join.semi_join(kept, equal, "_moodline_place").dropDuplicates(["_moodline_place"])
+        kept = shingle_join.semi_join(kept, equal, "_moodline_place", "left_anti").unionByName(once)
+    return kept.drop("_moodline_place")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
