@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from moodline.llm import (decontamination, near_vectors, piece_codec, pseudonyms, quality, repeats, shingle_join,
                           source_divergence, token_blocks, token_counts, vector_codes, vector_search, wrappers)
-from moodline.llm.batches import read_corpus_table, stored, tokenizer_file
-from moodline.session import run_dir
+from moodline.llm.batches import read_corpus_table, tokenizer_file
+from moodline.session import run_dir, stored
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_MODEL = "word_bpe_49k.json"

@@ -30,9 +30,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import stored
 from moodline.llm.components import connected_components
-from moodline.session import ship_package
+from moodline.session import ship_package, stored
 
 GROUP = 128  # nodes compared with each other at a time
 AUDIT = 300  # nodes that an audit compares with all others at first

@@ -31,8 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import TEXT, by_size, stored
-from moodline.session import ship_package
+from moodline.llm.batches import TEXT, by_size
+from moodline.session import ship_package, stored
 
 WINDOW, PART = 100, 32
 BATCH_BYTES = 48 << 20

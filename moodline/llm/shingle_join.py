@@ -36,8 +36,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodline.llm.batches import map_texts, stored
+from moodline.llm.batches import map_texts
 from moodline.llm.components import connected_components
+from moodline.session import stored
 
 UPPER_TO_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SPARE = 2  # fragments beyond the largest difference, in case some are empty
@@ -110,13 +111,17 @@ def _plan(level: int, percent: int) -> tuple[int, int, int]:
 
     Both sets of a pair follow the same plan, whatever their own sizes are.
     There are no fragments if the smallest sets would leave too many empty.
+    Large sets afford fragments of fewer n-grams, some more of them as spare.
     """
     least, most = _LEVELS[level], (_LEVELS[level + 1] - 1) * (100 - percent) // percent
     count = most + 1 + SPARE
     differ = np.arange(1, most + 1)
     shared = np.maximum(-(-differ * percent // (100 - percent)), -(-least * percent // 100))
     width = next(w for w in (3, 2, 1) if (shared > (w - 1) * (differ + 1)).all())
-    return most, count if least >= 4 * count else 0, width
+    filled = 4
+    if least < filled * count and most >= 30:
+        filled, count = 2.5, count + most // 12
+    return most, count if least >= filled * count else 0, width
 
 
 def candidate_keys(order: np.ndarray, percent: int) -> np.ndarray:
@@ -141,19 +146,33 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
                                     pa.array(np.concatenate([*values, np.empty(0, np.uint64)]).view(np.int64)))
 
 
-def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
+def _name(sets: list[np.ndarray]) -> pa.Array:
+    """The node of each set: equal sets have the same."""
+    return pa.array(np.array([_mix(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64))
+
+
+def _describe(docs: DataFrame, n: int) -> DataFrame:
+    def setup():
+        def work(texts: list[str]) -> list:
+            sets = [shingles(t, n) for t in texts]
+            return [_name(sets), pa.array([len(x) for x in sets], pa.int64())]
+
+        return work
+
+    return map_texts(docs, "text", ["id"], [T.StructField("node", T.LongType()), T.StructField("n_shingles", T.LongType())], setup)
+
+
+def _keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``node`` and ``key`` for every candidate key of each text."""
     def setup():
         def work(texts: list[str]) -> list:
             sets = [shingles(t, n) for t in texts]
-            names = np.array([_mix(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64)
-            return [pa.array(names), pa.array([len(x) for x in sets], pa.int64()),
-                    _lists([candidate_keys(x, percent) for x in sets])]
+            return [_name(sets), _lists([candidate_keys(x, percent) for x in sets])]
 
         return work
 
-    return map_texts(docs, "text", ["id"], [
-        T.StructField("node", T.LongType()), T.StructField("n_shingles", T.LongType()),
-        T.StructField("keys", T.ArrayType(T.LongType()))], setup)
+    found = map_texts(docs, "text", [], [T.StructField("node", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))], setup)
+    return found.select("node", F.explode("keys").alias("key"))
 
 
 def _fragments(docs: DataFrame, n: int) -> DataFrame:
@@ -166,10 +185,9 @@ def _fragments(docs: DataFrame, n: int) -> DataFrame:
     def setup():
         def work(texts: list[str]) -> list:
             sets = [shingles(t, n) for t in texts]
-            names = np.array([_mix(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64)
             cut = [np.split(x, np.searchsorted(x >> np.uint64(61), np.arange(1, PARTS))) for x in sets]
             inner = _lists([part for parts in cut for part in parts])
-            return [pa.array(names), pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * PARTS, pa.int32()), inner),
+            return [_name(sets), pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * PARTS, pa.int32()), inner),
                     pa.array([sign(x) for x in sets], pa.binary())]
 
         return work
@@ -230,28 +248,38 @@ def _linked(pairs: DataFrame, sizes: DataFrame, fragments: DataFrame, percent: i
     return summed.where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b")
 
 
+def _unconnected(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) that do not lie in one component of ``found``."""
+    a, b = (found.select(F.col("id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+    return pairs.join(a, "a", "left").join(b, "b", "left").where("not coalesce(of_a = of_b, false)").select("a", "b")
+
+
 def similar_texts(
     df: DataFrame, n: int = 3, percent: int = 90, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key that links lead to, of every row."""
     docs = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    rows = stored(_describe(docs, n, percent), "shingles")
+    rows = stored(_describe(docs, n), "shingles")
     filled = rows.where("n_shingles > 0")
     nodes = stored(filled.groupBy("node", "n_shingles").agg(F.min("id").alias("first")), "nodes")
 
-    one_each = filled.join(nodes.select("node", "first"), "node").where(F.col("id").eqNullSafe(F.col("first")))
-    members = one_each.select("node", F.explode("keys").alias("key"))
-    groups = members.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("size"))
-    shared = stored(members.join(groups.where("pivot <> last"), "key"), "candidates")
+    # Keys are dealt once; counting a group and finding its members read the same shuffle.
+    dealt = _keys(semi_join(docs, nodes.select(F.col("first").alias("id")).distinct(), "id"), n, percent).repartition("key")
+    groups = dealt.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("size"))
+    shared = stored(dealt.join(groups.where("pivot <> last"), "key"), "candidates")
     compared = shared.select("node").distinct()
     originals = semi_join(nodes, compared, "node").select(F.col("first").alias("id")).distinct()
     sets = stored(semi_join(_fragments(semi_join(docs, originals, "id"), n), compared, "node").dropDuplicates(["node"]), "sets")
     fragments = sets.select("node", F.posexplode("parts").alias("part", "grams"))
 
-    pivots = shared.select("node", F.explode(F.array("pivot", "last")).alias("pivot")).where("node <> pivot")
-    pairs = stored(pivots.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(), "pairs")
-    links = stored(_linked(pairs, nodes, fragments, percent), "links")
-    found = connected_components(links)
+    # The second pivot meets only nodes that the first has not connected with it.
+    links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    found = nodes.select(F.col("node").alias("id"), F.col("node").alias("component")).limit(0)
+    for pivot in ("pivot", "last"):
+        met = shared.select(F.least("node", pivot).alias("a"), F.greatest("node", pivot).alias("b")).where("a <> b").distinct()
+        pairs = stored(_unconnected(met, found), "pairs")
+        links = stored(links.union(_linked(pairs, nodes, fragments, percent)), "links")
+        found = connected_components(links)
 
     # In groups of up to three nodes, the pivots have met all others.
     inside = shared.where("size > 3").select("key", "size", "node").join(

@@ -32,9 +32,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import by_size, stored
+from moodline.llm.batches import by_size
 from moodline.operators.ranking import row_numbers
-from moodline.session import ship_package
+from moodline.session import ship_package, stored
 
 #: Letters as they are, A-Z in lower case, bytes of other characters; all else separates terms.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))

@@ -33,9 +33,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import stored
 from moodline.llm.vectors import as_lists, matrix, scaled, whole, width
-from moodline.session import ship_package
+from moodline.session import ship_package, stored
 
 LABELS_TO_BROADCAST = 1_000_000
 FIRST_RING = 8  # neighbours

@@ -28,10 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import stored
 from moodline.llm.vectors import as_lists, matrix, scaled, whole, width
 from moodline.operators.ranking import row_numbers
-from moodline.session import run_dir, ship_package
+from moodline.session import run_dir, ship_package, stored
 
 PIVOTS = 256
 BLOCK = 1024  # vectors

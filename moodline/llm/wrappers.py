@@ -30,8 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import TEXT, by_size, stored
-from moodline.session import ship_package
+from moodline.llm.batches import TEXT, by_size
+from moodline.session import ship_package, stored
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q ruby rp rt s samp "
                    "small span strike strong sub sup time tt u var wbr br label input meta link base source".split())
