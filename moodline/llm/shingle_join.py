@@ -239,8 +239,10 @@ def semi_join(left: DataFrame, ids: DataFrame, on: str, how: str = "left_semi")
 def _linked(pairs: DataFrame, sizes: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """Of ``pairs`` (``a``, ``b``), those with the similarity asked for."""
     a, b = (sizes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
-    near = pairs.join(a, "a").join(b, "b").where(
-        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    # Stored, so that Spark sees how few pairs are left and sends them to the sets instead of the sets to them.
+    near = stored(pairs.join(a, "a").join(b, "b").where(
+        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent), "near")
+    fragments = semi_join(fragments, near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     first = near.join(fragments.select(F.col("node").alias("a"), "part", F.col("grams").alias("x")), "a")
     both = first.join(fragments.select(F.col("node").alias("b"), "part", F.col("grams").alias("y")), ["b", "part"])
     overlap = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("x", "y")).alias("shared"))
@@ -269,7 +271,9 @@ def similar_texts(
     shared = stored(dealt.join(groups.where("pivot <> last"), "key"), "candidates")
     compared = shared.select("node").distinct()
     originals = semi_join(nodes, compared, "node").select(F.col("first").alias("id")).distinct()
-    sets = stored(semi_join(_fragments(semi_join(docs, originals, "id"), n), compared, "node").dropDuplicates(["node"]), "sets")
+    sets = stored(semi_join(_fragments(semi_join(docs, originals, "id"), n), compared, "node"), "sets")
+    if not sets.groupBy("node").count().where("count > 1").isEmpty():  # rows that repeat a key
+        sets = stored(sets.dropDuplicates(["node"]), "sets")
     fragments = sets.select("node", F.posexplode("parts").alias("part", "grams"))
 
     # The second pivot meets only nodes that the first has not connected with it.
