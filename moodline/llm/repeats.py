@@ -89,11 +89,15 @@ def _runs(texts: Sequence[bytes], keys: np.ndarray, crcs: np.ndarray) -> np.ndar
     out["all"] = _mix(whole[begin] * np.uint64(BASE) + _mix(whole[last] + out["size"]))
     out["key"], out["crc"] = keys[owner[begin]], crcs[owner[begin]]
     # Text of a short period repeats itself within a run.
-    run = np.cumsum(np.isin(np.arange(len(low)), begin, assume_unique=True)) - 1
+    starts = np.zeros(len(low), np.int64)
+    starts[begin] = 1
+    run = np.cumsum(starts) - 1
     tagged = (whole + _mix(run.astype(np.uint64) + np.uint64(1)))[valid]
     order = np.sort(tagged)
     if len(twice := order[1:][order[1:] == order[:-1]]):
-        out["fate"][np.unique(run[valid][np.isin(tagged, twice)])] = OPEN
+        # Few hashes repeat, so each window is looked up among them.
+        place = np.minimum(np.searchsorted(twice, tagged), len(twice) - 1)
+        out["fate"][run[valid][twice[place] == tagged]] = OPEN
     return out
 
 

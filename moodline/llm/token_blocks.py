@@ -79,11 +79,13 @@ class Encoder:
 
     For a tokenizer that lower-cases and cuts texts into runs of letters,
     single digits and runs of other signs, as ``word_bpe`` files do, distinct
-    runs are encoded once.  Texts that spell out a special token, and texts of
-    any other tokenizer, are encoded in one piece.
+    runs are encoded once.  Texts that spell out a special token or hold a
+    character that Python does not know yet, and texts of any other tokenizer,
+    are encoded in one piece.
     """
 
     RUNS = re.compile(r"'?[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+")
+    ASCII_RUNS = re.compile(r"'?[a-z]+|[0-9]|[^a-z0-9 \t-\r]+")  # the same for lower-case ASCII
 
     def __init__(self, data: bytes):
         from tokenizers import Tokenizer
@@ -94,17 +96,31 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_run = b'"end_of_word_suffix":"</w>"' in re.sub(rb"\s", b"", data) and b"Lowercase" in data
         self.memo = WordMemo(self.whole)
+        self.assigned: set[str] = set()
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
+    def in_one_piece(self, text: str) -> bool:
+        if not self.by_run or any(s in text for s in self.special):
+            return True
+        if text.isascii():
+            return False
+        new = set(text) - self.assigned
+        if any(unicodedata.category(c) == "Cn" for c in new):
+            return True
+        self.assigned |= new
+        return False
+
     def cut(self, text: str) -> list[str]:
+        if text.isascii():
+            return self.ASCII_RUNS.findall(text.lower())
         # "Σ" is the one letter whose lower case depends on its place in a word; the library does not look there.
         return self.RUNS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [not self.by_run or any(s in t for s in self.special) for t in texts]
+        whole = list(map(self.in_one_piece, texts))
         runs = self.memo.look_up([[] if w else self.cut(t) for t, w in zip(texts, whole)])
         return [self.whole([t])[0] if w else b"".join(r) for t, w, r in zip(texts, whole, runs)]
 

@@ -14,7 +14,8 @@ from moodline.llm import piece_codec, token_blocks, token_counts
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder")
 ODD = [None, "", " ", "  a", "\0a b\0", "<s>a</s><unk>", "<|endoftext|> x", "It's !!'s l'eau", "é é 漢字 \U0001f600", "=" * 3000,
-       " " * 500, "a▁ b　c", "ΑΣ Σ", "\x1c a\x1fb", "<0x0A>", "word " * 5000]
+       " " * 500, "a▁ b　c", "ΑΣ Σ", "\x1c a\x1fb", "<0x0A>", "word " * 5000,
+       "a\U00013b96b", "Don't_x\x1c9!\x7f?"]
 
 
 def texts() -> list:
