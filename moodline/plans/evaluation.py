@@ -276,8 +276,10 @@ def evaluate_run_checkpoints(spark: SparkSession, data_dir: str, run_id: int = 9
     loaded = models_from_tables(models, weights, list(ckpts)) if ckpts else {}
     by_epoch = {ckpts[k]: v for k, v in loaded.items()}
     m = metrics.evaluate_predictions(score_models(spark, data_dir, by_epoch), "label", "prediction", ["model_key"])
-    return m.select(
-        F.col("model_key").cast("int").alias("epoch"), "accuracy", "f1_macro", F.col("counted").alias("test_rows")
+    saved = spark.createDataFrame([(epoch,) for epoch in by_epoch], "model_key bigint")
+    return saved.join(m, "model_key", "left").select(
+        F.col("model_key").cast("int").alias("epoch"), "accuracy", "f1_macro",
+        F.coalesce("counted", F.lit(0)).cast("bigint").alias("test_rows"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodline.functions.tokens import word_tokens
 from moodline.operators import linear
 from moodline.operators.selection import cross_validate
-from moodline.plans import model_choice
+from moodline.plans import evaluation, model_choice
 from moodline.plans.common import load_linear_model, reviews
 from moodline.plans.training import labelled_examples
 from moodline.session import run_dir
@@ -63,3 +63,11 @@ def test_contributions_add_up_to_the_difference_of_the_logits(spark, sf0001, mon
     sums = dict(linear.token_contributions(kept, model, ["review_id"]).groupBy("review_id").agg(F.sum("contribution")).collect())
     start = model.bias[1] - model.bias[0]
     assert sums and {k: start + sums.get(k, 0.0) for k in logits} == pytest.approx({k: z[1] - z[0] for k, z in logits.items()})
+
+
+def test_checkpoints_are_listed_without_test_reviews(spark, sf0001, tmp_path):
+    for table in ("reviews", "models", "model_weights"):
+        rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        (rows.where("split <> 'test'") if table == "reviews" else rows).write.parquet(str(tmp_path / f"{table}.parquet"))
+    found = sorted(map(tuple, evaluation.evaluate_run_checkpoints(spark, str(tmp_path)).collect()))
+    assert found == [(1, None, None, 0), (2, None, None, 0)]
