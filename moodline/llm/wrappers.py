@@ -5,12 +5,14 @@ aligned one after the other into a wrapper, a regular expression without
 alternatives over such trees: what only some pages have becomes optional,
 neighbours of one kind become a repeated group, and texts that differ between
 pages become slots.  The wrapper says where the host's articles stand: in its
-``article`` or ``main`` element, or else in the smallest element that holds
-nearly all text which differs from page to page.
+``article`` or ``main`` element, or else in the smallest element that holds all
+text which differs from page to page.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms and reader
-comments are told by their element or the words of their class, id or role.  Of
-the rest of the article, every block is kept: character references are decoded,
+comments are told by their element or the words of their class, id or role.
+Such words do not count on an element that holds most of a host's differing text
+with its headline or all its prose, as in ``<body class="has-sidebar">``.  Of the
+rest of the article, every block is kept: character references are decoded,
 white space becomes one space, and blocks are joined by an empty line.
 
 Null, empty and text-free pages give the empty text.  Pages without a host in
@@ -22,8 +24,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -50,6 +53,25 @@ ASIDE_WORDS = frozenset(
     "overlay comment comments disqus respond replies share sharing social related recommended newsletter subscribe subscription signup login "
     "search widget toolbar pagination pager skip contentinfo complementary masthead copyright".split())
 HEADER_WORDS = frozenset({"header", "topbar"})
+#: Elements that often stand around a whole article, whatever their names.
+AROUND = frozenset("html body main article form fieldset".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+def _label(tag: str, attrs: Sequence[tuple[str, str | None]]) -> str:
+    """An element's tag and names; ids and names with digits, which differ from page to page, only if they have words that matter."""
+    names = []
+    for key, value in attrs:
+        if value and (key in ("class", "role") or key == "id" and tag not in HEADINGS):  # ids of headings repeat their text
+            for name in value.split():
+                plain = re.sub(r"\d+", "", name)
+                if plain == name and key != "id" or _words(name) & (ASIDE_WORDS | HEADER_WORDS):
+                    names.append(plain)
+    return " ".join([tag, *names])
+
+
+def _words(names: str) -> set[str]:
+    return set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
 
 
 class _Page(HTMLParser):
@@ -89,8 +111,7 @@ class _Page(HTMLParser):
         elif tag == "body" and "head" in tags:
             self.pop_to(tags.index("head"))
         if tag not in VOID:
-            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            self.open.append((tag, f"{tag} {' '.join(names.split())}".strip()))
+            self.open.append((tag, _label(tag, attrs)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -113,101 +134,168 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str]]:
     return page.blocks
 
 
-def _words(label: str) -> set[str]:
-    names = re.sub(r"([a-z])([A-Z])", r"\1 \2", label.partition(" ")[2])
-    return set(re.split(r"[^a-z]+", names.lower()))
+def _tag(label: str) -> str:
+    return label.partition(" ")[0]
+
+
+def _beside(label: str, in_article: bool) -> bool:
+    """Whether an element looks like no part of an article."""
+    tag, _, names = label.partition(" ")
+    words = _words(names)
+    return tag in ASIDE or bool(words & ASIDE_WORDS) or not in_article and (tag == "header" or bool(words & HEADER_WORDS))
 
 
-def is_aside(path: Sequence[str]) -> bool:
-    """Whether a block with these elements around it is no part of an article."""
-    inside = False
-    for label in path:
-        tag, words = label.partition(" ")[0], _words(label)
-        if tag in ASIDE or words & ASIDE_WORDS or not inside and (tag == "header" or words & HEADER_WORDS):
+def is_aside(path: Sequence[str], around: Collection[tuple[str, ...]] = ()) -> bool:
+    """Whether a block with these elements around it is no part of an article; ``around`` are elements that hold articles."""
+    in_article = False
+    for depth, label in enumerate(path, 1):
+        if _beside(label, in_article) and tuple(path[:depth]) not in around:
             return True
-        inside = inside or tag in ("article", "main")
+        in_article = in_article or _tag(label) in ("article", "main")
     return False
 
 
-# A wrapper node is [label, optional, repeated, text, mass, children]: ``text`` is the text that all pages have
-# there, None without any and True once texts differ; ``mass`` is the length of the texts seen.
+# A wrapper node is [label, optional, repeated, text, mass, prose, children]: ``text`` is a hash of the text that all
+# pages have there, None without any and True once texts differ; ``mass`` is the length of the texts seen, and
+# ``prose`` that of those which read like sentences.
+
+def _hash(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
+def _is_prose(tag: str, text: str) -> bool:
+    return tag not in HEADINGS and (len(text) >= 80 or text.endswith((".", "!", "?", "\u2026", "\u3002")))
+
 
 def page_tree(blocks: Sequence[tuple[tuple[str, ...], str]]) -> list:
     """The wrapper of a single page."""
-    root = ["", False, False, None, 0, []]
+    root = ["", False, False, None, 0, 0, []]
     stack: list[tuple[tuple[str, ...], list]] = [((), root)]
     for path, text in blocks:
         while stack[-1][0] != path[:len(stack[-1][0])]:
             stack.pop()
         for depth in range(len(stack[-1][0]), len(path)):
-            node = [path[depth], False, False, None, 0, []]
-            stack[-1][1][5].append(node)
+            node = [path[depth], False, False, None, 0, 0, []]
+            stack[-1][1][6].append(node)
             stack.append((path[:depth + 1], node))
         node = stack[-1][1]
-        node[3] = text[:80] if node[3] in (None, text[:80]) else True
+        node[3] = _both(node[3], _hash(text))
         node[4] += len(text)
+        node[5] += len(text) * _is_prose(_tag(node[0]), text)
     return _fold(root)
 
 
+def _both(a: str | bool | None, b: str | bool | None) -> str | bool | None:
+    """What two texts of one page say together."""
+    return b if a is None else a if b is None else True if a is True or b is True else _hash(a + b)
+
+
+def _either(a: str | bool | None, b: str | bool | None) -> str | bool | None:
+    """What the texts of two pages have in common."""
+    return b if a is None else a if b is None else a if a == b else True
+
+
 def _fold(node: list) -> list:
     """Turn neighbours with one label into a repeated group."""
     children: list[list] = []
-    for child in map(_fold, node[5]):
+    for child in map(_fold, node[6]):
         if children and children[-1][0] == child[0]:
-            children[-1] = align(children[-1], child)
+            children[-1] = align(children[-1], child, _both)
             children[-1][2] = True
         else:
             children.append(child)
-    return [*node[:5], children]
+    return [*node[:6], children]
 
 
-def align(a: list, b: list) -> list:
+def align(a: list, b: list, join: Callable = _either) -> list:
     """The wrapper of everything that ``a`` or ``b`` describes; both have the same label."""
     children: list[list] = []
-    names = [c[0] for c in a[5]], [c[0] for c in b[5]]
+    names = [c[0] for c in a[6]], [c[0] for c in b[6]]
     for kind, i, j, k, m in SequenceMatcher(None, *names, autojunk=False).get_opcodes():
         if kind == "equal":
-            children += map(align, a[5][i:j], b[5][k:m])
+            children += [align(x, y, join) for x, y in zip(a[6][i:j], b[6][k:m])]
         else:
-            children += [[c[0], True, *c[2:]] for c in (*a[5][i:j], *b[5][k:m])]
-    text = a[3] if b[3] is None else b[3] if a[3] is None else a[3] if a[3] == b[3] else True
-    joined = [a[0], a[1] or b[1], a[2] or b[2], text, a[4] + b[4], children]
+            children += [[c[0], True, *c[2:]] for c in (*a[6][i:j], *b[6][k:m])]
+    joined = [a[0], a[1] or b[1], a[2] or b[2], join(a[3], b[3]), a[4] + b[4], a[5] + b[5], children]
     kept = [c[0] for c in children]
     return _fold(joined) if any(x == y for x, y in zip(kept, kept[1:])) else joined
 
 
-def article_places(wrapper: list) -> list[list[str]]:
-    """The paths of the elements in which the articles of a wrapper stand; none if it has no text."""
+def _differs(node: list) -> bool:
+    return node[3] is True or any(map(_differs, node[6]))
+
+
+def _is_named_aside(label: str) -> bool:
+    """Whether a whole name of an element says that it is no part of an article, as ``comments`` does and ``comments-open`` does not."""
+    tag, *names = label.split(" ")
+    return tag in ASIDE - AROUND or tag not in AROUND and any(name.lower() in ASIDE_WORDS for name in names)
+
+
+def _elements_around(wrapper: list, all_text: bool) -> set[tuple[str, ...]]:
+    """The elements that look like no part of an article but hold the articles of a wrapper."""
+
+    def search(is_left_out: Callable[[str], bool]) -> tuple[int, set[tuple[str, ...]]]:
+        held: dict[tuple[str, ...], tuple[int, int, bool]] = {}
+        plain = 0  # prose beside all elements in question
+
+        def weigh(node: list, path: tuple[str, ...], in_article: bool, in_question: bool) -> tuple[int, int, bool]:
+            """The text and prose in an element, and whether the page's headline or main part is there."""
+            nonlocal plain
+            if is_left_out(node[0]):
+                return 0, 0, False
+            tag, beside = _tag(node[0]), _beside(node[0], in_article)
+            in_question = in_question or beside
+            mass, prose = node[4:6] if all_text or node[3] is True else (0, 0)
+            plain += 0 if in_question else prose
+            marked = tag in ("h1", "main", "body")
+            for child in node[6]:
+                m, p, k = weigh(child, (*path, child[0]), in_article or tag in ("article", "main"), in_question)
+                mass, prose, marked = mass + m, prose + p, marked or k
+            if beside:
+                m, p, k = held.get(path, (0, 0, False))
+                held[path] = mass + m, prose + p, marked or k
+            return mass, prose, marked
+
+        whole, prose, _ = weigh(wrapper, (), False, False)
+        return prose, {path for path, (m, p, marked) in held.items() if 2 * m > whole and (marked or p and 50 * plain <= p)}
+
+    prose, around = search(_is_named_aside)
+    all_prose, all_around = search(lambda label: _tag(label) in ASIDE - AROUND)
+    return around if 50 * prose > all_prose or not all_prose else all_around
+
+
+def article_places(wrapper: list) -> tuple[list[list[str]], list[list[str]]]:
+    """The elements in which the articles of a wrapper stand, none if it has no text, and those around them that look like none."""
     mass: dict[tuple[str, ...], int] = {}
 
     def weigh(node: list, path: tuple[str, ...]) -> int:
-        if is_aside(path):
+        if is_aside(path, around):
             return 0
-        own = node[4] if node[3] is True or not repeated_pages else 0
-        mass[path] = mass.get(path, 0) + (total := own + sum(weigh(c, (*path, c[0])) for c in node[5]))
+        own = node[4] if node[3] is True or all_text else 0
+        mass[path] = mass.get(path, 0) + (total := own + sum(weigh(c, (*path, c[0])) for c in node[6]))
         return total
 
-    repeated_pages = True
-    if not weigh(wrapper, ()):  # all pages say the same
+    all_text = not _differs(wrapper)
+    around = _elements_around(wrapper, all_text)
+    if not weigh(wrapper, ()) and not all_text:  # what differs stands beside the articles
         mass.clear()
-        repeated_pages = False
+        all_text = True
         weigh(wrapper, ())
-    marked = {p: m for p, m in mass.items() if m and p and p[-1].partition(" ")[0] in ("article", "main")
-              and not any(x.partition(" ")[0] == "article" for x in p[:-1])}
-    if articles := {p: m for p, m in marked.items() if p[-1].startswith("article")} or marked:
-        return [list(p) for p, m in sorted(articles.items()) if 2 * m >= max(articles.values())]
+    marked = {p: m for p, m in mass.items() if m and p and _tag(p[-1]) in ("article", "main") and not any(_tag(x) == "article" for x in p[:-1])}
+    if articles := {p: m for p, m in marked.items() if _tag(p[-1]) == "article"} or marked:
+        return [list(p) for p, m in sorted(articles.items()) if 2 * m >= max(articles.values())], sorted(map(list, around))
     whole = mass.get((), 0)
-    held = [p for p, m in mass.items() if whole and m >= 0.9 * whole]
-    deepest = max(held, key=len, default=())
+    deepest = max((p for p, m in mass.items() if whole and m == whole), key=len, default=())
     # A single paragraph is not the place of articles, the element around it is.
-    while deepest and deepest[-1].partition(" ")[0] in ("p", "li", "h1", "h2", "h3", "blockquote", "pre"):
+    while deepest and _tag(deepest[-1]) in HEADINGS | {"p", "li", "blockquote", "pre"}:
         deepest = deepest[:-1]
-    return [list(deepest)] if whole else []
+    return [list(deepest)] if whole else [], sorted(map(list, around))
 
 
-def main_text(blocks: Sequence[tuple[tuple[str, ...], str]], places: Sequence[Sequence[str]]) -> str:
+def main_text(blocks: Sequence[tuple[tuple[str, ...], str]], places: Sequence[Sequence[str]], around: Sequence[Sequence[str]] = ()) -> str:
     """The article of a page; if nothing stands in the host's places, all that is not beside an article."""
-    kept = [(path, text) for path, text in blocks if not is_aside(path)]
+    held = set(map(tuple, around))
+    kept = [(path, text) for path, text in blocks if not is_aside(path, held)]
     found = [text for path, text in kept if any(list(path[:len(p)]) == list(p) for p in places)]
     return "\n\n".join(found or [text for _, text in kept])
 
@@ -268,7 +356,7 @@ def extract_text(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_size(batch, TEXT, 4 << 20):
-                found = [main_text(blocks_of(h or ""), json.loads(p or "[]"))
+                found = [main_text(blocks_of(h or ""), *json.loads(p or "[[]]"))
                          for h, p in zip(part.column(TEXT).to_pylist(), part.column("_places").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in kept), pa.array(found, pa.string()), pa.array([len(t) for t in found], pa.int64())], names)

@@ -212,3 +212,35 @@ def test_articles_are_found_in_any_layout(spark):
     found = wrappers.extract_text(frame(spark, rows, "page_id long, url string, html string")).orderBy("page_id").collect()
     texts = [f"Title {i}\n\nFish & chips {i} and more\n\nSecond part {i} of it" for i in range(3)] + ["", "Only", ""]
     assert [(r.text, r.n_chars) for r in found] == [(t, len(t)) for t in texts]
+
+
+STORY = "<p>The council met on day {0} and talked for {0} hours.</p><p>It will meet again in week {0}.</p>"
+READERS = "<div id='comments'>" + "<p>Reader {0} thinks that this is quite wrong, and says so at great length.</p>" * 5 + "</div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='post has-sidebar'><div class='sidebar'>Other {0}</div><div><h1>News {0}</h1>" + STORY + "</div></body>",
+    "<body><article class='post comments-open'><h2>News {0}</h2>" + STORY + "</article>" + READERS + "</body>",
+    "<body><form action='/'><div class='menu'>Home</div><h1>News {0}</h1>" + STORY + "<input name='state'></form></body>",
+    "<body><div><div class='top'><h1>News {0}</h1></div><div class='story'>" + STORY + "</div></div><div class='legal'>All rights</div></body>",
+    "<body><div><h1>News {0}</h1><div class='social-issues-story'>" + STORY + "</div></div></body>",
+    "<body><div id='post-{0}' class='post-{0}'><h1>News {0}</h1>" + STORY + "</div>" + READERS + "<ul><li>Home<li>Shop</ul></body>",
+])
+def test_names_of_outer_elements_do_not_hide_articles(page):
+    blocks = [wrappers.blocks_of(page.format(i)) for i in range(40)]
+    wrapper = wrappers.page_tree(blocks[0])
+    for seen, other in enumerate(blocks[1:], 2):
+        wrapper = wrappers.align(wrapper, wrappers.page_tree(other))
+        if seen == 3:
+            early = str(wrapper).count("[")
+    assert str(wrapper).count("[") == early  # no page after the third adds anything
+    for i, found in enumerate(blocks):
+        assert wrappers.main_text(found, *wrappers.article_places(wrapper)) == (
+            f"News {i}\n\nThe council met on day {i} and talked for {i} hours.\n\nIt will meet again in week {i}.")
+
+
+def test_articles_of_no_pages_and_of_repeated_pages(spark):
+    schema = "page_id long, url string, html string, text string"
+    assert wrappers.extract_text(frame(spark, [], schema)).count() == 0
+    found = wrappers.extract_text(frame(spark, [(1, "http://a.example", "<p>One <b>two</b>", "old")] * 3, schema)).collect()
+    assert [tuple(r) for r in found] == [(1, "http://a.example", "One two", 7)] * 3
