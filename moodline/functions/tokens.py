@@ -38,6 +38,13 @@ def word_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_TOKEN_PATTERN), 0)
 
 
+def passages(tokens: Column | str, size: int) -> Column:
+    """Tokens cut into arrays of ``size``, the last possibly shorter; no tokens give one empty passage."""
+    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
+    last = F.greatest(F.floor((F.size(tokens) - 1) / size), F.lit(0)).cast("int")
+    return F.when(tokens.isNotNull(), F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(tokens, i * size + 1, size)))
+
+
 def counted_tokens(text: Column | str, max_length: int = DEFAULT_MAX_LENGTH) -> Column:
     """The tokens a model counts: the first ``max_length - 2`` word tokens."""
     return F.slice(word_tokens(text), 1, content_limit(max_length))

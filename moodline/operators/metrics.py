@@ -15,10 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import scores
+from moodline.session import ship_package
+
+#: Draws made at a time are at most so many numbers.
+DRAWN_AT_ONCE = 1 << 22
 
 
 def _by(by: Sequence[str] | str | None) -> list[str]:
@@ -124,3 +130,48 @@ def mean_cross_entropy(
     return kept.groupBy(*_by(by)).agg(
         F.avg("_loss").alias("cross_entropy"), F.count(F.lit(1)).alias("counted")
     )
+
+
+def drawn_macro_f1(labels: np.ndarray, predictions: np.ndarray, rows: np.ndarray, draws: int, seed: int) -> np.ndarray:
+    """Macro-F1 of ``draws`` random draws, with replacement, of as many rows as the confusion counts hold.
+
+    Drawing rows one by one and counting them gives the same distribution as
+    drawing the counts, which takes no longer for more rows.
+    """
+    classes = np.union1d(labels, predictions)
+    is_label, is_prediction = labels[:, None] == classes, predictions[:, None] == classes
+    right, touched = (is_label & is_prediction).astype(float), is_label.astype(float) + is_prediction
+    rng = np.random.default_rng(seed)
+    found = []
+    at_once = max(1, DRAWN_AT_ONCE // len(rows))
+    for start in range(0, draws, at_once):
+        drawn = rng.multinomial(rows.sum(), rows / rows.sum(), size=min(at_once, draws - start))
+        parts = drawn @ touched
+        f1 = np.divide(2.0 * (drawn @ right), parts, out=np.zeros_like(parts), where=parts > 0)
+        found.append(f1.sum(axis=1) / (parts > 0).sum(axis=1))
+    return np.concatenate(found)
+
+
+def macro_f1_intervals(
+    confusion: DataFrame, by: Sequence[str] = (), confidence: float = 0.95, draws: int = 20_000, seed: int = 42
+) -> DataFrame:
+    """``counted`` rows, ``f1_macro`` and its ``lower`` and ``upper`` bootstrap bounds per group of confusion counts.
+
+    Only the counts of a group, at most one for each pair of classes, are
+    brought together.  Groups without a prediction have no row.  The same
+    counts always give the same bounds.
+    """
+    ship_package(confusion.sparkSession)
+    tail = (1 - confidence) / 2
+
+    @F.pandas_udf("lower double, upper double")
+    def bounds(labels: pd.Series, predictions: pd.Series, rows: pd.Series) -> pd.DataFrame:
+        found = [np.quantile(drawn_macro_f1(*map(np.asarray, cells), draws, seed), [tail, 1 - tail]) for cells in zip(labels, predictions, rows)]
+        return pd.DataFrame(found, columns=["lower", "upper"], dtype=float)
+
+    g = _by(by)
+    counted = confusion.where("prediction is not null and label is not null")
+    cells = counted.groupBy(*g).agg(
+        F.sum("rows").cast("bigint").alias("counted"), F.sort_array(F.collect_list(F.struct("label", "prediction", "rows"))).alias("cells"))
+    found = cells.withColumn("bounds", bounds("cells.label", "cells.prediction", "cells.rows"))
+    return macro_f1(class_metrics(counted, g), g).join(found, g).select(*g, "counted", "f1_macro", "bounds.lower", "bounds.upper")

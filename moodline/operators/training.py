@@ -131,6 +131,26 @@ def assign_batches(
     )
 
 
+def assign_length_batches(
+    df: DataFrame, key: str = "review_id", length: str = "length", batch_size: int = 16, epochs: int = 2, seed: int = 42
+) -> DataFrame:
+    """Assign every row to (epoch, batch) with rows of similar length, so that little padding is needed.
+
+    In every epoch, rows are sorted by their length plus a random part of up to
+    a twentieth of it, at least one token, and cut into batches, which are then
+    shuffled.  All that is random is a hash of (seed, epoch, key).  All batches
+    but one are full.  ``padded_length`` is the greatest length in the batch.
+    """
+    share = F.pmod(F.xxhash64(F.lit(seed), "epoch", key), F.lit(1 << 20)) / float(1 << 20)
+    per_epoch = df.select(key, length, F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
+    sizes = per_epoch.withColumn("_size", F.col(length) + share * F.greatest(F.lit(1.0), F.col(length) / 20))
+    numbered = row_numbers(sizes, ["_size", key], groups=["epoch"], out="_rn")
+    cut = numbered.withColumn("_cut", F.floor((F.col("_rn") - 1) / batch_size))
+    batches = cut.groupBy("epoch", "_cut").agg(F.max(length).alias("padded_length"))
+    shuffled = row_numbers(batches.withColumn("_order", F.xxhash64(F.lit(seed), "epoch", "_cut")), ["_order", "_cut"], groups=["epoch"], out="_batch")
+    return cut.join(shuffled, ["epoch", "_cut"]).select(key, "epoch", (F.col("_batch") - 1).cast("int").alias("batch"), length, "padded_length")
+
+
 @dataclass
 class AdamW:
     """AdamW state for a (tokens x classes) weight matrix and a bias vector."""

@@ -16,9 +16,11 @@ at a time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from moodline.sources.corpus import latest_copies
 
@@ -26,11 +28,16 @@ LOG = "number long, batch string, folder string"
 
 
 class BatchedTable:
-    """A keyed table stored as published Parquet folders, one for each batch."""
+    """A keyed table stored as published Parquet folders, one for each batch.
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "review_id", order: str = "crawled_at", compact_after: int = 64):
+    Tables partitioned by columns need a ``schema``, as a batch without rows
+    leaves no files that could tell it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "review_id", order: str = "crawled_at", compact_after: int = 64,
+                 schema: StructType | None = None, partition_by: Sequence[str] = ()):
         self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, order
-        self.compact_after = compact_after
+        self.compact_after, self.schema, self.partition_by = compact_after, schema, list(partition_by)
 
     def _log(self) -> list:
         """One row per write, oldest first."""
@@ -41,6 +48,10 @@ class BatchedTable:
                 raise
             return []
 
+    def batches(self) -> list[str]:
+        """The names of all batches merged so far."""
+        return sorted({line["batch"] for line in self._log() if line["batch"] is not None})
+
     def folders(self) -> list[str]:
         """The published folders that make up the table."""
         found: dict[str | None, str] = {}
@@ -53,7 +64,13 @@ class BatchedTable:
     def read(self) -> DataFrame | None:
         """The newest row of every key, or None before the first merge."""
         folders = self.folders()
-        return latest_copies(self.spark.read.parquet(*folders), self.key, self.order) if folders else None
+        if not folders:
+            return None
+        if self.partition_by:
+            rows = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/rows").parquet(*folders).select(self.schema.names)
+        else:
+            rows = self.spark.read.parquet(*folders)
+        return latest_copies(rows, self.key, self.order)
 
     def merge(self, updates: DataFrame, batch: str) -> DataFrame:
         """Take in ``updates`` (same columns as the table) as ``batch`` and return the table."""
@@ -63,7 +80,7 @@ class BatchedTable:
         return self.read()
 
     def _write(self, rows: DataFrame, batch: str | None) -> None:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/rows/{folder}")
+        folder = ("load=" if self.partition_by else "") + uuid.uuid4().hex  # partitions in many folders must be those of one table
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/rows/{folder}")
         number = max((line["number"] for line in self._log()), default=0) + 1
         self.spark.createDataFrame([(number, batch, folder)], LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodline.operators import encode as enc
 from moodline.operators.ranking import row_numbers
+from moodline.operators.training import assign_length_batches
 from moodline.plans.common import latest_by_review, reviews
 from moodline.session import run_dir
 from moodline.sources.corpus import is_example, rename_label
@@ -57,6 +58,13 @@ def pad_longest(spark: SparkSession, data_dir: str, batch_size: int = EVAL_BATCH
     return enc.pad_longest(batched, tok, "batch").select("review_id", "batch", "input_ids", "attention_mask")
 
 
+def length_grouped_batches(spark: SparkSession, data_dir: str, batch_size: int = 16, epochs: int = 2, seed: int = 42) -> DataFrame:
+    """Training mini-batches of reviews with a similar number of ids, dealt anew every epoch, to waste less work on padding."""
+    encoded = _encoded_examples(spark, data_dir, tokenizer(spark, data_dir), MAX_LENGTH)
+    train = encoded.where(F.col("split") == "train").select("review_id", "length")
+    return assign_length_batches(train, "review_id", "length", batch_size, epochs, seed)
+
+
 def unknown_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, the share of sub-word pieces that are [UNK] (newest copy of each review, text present).
 

@@ -201,6 +201,11 @@ def macro_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.macro_f1(metrics.class_metrics(_confusion(spark, data_dir), RUN_KEYS), RUN_KEYS)
 
 
+def macro_f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Macro-F1 per run and epoch with its 95% confidence interval, so that chance differences are not taken for progress."""
+    return metrics.macro_f1_intervals(_confusion(spark, data_dir), RUN_KEYS)
+
+
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of correct predictions per run and epoch, with the number of counted rows."""
     a = metrics.accuracy(_confusion(spark, data_dir), RUN_KEYS)

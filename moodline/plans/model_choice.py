@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodline.operators import metrics, training
 from moodline.operators.linear import LinearModel, predict
-from moodline.operators.selection import cross_validate
+from moodline.operators.ranking import row_numbers
+from moodline.operators.selection import cross_validate, label_scores
 from moodline.plans.common import load_linear_model, reviews
 from moodline.plans.training import labelled_examples
 from moodline.session import cut_lineage, run_dir
@@ -42,6 +44,17 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "weight_decay double, cv_f1_macro double, chosen boolean, test_f1_macro double")
 
 
+def audit_review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank labelled reviews by how likely their label is wrong, the most doubtful first, for people to check.
+
+    Every review is scored by a classifier that was fitted without it.
+    """
+    train, test = labelled_examples(reviews(spark, data_dir))
+    examples = cut_lineage(train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test"))))
+    ranked = row_numbers(label_scores(examples), ["label_score", "review_id"], out="rank")
+    return ranked.select("review_id", "split", "label", "label_score", "rank")
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str, served_in: str | None = None) -> DataFrame:
     """Fit a classifier on the labelled reviews and serve it if its macro-F1 on the test reviews beats the served model's.
 

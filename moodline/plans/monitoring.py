@@ -1,12 +1,13 @@
-"""Monitoring jobs: is the model's confidence trustworthy, who calls the service, does its input drift?"""
+"""Monitoring jobs: is the model's confidence trustworthy, who calls the service, does its input drift, what would another model answer?"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.functions import scores
 from moodline.functions.text import utc_day
-from moodline.operators.linear import models_from_tables, predict
+from moodline.operators.linear import linear_logits, models_from_tables, predict
 from moodline.plans.common import load_linear_model
 from moodline.plans.evaluation import score_models
 from moodline.sources import requests as rq
@@ -82,3 +83,23 @@ def served_score_drift(spark: SparkSession, data_dir: str, model_id: int = 1) ->
         F.avg("p").alias("mean_score_positive"),
         F.avg(F.col("is_positive").cast("double")).alias("positive_share"),
     )
+
+
+def shadow_score_requests(spark: SparkSession, data_dir: str, candidate: int = 3, served: int = 1) -> DataFrame:
+    """How a candidate model would have answered the logged requests: per agent and pair of labels, requests and mean positive scores.
+
+    Both models score a text where it lies; replays are removed after that,
+    when a request is only two labels and two numbers.
+    """
+    found = models_from_tables(read_table(spark, data_dir, "models"), read_table(spark, data_dir, "model_weights"), [served, candidate])
+    log = read_table(spark, data_dir, "request_log").select("request_id", "agent", "method", "url", "body")
+    rows = rq.request_texts(log).where(F.col("reason").isNull()).select("request_id", "agent", "text")
+    for name, model_id in (("served", served), ("candidate", candidate)):
+        rows = linear_logits(rows, found[model_id], key=("request_id",), out=f"_{name}")
+    answers = []
+    for name, model_id in (("served", served), ("candidate", candidate)):
+        answers += [scores.class_name(scores.argmax(f"_{name}"), found[model_id].classes).alias(f"{name}_label"),
+                    F.get(scores.softmax(f"_{name}"), 1).alias(f"{name}_score")]
+    distinct = rows.select("request_id", "agent", *answers).dropDuplicates(["request_id"])
+    return distinct.groupBy("agent", "served_label", "candidate_label").agg(
+        F.count(F.lit(1)).alias("requests"), F.avg("served_score").alias("mean_served_score"), F.avg("candidate_score").alias("mean_candidate_score"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions import text as textfn
-from moodline.functions.tokens import WORD_TOKEN_PATTERN_RE2, content_limit, word_tokens
+from moodline.functions.tokens import WORD_TOKEN_PATTERN_RE2, content_limit, passages, word_tokens
 from moodline.operators.linear import linear_logits as add_linear_logits
 from moodline.operators.linear import predict, token_contributions, weighted_tokens
 from moodline.plans.common import latest_by_review, load_linear_model, reviews
@@ -349,3 +349,47 @@ def refresh_predictions(table, batch: DataFrame, model, name: str) -> DataFrame:
     return table.merge(
         scored.select("review_id", "crawled_at", "label", *[F.col(f"score_{c}") for c in model.classes]), name
     )
+
+
+def predict_whole_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each review from its whole text: passages as long as the model reads are scored alone and averaged by their tokens.
+
+    Passages are scored where the text lies.  Copies fall together when a
+    passage is two numbers, and the newest row of a review is chosen last.
+    """
+    model = load_linear_model(spark, data_dir)
+    key = ["review_id", "crawled_at", "passage"]
+    cut = passages("tokens", content_limit(model.max_length))
+    rows = reviews(spark, data_dir).select("review_id", "crawled_at", word_tokens("text").alias("tokens"))
+    parts = rows.select("review_id", "crawled_at", F.posexplode_outer(cut).alias("passage", "part"))
+    scored = predict(parts.withColumn("passage", F.coalesce("passage", F.lit(0))), model, key=key, tokens="part")
+    distinct = scored.select(*key, F.get("probs", 1).alias("p"), F.greatest(F.size("part"), F.lit(1)).alias("n")).dropDuplicates(key)
+    whole = distinct.groupBy("review_id", "crawled_at").agg(
+        F.count(F.lit(1)).cast("int").alias("passages"), F.max(F.when(F.col("passage") == 0, F.col("p"))).alias("first_score_positive"),
+        (F.sum(F.col("p") * F.col("n")) / F.sum("n")).alias("score_positive"))
+    latest = latest_by_review(whole).where("score_positive is not null")  # reviews without a text have no score
+    label = F.when(F.col("score_positive") > 0.5, F.lit(model.classes[1])).otherwise(F.lit(model.classes[0]))
+    return latest.select("review_id", "passages", "first_score_positive", "score_positive", label.alias("label"))
+
+
+PREDICT_WHOLE_REVIEWS_SQL = f"""
+WITH m AS (SELECT classes, bias, "binary" AS bin, max_length - 2 AS size FROM models WHERE model_id = 1),
+r AS (
+  SELECT review_id, regexp_extract_all(lower(text), '{_P}') AS toks
+  FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY crawled_at DESC) AS rn FROM reviews)
+  WHERE rn = 1 AND text IS NOT NULL),
+parts AS (
+  SELECT review_id, i, toks[i * size + 1 : (i + 1) * size] AS part
+  FROM (SELECT *, unnest(range(greatest((len(toks) - 1) // size, 0) + 1)) AS i FROM r CROSS JOIN m)),
+tk AS (SELECT review_id, i, unnest(CASE WHEN (SELECT bin FROM m) THEN list_distinct(part) ELSE part END) AS token FROM parts),
+s AS (
+  SELECT review_id, i, sum(CASE w.class_id WHEN 1 THEN w.weight ELSE -w.weight END) AS d
+  FROM tk JOIN model_weights w ON w.model_id = 1 AND w.token = tk.token GROUP BY ALL),
+p AS (
+  SELECT review_id, i, greatest(len(part), 1) AS n, 1 / (1 + exp(-(bias[2] - bias[1] + coalesce(d, 0)))) AS p
+  FROM parts CROSS JOIN m LEFT JOIN s USING (review_id, i)),
+w AS (
+  SELECT review_id, count(*) AS passages, max(p) FILTER (WHERE i = 0) AS first_score_positive, sum(p * n) / sum(n) AS score_positive
+  FROM p GROUP BY review_id)
+SELECT *, (SELECT classes FROM m)[CASE WHEN score_positive > 0.5 THEN 2 ELSE 1 END] AS label FROM w
+"""

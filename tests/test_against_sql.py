@@ -34,6 +34,7 @@ CASES = {
     "majority_baseline": (evaluation.majority_baseline, evaluation.MAJORITY_BASELINE_SQL),
     "compare_runs": (evaluation.compare_runs, evaluation.COMPARE_RUNS_SQL),
     "explain_predictions": (reviews.explain_predictions, reviews.EXPLAIN_PREDICTIONS_SQL),
+    "predict_whole_reviews": (reviews.predict_whole_reviews, reviews.PREDICT_WHOLE_REVIEWS_SQL),
     "loss_log": (training_logs.loss_log, training_logs.LOSS_LOG_SQL),
     "epoch_train_loss": (training_logs.epoch_train_loss, training_logs.EPOCH_TRAIN_LOSS_SQL),
     "load_model": (models.load_model, models.LOAD_MODEL_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from moodline.operators import metrics
@@ -45,3 +46,21 @@ def test_cross_entropy_skips_bad_rows(spark):
     r = metrics.mean_cross_entropy(df).first()
     assert r["counted"] == 2
     assert r["cross_entropy"] == pytest.approx((0.693147 + 0.078890) / 2, abs=1e-6)
+
+
+def test_intervals_equal_those_of_drawing_row_by_row(spark):
+    cells = [(1, 0, 0, 150), (1, 0, 1, 30), (1, 1, 1, 100), (1, 1, 0, 20), (1, 1, None, 9), (2, 1, 1, 3), (3, 0, None, 4)]
+    confusion = spark.createDataFrame(cells, "run long, label int, prediction int, rows long")
+    found = {r.run: r for r in metrics.macro_f1_intervals(confusion, ["run"]).collect()}
+    assert set(found) == {1, 2} and found[1].counted == 300
+    assert (found[2].f1_macro, found[2].lower, found[2].upper) == (1.0, 1.0, 1.0)
+    label, prediction = np.repeat([c[1:3] for c in cells[:4]], [c[3] for c in cells[:4]], axis=0).astype(int).T
+    rng = np.random.default_rng(0)
+    scores = []
+    for _ in range(4000):
+        drawn = rng.integers(300, size=300)
+        a, b = label[drawn], prediction[drawn]
+        scores.append(np.mean([2 * np.sum((a == c) & (b == c)) / (np.sum(a == c) + np.sum(b == c)) for c in (0, 1)]))
+    lower, upper = np.quantile(scores, [0.025, 0.975])
+    assert abs(found[1].lower - lower) < 0.05 * (upper - lower) and abs(found[1].upper - upper) < 0.05 * (upper - lower)
+    assert metrics.macro_f1_intervals(confusion.where("run = 3"), ["run"]).count() == 0

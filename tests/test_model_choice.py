@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.tokens import word_tokens
 from moodline.operators import linear
-from moodline.operators.selection import cross_validate
+from moodline.operators.selection import cross_validate, label_scores
 from moodline.plans import evaluation, model_choice
 from moodline.plans.common import load_linear_model, reviews
 from moodline.plans.training import labelled_examples
@@ -71,3 +71,21 @@ def test_checkpoints_are_listed_without_test_reviews(spark, sf0001, tmp_path):
         (rows.where("split <> 'test'") if table == "reviews" else rows).write.parquet(str(tmp_path / f"{table}.parquet"))
     found = sorted(map(tuple, evaluation.evaluate_run_checkpoints(spark, str(tmp_path)).collect()))
     assert found == [(1, None, None, 0), (2, None, None, 0)]
+
+
+def test_swapped_labels_are_found(spark, sf001):
+    train, test = labelled_examples(reviews(spark, sf001))
+    swapped = F.pmod(F.xxhash64("review_id", F.lit("swap")), F.lit(20)) == 0
+    rows = train.unionByName(test).withColumn("swapped", swapped).withColumn("label", F.when(swapped, 1 - F.col("label")).otherwise(F.col("label")))
+    found = sorted(label_scores(rows, keep=("review_id", "swapped")).collect(), key=lambda r: r.label_score)
+    worst = found[:len(found) // 10]
+    assert len(found) == rows.count() and 2 * sum(r.swapped for r in worst) >= sum(r.swapped for r in found) > 0
+    assert sum(r.label_score > 0.5 for r in found) >= 0.75 * len(found)
+
+
+def test_label_audit_ranks_every_labelled_review(spark, odd_dir):
+    found = sorted(model_choice.audit_review_labels(spark, odd_dir).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in found] == list(range(1, len(found) + 1))
+    assert found == sorted(found, key=lambda r: (r.label_score, r.review_id)) and len({r.review_id for r in found}) == len(found)
+    one = spark.createDataFrame([(1, "test", 1, ["a"])], "review_id long, split string, label int, tokens array<string>")
+    assert [tuple(r) for r in label_scores(one).collect()] == [(1, "test", 1, 0.5)]

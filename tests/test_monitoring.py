@@ -10,6 +10,7 @@ import pytest
 from moodline.operators.linear import predict
 from moodline.plans import monitoring
 from moodline.plans.common import load_linear_model
+from moodline.sources import requests
 from tests.test_requests import _body, _url
 
 
@@ -64,3 +65,13 @@ def test_served_score_drift(spark, sf001):
         assert got[day]["requests"] == len(vals)
         assert got[day]["mean_score_positive"] == pytest.approx(sum(v for v, _ in vals) / len(vals))
         assert got[day]["positive_share"] == pytest.approx(sum(p for _, p in vals) / len(vals))
+
+
+def test_candidate_answers_cover_every_answered_request(spark, odd_dir):
+    same = monitoring.shadow_score_requests(spark, odd_dir, candidate=1).collect()
+    assert same and all(r.served_label == r.candidate_label and r.mean_served_score == r.mean_candidate_score for r in same)
+    texts = requests.request_texts(spark.read.parquet(f"{odd_dir}/request_log.parquet")).where("reason is null")
+    answered = texts.select("request_id").distinct().count()
+    other = monitoring.shadow_score_requests(spark, odd_dir).collect()
+    assert sum(r.requests for r in same) == sum(r.requests for r in other) == answered
+    assert len({(r.agent, r.served_label, r.candidate_label) for r in other}) == len(other)

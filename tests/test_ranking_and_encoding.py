@@ -62,3 +62,23 @@ def test_training_tensors_fixed_length(spark, sf001):
         assert len(r["input_ids"]) == 256 == len(r["attention_mask"])
         n = sum(r["attention_mask"])
         assert r["input_ids"][0] == 2 and r["input_ids"][n - 1] == 3 and r["labels"] in (0, 1)
+
+
+def test_length_batches_are_full_reshuffled_and_need_little_padding(spark, sf001):
+    rows = encoding.length_grouped_batches(spark, sf001).collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, encoding.length_grouped_batches(spark, sf001).collect()))
+    groups = []
+    for epoch in (1, 2):
+        batches: dict[int, list] = {}
+        for r in (r for r in rows if r.epoch == epoch):
+            batches.setdefault(r.batch, []).append(r)
+        assert sorted(batches) == list(range(len(batches)))
+        assert sorted(map(len, batches.values()))[1:] == [16] * (len(batches) - 1)
+        assert all(r.padded_length == max(x.length for x in b) for b in batches.values() for r in b)
+        tops = [batches[i][0].padded_length for i in range(len(batches))]
+        assert tops != sorted(tops) and tops != sorted(tops, reverse=True)
+        groups.append({frozenset(r.review_id for r in b) for b in batches.values()})
+        lengths = [r.length for r in sorted(rows, key=lambda r: r.review_id) if r.epoch == epoch]
+        plain = sum(max(lengths[i:i + 16]) * len(lengths[i:i + 16]) for i in range(0, len(lengths), 16)) - sum(lengths)
+        assert 2 * sum(r.padded_length - r.length for r in rows if r.epoch == epoch) <= plain
+    assert groups[0] != groups[1]
