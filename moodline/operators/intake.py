@@ -51,8 +51,8 @@ class ReviewIntake:
     def new_files(self, paths: Sequence[str]) -> list[str]:
         """The Parquet files in the folders ``paths`` that no finished run has read."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-        seen = self.deliveries().select(F.explode("files").alias("path"))
-        return sorted(r["path"] for r in listing.load(list(paths)).select("path").join(seen, "path", "left_anti").collect())
+        offered = {r["path"] for r in listing.load(list(paths)).select("path").collect()}
+        return sorted(offered.difference(*(r["files"] for r in self.deliveries().select("files").collect())))
 
     def take(self, paths: Sequence[str]) -> str | None:
         """Read the new files in ``paths`` into the corpus; returns the name of the run, or None without new files."""
