@@ -1,10 +1,11 @@
 """Scores texts for quality with a Bradley-Terry model learnt from preference pairs.
 
 Every text is described by a few statistics of its letters, words and lines.
-From labelled texts, pairs of a good and a poor one are drawn; the model gives
-each text a worth, linear in its statistics, such that the logistic function of
-the difference of two worths is the chance that the first is preferred.  It is
-fitted by Newton's method on the differences of the statistics.  The threshold
+The labelled texts are dealt into groups, in which all are paired, good with
+poor ones; the model gives each text a worth, linear in its statistics, such
+that the logistic function of the difference of two worths is the chance that
+the first is preferred.  It is fitted by Newton's method on the differences of
+the statistics; each step sums over the pairs of all groups.  The threshold
 is the quantile of the labelled worths that equals the share of poor labels;
 scores are scaled so that this worth scores 0.3.
 
@@ -16,7 +17,7 @@ nothing can be preferred, and every text scores 0.3.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,12 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodline.llm.batches import map_texts
+from moodline.session import stored
 
 FEATURES = ("length", "letters", "capitals", "digits", "signs", "word_length", "long_words", "ending_signs",
             "repeated_neighbours", "repeated_words", "top_word", "repeated_lines", "short_lines", "single_signs")
 CUT = 0.3
-MAX_LABELS = 20_000  # labelled rows a fit uses at most; they are collected by the driver
-PAIRS = 100_000
+GROUP = 2048  # labelled texts that are paired with each other
+KIND = 64  # of either kind that a group gets on average, at least
+PAIRS = 32_768  # drawn in a group; every text of it is in some of them
+RANKS = 1_000_000  # the threshold's rank among the labelled texts is exact to one part in so many
 
 
 def describe(text: str) -> list[float]:
@@ -78,35 +82,71 @@ class QualityModel:
     weights: list[float]
     threshold: float
 
+    def worth(self, features: str | Column = "features") -> Column:
+        column = F.col(features) if isinstance(features, str) else features
+        return sum((column[i] * w for i, w in enumerate(self.weights)), F.lit(0.0))
+
     def score(self, features: str | Column = "features") -> Column:
         """From 0 to 1, and 0.3 at the threshold."""
-        column = F.col(features) if isinstance(features, str) else features
-        worth = sum((column[i] * w for i, w in enumerate(self.weights)), F.lit(0.0))
-        return 1 / (1 + (1 - CUT) / CUT * F.exp(F.least(F.lit(self.threshold) - worth, F.lit(700.0))))
-
-
-def fit_quality(labelled: DataFrame, label: str = "quality", max_labels: int = MAX_LABELS, seed: int = 7) -> QualityModel:
-    """Fit on rows with ``features`` and ``label``; of more than ``max_labels``, those first by a hash are used."""
-    rows = (
-        labelled.where(F.col(label).isin(0, 1)).select("features", F.col(label).alias("y"))
-        .orderBy(F.xxhash64("features"), "y").limit(max_labels).collect()
-    )
-    x, good = np.array([r[0] for r in rows], np.float64).reshape(-1, len(FEATURES)), np.array([r[1] for r in rows], bool)
-    if not good.any() or good.all():
+        return 1 / (1 + (1 - CUT) / CUT * F.exp(F.least(F.lit(self.threshold) - self.worth(features), F.lit(700.0))))
+
+
+def _dealt(rows: DataFrame, counts: dict[bool, int]) -> DataFrame:
+    """Groups of about ``GROUP`` labelled rows each, which hold both kinds.
+
+    Where one kind is rare, each of its rows is dealt to several groups.
+    """
+    groups = -(-sum(counts.values()) // GROUP)
+    copies = {kind: -(-KIND * groups // n) if groups > 1 else 1 for kind, n in counts.items()}
+    last = F.when(F.col("good"), copies[True]).otherwise(copies[False])
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), last))).groupBy(
+        F.pmod(F.xxhash64("row", "copy"), F.lit(groups)).alias("group")).agg(
+        F.sort_array(F.collect_list(F.struct("row", "copy", "good", "features"))).alias("members"))
+
+
+def _sums(dealt: DataFrame, scale: np.ndarray, weights: np.ndarray, seed: int) -> np.ndarray:
+    """Number of pairs, slope and curvature of the likelihood at ``weights``, summed over the pairs of all groups."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + len(weights) * (1 + len(weights)))
+        for batch in batches:
+            for row, group in enumerate(batch.column("group").to_pylist()):
+                members = batch.column("members").slice(row, 1).flatten()
+                good = np.array(members.field("good").to_pylist(), bool)
+                x = members.field("features").flatten().to_numpy().reshape(len(good), -1)
+                if good.all() or not good.any():
+                    continue
+                draw = np.random.default_rng([seed, group])
+                first, second = (draw.permutation(np.resize(np.flatnonzero(kind), max(PAIRS, len(good)))) for kind in (good, ~good))
+                differences = (x[first] - x[second]) / scale
+                chance = 1 / (1 + np.exp(-differences @ weights))
+                bend = (differences * (chance * (1 - chance))[:, None]).T @ differences
+                total += np.r_[len(first), differences.T @ (1 - chance), bend.ravel()]
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["sums"])
+
+    return np.sum([r.sums for r in dealt.mapInArrow(add, "sums array<double>").collect()], axis=0)
+
+
+def fit_quality(labelled: DataFrame, label: str = "quality", seed: int = 7) -> QualityModel:
+    """Fit on all rows with ``features`` and a ``label`` of 0 or 1."""
+    rows = stored(labelled.where(F.col(label).isin(0, 1)).select(
+        "features", (F.col(label) == 1).alias("good"), F.xxhash64(*labelled.columns).alias("row")), "labelled")
+    n, n_good, *deviations = rows.agg(
+        F.count("*"), F.count_if("good"), *(F.stddev_pop(F.col("features")[i]) for i in range(len(FEATURES)))).first()
+    if not 0 < n_good < n:
         return QualityModel([0.0] * len(FEATURES), 0.0)
-    scale = x.std(axis=0) + 1e-9
-    draw = np.random.default_rng(seed)
-    first, second = draw.choice(np.flatnonzero(good), PAIRS), draw.choice(np.flatnonzero(~good), PAIRS)
-    differences = (x[first] - x[second]) / scale
-    weights = np.zeros(x.shape[1])
-    ridge = 1e-3 * PAIRS * np.eye(len(weights))
+    scale, weights = np.array(deviations) + 1e-9, np.zeros(len(FEATURES))
+    dealt = stored(_dealt(rows, {True: n_good, False: n - n_good}), "preferences")
     for _ in range(30):
-        chance = 1 / (1 + np.exp(-differences @ weights))
-        slope = differences.T @ (1 - chance) - ridge @ weights
-        bend = (differences * (chance * (1 - chance))[:, None]).T @ differences + ridge
-        step = np.linalg.solve(bend, slope)
+        pairs, *sums = _sums(dealt, scale, weights, seed)
+        slope, bend = np.array(sums[:len(weights)]), np.array(sums[len(weights):]).reshape(len(weights), -1)
+        ridge = 1e-3 * pairs
+        step = np.linalg.solve(bend + ridge * np.eye(len(weights)), slope - ridge * weights)
         weights += step
         if np.abs(step).max() < 1e-6:
             break
-    weights /= scale
-    return QualityModel(weights.tolist(), float(np.quantile(x @ weights, 1 - good.mean())))
+    model = QualityModel((weights / scale).tolist(), 0.0)
+    # The worths on both sides of the share of poor labels; the threshold lies between them.
+    poor = n - n_good
+    low, high = rows.agg(F.percentile_approx(model.worth(), [(poor - 0.5) / n, (poor + 0.5) / n], RANKS)).first()[0]
+    return QualityModel(model.weights, low + (high - low) * (1 - poor / n))

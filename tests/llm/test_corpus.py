@@ -8,6 +8,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodline.llm import decontamination, near_vectors, pseudonyms, quality, repeats, shingle_join, wrappers
 from moodline.llm.components import connected_components
@@ -162,6 +163,17 @@ def test_benchmark_leaks(spark, block_bytes):
     assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found.collect()) == expected
 
 
+def test_quality_is_learnt_from_every_label(spark):
+    features = F.array(F.col("id") % 2 * 3 + F.col("id") / 100_000, *(F.lit(0.0) for _ in quality.FEATURES[1:]))
+    rows = spark.range(100_000).select(F.col("id").alias("doc_id"), features.alias("features"), (F.col("id") % 2).alias("quality"))
+    # Sorted by this hash, all good texts stand before the first poor one.
+    rows = rows.where((F.xxhash64("features") < 0) == (F.col("quality") == 1))
+    model = quality.fit_quality(rows)
+    assert rows.where((model.score() >= quality.CUT) != (F.col("quality") == 1)).isEmpty()
+    few = rows.where("quality = 1 or doc_id % 10000 = 0")  # one kind is rare
+    assert few.where((quality.fit_quality(few).score() >= quality.CUT) != (F.col("quality") == 1)).isEmpty()
+
+
 def test_quality_is_learnt_and_unlearnable_labels_reject_nothing(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     rows = quality.text_features(docs).join(labels, "doc_id")
