@@ -9,13 +9,16 @@ first ``WINDOW`` bytes of a suffix matter, and the arrays sort suffixes by a
    the window, which depends on the window alone.  A run that is repeated as a
    whole goes as a whole.  A run whose smallest hash occurs with other
    surroundings only is open; all others occur once, and stay.
-2. The suffixes that start in open runs are sorted batch by batch, and dealt
-   out by their hash.  Every task keeps a family of arrays.  A new batch is
+2. Open runs are cut out of the texts and dealt out by their smallest hash,
+   which equal suffixes share.  Every task sorts the suffixes that start in its
+   runs batch by batch and keeps a family of arrays.  A new batch is
    merge-scanned against all of them, of two equal suffixes the earlier one
    stays, and arrays of equal size are merged, so there are few of them.
 
-A batch sends one entry for equal suffixes, however many it has, which keeps
-passages that very many documents share from meeting in one task.  Null and
+Where more than ``FREQUENT`` open runs have one smallest hash, their suffixes
+are dealt out by their own hashes instead.  A batch then sends one entry for
+equal suffixes, however many it has, which keeps passages that very many
+documents share from meeting in one task.  Null and
 empty texts have no bytes.  Rows without a key come first; rows that share a
 key are ordered by a checksum of their text, and rows that are equal in both
 are one document and get one result.
@@ -38,9 +41,12 @@ WINDOW, PART = 100, 32
 BATCH_BYTES = 48 << 20
 BASE = 0x9E3779B97F4A7C15
 NO_KEY = np.iinfo(np.int64).min
-STAYS, GOES, OPEN = 0, 1, 2
-#: A run of starts: its smallest hash, a hash of all its bytes, document, first start, number of starts, and what is known.
-RUN = np.dtype([("low", "<u8"), ("all", "<u8"), ("key", "<i8"), ("crc", "<u4"), ("start", "<u4"), ("size", "u1"), ("fate", "u1")])
+FREQUENT = 10_000
+STAYS, GOES, OPEN, OFTEN = 0, 1, 2, 3
+#: A run of starts: its smallest hash, a hash of all its bytes, document, first start, number of starts, what is known,
+#: and for how many runs of its batch that may be open it stands.
+RUN = np.dtype([("low", "<u8"), ("all", "<u8"), ("key", "<i8"), ("crc", "<u4"), ("start", "<u4"), ("size", "u1"), ("fate", "u1"),
+                ("count", "<u4")])
 SUFFIX = np.dtype([("hash", "<u8"), ("key", "<i8"), ("crc", "<u4"), ("start", "<u4"), ("fate", "u1")])
 
 
@@ -130,6 +136,10 @@ def _send_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     start = np.maximum.accumulate(np.where(_repeats(runs, "low"), 0, np.r_[0, seen[:-1]]))
     # The first two stand for all others in the eyes of other batches; being open already, they stay so.
     keep = undecided & (seen - start <= 2)
+    runs["count"] = runs["fate"] == STAYS
+    if len(runs):
+        totals = np.add.reduceat(undecided, np.flatnonzero(~_repeats(runs, "low")), dtype=np.int64)
+        runs["count"][undecided & (seen - start == 1)] = totals[totals > 0]
     return runs[(runs["fate"] != OPEN) | keep], runs[undecided & ~keep]
 
 
@@ -177,13 +187,23 @@ def _deal(rows: np.ndarray, by: str, tasks: int) -> pa.RecordBatch:
 
 
 def _spans(rows: np.ndarray, sizes: np.ndarray | int = 1) -> pa.RecordBatch:
+    low = rows["low"].view(np.int64) if "low" in rows.dtype.names else np.zeros(len(rows), np.int64)
     return pa.RecordBatch.from_arrays(
         [pa.array(rows["key"]), pa.array(rows["crc"].astype(np.int64)), pa.array(rows["start"].astype(np.int64)),
-         pa.array(rows["start"].astype(np.int64) + sizes), pa.array(rows["fate"].astype(np.int32))],
-        ["key", "crc", "start", "stop", "fate"])
+         pa.array(rows["start"].astype(np.int64) + sizes), pa.array(rows["fate"].astype(np.int32)),
+         pa.array(np.where(rows["fate"] == GOES, 0, low))],
+        ["key", "crc", "start", "stop", "fate", "low"])
 
 
-SPANS = "key long, crc long, start long, stop long, fate int"
+def _joined_spans(rows: np.ndarray) -> pa.RecordBatch:
+    """One span for suffixes that start next to each other."""
+    rows = _ordered(rows)
+    after = _repeats(rows, "key") & _repeats(rows, "crc") & np.r_[False, np.diff(rows["start"].astype(np.int64)) == 1][:len(rows)]
+    first = np.flatnonzero(~after)
+    return _spans(rows[first], np.diff(np.r_[first, len(rows)]))
+
+
+SPANS = "key long, crc long, start long, stop long, fate int, low long"
 
 
 def _texts(part: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -191,8 +211,8 @@ def _texts(part: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
             part.column("crc").to_numpy().astype(np.uint32))
 
 
-def _find_runs(docs: DataFrame, tasks: int) -> DataFrame:
-    """The spans of starts that go or are open."""
+def _find_runs(docs: DataFrame, tasks: int, frequent: int) -> DataFrame:
+    """The spans of starts that go or are open, and the smallest hashes of more than ``frequent`` open runs."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -216,6 +236,11 @@ def _find_runs(docs: DataFrame, tasks: int) -> DataFrame:
         for batch in batches:
             for packed in batch.column("packed").to_pylist():
                 found = judge_runs(np.concatenate([_unpack(one, RUN) for one in packed]))
+                lows, which = np.unique(found["low"], return_inverse=True)
+                often = np.zeros(len(lows), RUN)
+                often["low"], often["fate"] = lows, OFTEN
+                yield _spans(often[(np.bincount(which, found["count"], len(lows)) > frequent)
+                                   & (np.bincount(which, found["fate"] == OPEN, len(lows)) > 0)])
                 found = found[found["fate"] != STAYS]
                 yield _spans(found, found["size"].astype(np.int64))
 
@@ -223,28 +248,57 @@ def _find_runs(docs: DataFrame, tasks: int) -> DataFrame:
     return dealt.groupBy("task").agg(F.collect_list("packed").alias("packed")).select("packed").mapInArrow(judge, SPANS)
 
 
-def _find_suffixes(docs: DataFrame, tasks: int) -> DataFrame:
-    """Of the starts in ``open`` runs, those whose window starts earlier elsewhere."""
+def _cut_out(docs: DataFrame) -> DataFrame:
+    """The bytes of all windows that start in an ``open`` run, with its place and smallest hash."""
+    data = F.col(TEXT).cast("binary")
+    pieces = F.transform("open", lambda run: F.struct(run.low.alias("low"), run.start.alias("start"), F.substring(
+        data, (run.start + 1).cast("int"), (run.stop - run.start + WINDOW - 1).cast("int")).alias("piece")))
+    return docs.select("key", "crc", F.explode(pieces).alias("run")).select("key", "crc", "run.*")
+
+
+def _suffixes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Of the suffixes that start in a batch's pieces, the first of equal ones, sorted, and all others."""
+    pieces = np.zeros(batch.num_rows, [("key", "<i8"), ("crc", "<u4"), ("start", "<u4"), ("row", "<i8")])
+    for name in ("key", "crc", "start"):
+        pieces[name] = batch.column(name).to_numpy()
+    pieces["row"] = np.arange(len(pieces))
+    pieces, texts = _ordered(pieces), batch.column("piece").to_pylist()
+    texts = [texts[row] for row in pieces["row"]]
+    if not texts:
+        return np.empty(0, SUFFIX), np.empty(0, SUFFIX)
+    lengths = np.array([len(t) for t in texts])
+    sizes = lengths - WINDOW + 1
+    piece = np.repeat(np.arange(len(texts)), sizes)
+    inside = np.arange(len(piece)) - (np.cumsum(sizes) - sizes)[piece]
+    rows = np.zeros(len(piece), SUFFIX)
+    rows["hash"] = window_hashes(np.frombuffer(b"".join(texts), np.uint8))[0][(np.cumsum(lengths) - lengths)[piece] + inside]
+    rows["key"], rows["crc"], rows["start"] = pieces["key"][piece], pieces["crc"][piece], pieces["start"][piece] + inside
+    rows = rows[np.argsort(rows["hash"], kind="stable")]
+    again = _repeats(rows, "hash")
+    rows["fate"][again] = GOES
+    return rows[~again], rows[again]
+
+
+def _find_suffixes(pieces: DataFrame, tasks: int) -> DataFrame:
+    """Spans of the starts whose window starts earlier elsewhere."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        family = SuffixFamily()
+        for batch in batches:
+            first, others = _suffixes(batch)
+            yield _joined_spans(np.concatenate([others, *family.add(first)]))
+
+    return pieces.repartition(tasks, "low").mapInArrow(scan, SPANS)
+
+
+def _find_frequent_suffixes(pieces: DataFrame, tasks: int) -> DataFrame:
+    """The same for pieces of which very many share their smallest hash."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_size(batch, TEXT, 4 << 20):
-                texts, keys, crcs = _texts(part)
-                places = {(key, crc): row for row, (key, crc) in enumerate(zip(keys, crcs))}
-                held, opened = [np.empty(0, SUFFIX)], part.column("open")
-                for (key, crc), row in sorted(places.items()):
-                    text = texts[row]
-                    for run in sorted(opened[row].as_py(), key=lambda run: run["start"]):
-                        rows = np.zeros(run["stop"] - run["start"], SUFFIX)
-                        rows["start"] = np.arange(run["start"], run["stop"])
-                        rows["hash"] = window_hashes(np.frombuffer(text, np.uint8, len(rows) + WINDOW - 1, run["start"]))[0]
-                        rows["key"], rows["crc"] = key, crc
-                        held.append(rows)
-                found = np.concatenate(held)  # in the order of the corpus
-                order = np.argsort(found["hash"], kind="stable")
-                found["fate"][order[_repeats(found[order], "hash")]] = GOES
-                yield _deal(found[found["fate"] == STAYS], "hash", tasks)
-                yield _deal(found[found["fate"] == GOES], "start", tasks)
+            first, others = _suffixes(batch)
+            yield _deal(_ordered(first), "hash", tasks)
+            yield _deal(_ordered(others), "start", tasks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,22 +306,25 @@ def _find_suffixes(docs: DataFrame, tasks: int) -> DataFrame:
                 family = SuffixFamily()
                 for one in packed:
                     rows = _unpack(one, SUFFIX)
-                    yield _spans(rows[rows["fate"] == GOES])
                     new = rows[rows["fate"] == STAYS]
-                    for later in family.add(new[np.argsort(new["hash"])]):
-                        yield _spans(later)
+                    yield _joined_spans(np.concatenate(
+                        [rows[rows["fate"] == GOES], *family.add(new[np.argsort(new["hash"])])]))
 
-    dealt = docs.mapInArrow(sort, "task long, packed binary")
+    dealt = pieces.mapInArrow(sort, "task long, packed binary")
     return dealt.groupBy("task").agg(F.collect_list("packed").alias("packed")).select("packed").mapInArrow(scan, SPANS)
 
 
 def _with(docs: DataFrame, found: DataFrame, how: str, broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Join what was found to its documents; few rows are broadcast, so that texts need no shuffle."""
+    """Join what was found to its documents.
+
+    Few rows are broadcast, so that texts need no shuffle; with more, texts are
+    shuffled but not sorted, as sorting would write them to disk once more.
+    """
     few = found.limit(broadcast_rows + 1).count() <= broadcast_rows
-    return docs.join(F.broadcast(found) if few else found, ["key", "crc"], how)
+    return docs.join(F.broadcast(found) if few else found.hint("shuffle_hash"), ["key", "crc"], how)
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", frequent: int = FREQUENT) -> DataFrame:
     """Every document without what stands earlier in the corpus.
 
     ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs of bytes),
@@ -280,11 +337,17 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     docs = df.select(F.coalesce(F.col(key).cast("long"), F.lit(int(NO_KEY))).alias("key"), F.crc32(whole).alias("crc"), whole.alias(TEXT))
 
-    runs = stored(_find_runs(docs, tasks), "runs")
+    runs = stored(_find_runs(docs, tasks, frequent), "runs")
     open_runs = runs.where(F.col("fate") == OPEN).groupBy("key", "crc").agg(
-        F.collect_set(F.struct("start", "stop")).alias("open"))
-    suffixes = _find_suffixes(_with(docs, stored(open_runs, "open-runs"), "inner"), tasks)
-    gone = runs.where(F.col("fate") == GOES).drop("fate").union(suffixes.drop("fate"))
+        F.collect_set(F.struct("start", "stop", "low")).alias("open"))
+    pieces = _cut_out(_with(docs, stored(open_runs, "open-runs"), "inner"))
+    often = runs.where(F.col("fate") == OFTEN).select("low")
+    if often.isEmpty():
+        suffixes = _find_suffixes(pieces, tasks)
+    else:
+        suffixes = _find_suffixes(pieces.join(F.broadcast(often), "low", "left_anti"), tasks).union(
+            _find_frequent_suffixes(pieces.join(F.broadcast(often), "low", "left_semi"), tasks))
+    gone = runs.where(F.col("fate") == GOES).union(suffixes).drop("fate", "low")
     spans = gone.groupBy("key", "crc").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("found"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

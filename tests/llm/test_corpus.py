@@ -57,6 +57,25 @@ def test_repeated_passages(spark):
         expected.append((key, len(data), len(data) - len(kept), len(re.findall(b"\1+", gone)), sha256(kept).hexdigest()))
     found = repeats.remove_repeats(frame(spark, rows).repartition(7)).drop("spans").collect()
     assert sorted(map(tuple, found)) == expected
+    found = repeats.remove_repeats(frame(spark, rows).repartition(7), frequent=1).drop("spans").collect()
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_texts_of_many_documents_are_not_sorted_to_cut_them(spark):
+    docs = frame(spark, [(1, 2, "a")], "key long, crc long, text string")
+    found = frame(spark, [(1, 2, [0, 1])], "key long, crc long, spans array<long>")
+    for how in ("inner", "left"):
+        joined = repeats._with(docs, found, how, broadcast_rows=0)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+        assert joined.collect() == [(1, 2, "a", [0, 1])]
+
+
+def test_open_runs_travel_as_text(spark):
+    """Every start of a run that may be repeated costs a few bytes, not a record of its own."""
+    docs = spark.createDataFrame([(1, 2, "x" * 300, [(10, 40, 7)])],
+                                 f"key long, crc long, {repeats.TEXT} string, open array<struct<start: long, stop: long, low: long>>")
+    assert repeats._cut_out(docs).collect() == [(1, 2, 7, 10, b"x" * 129)]
 
 
 def test_similar_texts(spark):
