@@ -17,7 +17,7 @@ repeated results.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -100,12 +100,14 @@ def find_windows(words: np.ndarray, block: Block) -> Iterator[tuple[int, int, np
 
 def _search(texts: list[str], before: list[list[int]], block: Block) -> tuple[list[int], list[list[int]], list[set]]:
     """Words, hit spans (start, end, start, ...) and items of every text."""
-    words = [words_of(t) for t in texts]
-    sizes = np.array([len(w) for w in words])
+    numbered = []  # text by text, as the words themselves take several times the memory of their numbers
+    for text in texts:
+        words = words_of(text)
+        numbered.append(np.fromiter(chain(map(block.numbers.get, words, repeat(-1)), (-1,)), np.int64, len(words) + 1))
+    sizes = np.array([len(x) - 1 for x in numbered])
     starts = np.cumsum(np.r_[0, sizes + 1])  # an unknown word parts two texts
-    numbers = np.full(starts[-1], -1, np.int64)
-    for start, w in zip(starts.tolist(), words):
-        numbers[start:start + len(w)] = np.fromiter(map(block.numbers.get, w, repeat(-1)), np.int64, len(w))
+    numbers = np.concatenate(numbered)
+    del numbered
     change = np.zeros(len(numbers) + 1, np.int64)
     items: list[set] = [set() for _ in texts]
     for start, spans in zip(starts.tolist(), before):

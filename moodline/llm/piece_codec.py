@@ -16,7 +16,7 @@ gives an empty result.  An output replaces a kept column of the same name.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
 
 import numpy as np
@@ -30,6 +30,9 @@ from moodline.llm.piece_model import (BPE, BYTE, CONTROL, SPACE, UNKNOWN, PieceM
 from moodline.llm.word_memo import WordMemo, once_per_worker
 
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+KEPT_WORDS = 150_000  # whose ids a worker remembers; most others occur once
+AT_ONCE = 4096  # words given to the library together, whose results take much more memory than the ids
+SLICE = 1 << 20  # bytes of text whose words are in memory together
 
 
 def _merges(model: PieceModel) -> list[tuple[str, str]]:
@@ -88,21 +91,21 @@ class Codec:
         from tokenizers import normalizers
 
         model = read_model(data)
-        self.whole = build_tokenizer(model)
-        self.normalise = self.whole.normalizer.normalize_str
         self.words = build_tokenizer(model)
-        self.words.normalizer = normalizers.Sequence([])
+        self.normalise = self.words.normalizer.normalize_str
+        self.words.normalizer = normalizers.Sequence([])  # words are cut from normalised texts
         self.cut = WORDS.findall if words_are_separate(model) else lambda text: [text]
-        self.memo = WordMemo(self._encode, limit=500_000)
+        self.memo = WordMemo(self._encode, limit=KEPT_WORDS)
         self.prefix = model.add_space_prefix
         self.bytes = [
             bytes([int(p[3:5], 16)]) if k == BYTE else p.replace(SPACE, " ").encode()
             for p, k in zip(model.pieces, model.kinds)
         ]
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.words.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, np.int32).tobytes() for e in found]
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(words), AT_ONCE):
+            for found in self.words.encode_batch_fast(words[start:start + AT_ONCE], add_special_tokens=False):
+                yield np.array(found.ids, np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [self.cut(self.normalise(t)) if t else [] for t in texts]
@@ -113,7 +116,7 @@ class Codec:
         try:
             text = joined.decode("utf-8")
         except UnicodeDecodeError:  # byte pieces that form no character
-            return self.whole.decode(ids.tolist(), skip_special_tokens=False)
+            return self.words.decode(ids.tolist(), skip_special_tokens=False)
         return text.removeprefix(" ") if self.prefix else text
 
 
@@ -137,4 +140,4 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text", keep: Sequenc
 
     return map_texts(df, text, keep, [
         T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("n_tokens", T.LongType()),
-        T.StructField("decoded", T.StringType())], setup)
+        T.StructField("decoded", T.StringType())], setup, chunk_bytes=SLICE)

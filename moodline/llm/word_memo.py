@@ -9,9 +9,9 @@ from itertools import chain
 class WordMemo:
     """Maps words to what ``encode`` returns for them, for encoders that treat words one by one.
 
-    Natural text repeats its words, so most look-ups need no encoding.  The
-    memo starts anew once it holds ``limit`` words, which bounds its memory and
-    changes no result.
+    Natural text repeats its words, so most look-ups need no encoding.  Once
+    the memo holds ``limit`` words, it keeps only those of the texts at hand,
+    which bounds its memory and changes no result.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 1_000_000):
@@ -22,7 +22,7 @@ class WordMemo:
         words = set(chain.from_iterable(texts))
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, list(words)
+            self.known = {w: self.known[w] for w in words if w in self.known}
         if new:
             self.known.update(zip(new, self.encode(new)))
         return [map(self.known.__getitem__, text) for text in texts]

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pytest
 
 from moodline.llm import piece_codec, token_blocks, token_counts
+from moodline.llm.word_memo import WordMemo
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder")
@@ -68,3 +71,39 @@ def test_blocks_round_trip():
             payload, starts = token_blocks.pack(ids)
             assert np.array_equal(token_blocks.unpack(payload, starts, 0, size), ids)
             assert np.array_equal(token_blocks.unpack(payload, starts, size // 3, size // 2), ids[size // 3:size // 2])
+
+
+def test_full_memo_keeps_the_words_in_use():
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return [w.upper() for w in words]
+
+    memo = WordMemo(encode, limit=3)
+    assert [list(x) for x in memo.look_up([["a", "b"], ["c"]])] == [["A", "B"], ["C"]]
+    assert [list(x) for x in memo.look_up([["a", "d", "a"]])] == [["A", "D", "A"]]
+    assert sorted(asked) == ["a", "b", "c", "d"] and sorted(memo.known) == ["a", "d"]
+
+
+NEW_WORDS = """
+import re, sys
+from moodline.llm.piece_codec import Codec
+
+def highest():
+    return int(re.search(r"VmHWM:\\s+(\\d+)", open("/proc/self/status").read())[1]) / 1024
+
+codec = Codec(open(sys.argv[1], "rb").read())
+before = highest()
+for start in range(0, 400_000, 100_000):  # made-up words, none of which comes twice
+    codec.encode([" ".join(f"w{i * 7919:x}q" for i in range(start, start + 100_000))])
+print(highest() - before)
+"""
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/status"), reason="the system does not tell a process's memory")
+def test_codec_takes_little_memory_for_words_that_come_once():
+    model = os.path.join(FOLDER, "piece_bpe_32k.model")
+    run = subprocess.run([sys.executable, "-c", NEW_WORDS, model], capture_output=True, text=True, check=True,
+                         env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert float(run.stdout) < 120
