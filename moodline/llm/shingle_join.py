@@ -9,7 +9,9 @@ cut into fragments (vertical partitioning), and a text's set with it:
    only nodes that share a whole fragment are compared.  Words or passages that
    many texts share do not make their fragments equal.  Where fragments would be
    too small for that, nodes are compared that share a run of neighbours.
-3. A pair's overlap is counted in each of a few wider fragments separately and
+3. Pairs whose checksums show too large a difference are left out.  A set has
+   about one for every n-gram or two, so few other pairs are left.
+4. A pair's overlap is counted in each of a few wider fragments separately and
    summed.
 
 Within a group of nodes that share a fragment not all pairs are joined.  First
@@ -36,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodline.llm.batches import map_texts
+from moodline.llm.batches import by_size, map_texts
 from moodline.llm.components import connected_components
 from moodline.session import stored
 
@@ -45,6 +47,7 @@ SPARE = 2  # fragments beyond the largest difference, in case some are empty
 PARTS = 8  # fragments in which overlaps are counted
 BROADCAST_ROWS = 2_000_000
 CHECKS = 256
+MOST_CHECKS = 4096  # checksums of a large set
 BLOCK = 1024  # nodes of a group whose signatures meet in a task
 
 
@@ -175,26 +178,42 @@ def _keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return found.select("node", F.explode("keys").alias("key"))
 
 
-def _fragments(docs: DataFrame, n: int) -> DataFrame:
-    """``node``, its n-grams in each part of the global order, and its signature."""
+def checksums(order: np.ndarray, count: int) -> np.ndarray:
+    """A byte for each of ``count`` fragments, a power of two.  Those of neighbours add up to that of both together."""
+    starts = np.searchsorted(order >> np.uint64(65 - count.bit_length()), np.arange(count + 1))
+    return _sums(order, starts).astype(np.uint8)
+
+
+def fewest_differences(a: np.ndarray, b: np.ndarray) -> int:
+    """In how many n-grams two sets differ at least, by their checksums."""
+    count = min(len(a), len(b))
+    a, b = (x if len(x) == count else x.reshape(count, -1).sum(axis=1, dtype=np.uint8) for x in (a, b))
+    return np.count_nonzero(a != b)
+
 
-    def sign(x: np.ndarray) -> bytes:
-        starts = np.searchsorted(x >> np.uint64(56), np.arange(CHECKS + 1))
-        return (_sums(x, starts) >> np.uint64(56)).astype(np.uint8).tobytes()
+def _most_differences(both: np.ndarray, percent: int) -> np.ndarray:
+    """In how many n-grams similar sets differ at most, by the sum of their sizes."""
+    # They share at least percent / (100 + percent) of that sum.
+    return both - 2 * -(-both * percent // (100 + percent))
 
+
+def _fragments(docs: DataFrame, n: int) -> DataFrame:
+    """``node``, its n-grams in each part of the global order, its signature, and checksums by its size."""
     def setup():
         def work(texts: list[str]) -> list:
             sets = [shingles(t, n) for t in texts]
             cut = [np.split(x, np.searchsorted(x >> np.uint64(61), np.arange(1, PARTS))) for x in sets]
             inner = _lists([part for parts in cut for part in parts])
             return [_name(sets), pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * PARTS, pa.int32()), inner),
-                    pa.array([sign(x) for x in sets], pa.binary())]
+                    pa.array([checksums(x, CHECKS).tobytes() for x in sets], pa.binary()),
+                    pa.array([checksums(x, min(MOST_CHECKS, 1 << max(len(x).bit_length() - 1, 0))).tobytes() for x in sets],
+                             pa.binary())]
 
         return work
 
     return map_texts(docs, "text", [], [
         T.StructField("node", T.LongType()), T.StructField("parts", T.ArrayType(T.ArrayType(T.LongType()))),
-        T.StructField("signature", T.BinaryType())], setup)
+        T.StructField("signature", T.BinaryType()), T.StructField("checksums", T.BinaryType())], setup)
 
 
 def _may_be_linked(members: DataFrame, percent: int) -> DataFrame:
@@ -215,9 +234,7 @@ def _may_be_linked(members: DataFrame, percent: int) -> DataFrame:
                 node, component, size = (found.field(c).to_numpy() for c in ("node", "component", "n_shingles"))
                 signature = np.frombuffer(b"".join(found.field("signature").to_pylist()), np.uint8).reshape(len(node), CHECKS)
                 for i in range(len(node) - 1):
-                    both = size[i] + size[i + 1:]
-                    # Similar sets share at least percent / (100 + percent) of the sum of their sizes.
-                    most = both - 2 * -(-both * percent // (100 + percent))
+                    most = _most_differences(size[i] + size[i + 1:], percent)
                     rest = np.flatnonzero((component[i + 1:] != component[i]) & (
                         np.minimum(size[i], size[i + 1:]) * 100 >= np.maximum(size[i], size[i + 1:]) * percent))
                     differ = np.count_nonzero(signature[i + 1 + rest] != signature[i], axis=1)
@@ -236,12 +253,29 @@ def semi_join(left: DataFrame, ids: DataFrame, on: str, how: str = "left_semi")
     return left.join(F.broadcast(right) if small else right, F.col(on).eqNullSafe(F.col("_on")), how)
 
 
-def _linked(pairs: DataFrame, sizes: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Of ``pairs`` (``a``, ``b``), those with the similarity asked for."""
+def _checked(pairs: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of ``pairs`` (``a``, ``b``), those whose sizes ``n_a``, ``n_b`` and checksums allow the similarity."""
     a, b = (sizes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
+    near = pairs.join(a, "a").join(b, "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    x, y = (sets.select(F.col("node").alias(of), F.col("checksums").alias(name)) for of, name in (("a", "x"), ("b", "y")))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_size(batch, "x", 1 << 20):
+                x, y = ([np.frombuffer(c, np.uint8) for c in part.column(name).to_pylist()] for name in "xy")
+                most = _most_differences(part.column("n_a").to_numpy() + part.column("n_b").to_numpy(), percent)
+                differ = np.fromiter(map(fewest_differences, x, y), np.int64, len(x))
+                yield part.select(["a", "b", "n_a", "n_b"]).filter(pa.array(differ <= most))
+
+    return near.join(x, "a").join(y, "b").select("a", "b", "n_a", "n_b", "x", "y").mapInArrow(
+        check, "a long, b long, n_a long, n_b long")
+
+
+def _linked(pairs: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of ``pairs`` (``a``, ``b``), those with the similarity asked for."""
     # Stored, so that Spark sees how few pairs are left and sends them to the sets instead of the sets to them.
-    near = stored(pairs.join(a, "a").join(b, "b").where(
-        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent), "near")
+    near = stored(_checked(pairs, sizes, sets, percent), "near")
+    fragments = sets.select("node", F.posexplode("parts").alias("part", "grams"))
     fragments = semi_join(fragments, near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     first = near.join(fragments.select(F.col("node").alias("a"), "part", F.col("grams").alias("x")), "a")
     both = first.join(fragments.select(F.col("node").alias("b"), "part", F.col("grams").alias("y")), ["b", "part"])
@@ -274,7 +308,6 @@ def similar_texts(
     sets = stored(semi_join(_fragments(semi_join(docs, originals, "id"), n), compared, "node"), "sets")
     if not sets.groupBy("node").count().where("count > 1").isEmpty():  # rows that repeat a key
         sets = stored(sets.dropDuplicates(["node"]), "sets")
-    fragments = sets.select("node", F.posexplode("parts").alias("part", "grams"))
 
     # The second pivot meets only nodes that the first has not connected with it.
     links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
@@ -282,7 +315,7 @@ def similar_texts(
     for pivot in ("pivot", "last"):
         met = shared.select(F.least("node", pivot).alias("a"), F.greatest("node", pivot).alias("b")).where("a <> b").distinct()
         pairs = stored(_unconnected(met, found), "pairs")
-        links = stored(links.union(_linked(pairs, nodes, fragments, percent)), "links")
+        links = stored(links.union(_linked(pairs, nodes, sets, percent)), "links")
         found = connected_components(links)
 
     # In groups of up to three nodes, the pivots have met all others.
@@ -291,7 +324,7 @@ def similar_texts(
     parted = inside.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
     signed = sets.select("node", "signature").join(nodes.select("node", "n_shingles"), "node")
     more = _may_be_linked(inside.join(parted.select("key"), "key").join(signed, "node"), percent)
-    more_links = stored(_linked(stored(more, "pairs"), nodes, fragments, percent), "links")
+    more_links = stored(_linked(stored(more, "pairs"), nodes, sets, percent), "links")
     if not more_links.isEmpty():
         found = connected_components(links.union(more_links))
 

@@ -113,6 +113,38 @@ def test_similar_sets_of_any_sizes_share_a_key(percent):
                     assert np.intersect1d(*(shingle_join.candidate_keys(x, percent) for x in (a, b))).size, (size, added, gone)
 
 
+def test_checksums_leave_out_pairs_but_no_similar_ones():
+    draw = np.random.default_rng(7)
+    for size in (1, 2, 9, 60, 255, 256, 700, 3000):
+        for partner in (size, size * 5 // 4):
+            grams = draw.integers(0, 1 << 64, 3 * size, np.uint64, endpoint=False)
+            for gone in {0, 1, size // 9, size // 3, size}:
+                sets = [np.sort(grams[:size]), np.sort(grams[gone:gone + partner])]
+                sums = [shingle_join.checksums(x, 1 << len(x).bit_length() - 1) for x in sets]
+                least, differ = shingle_join.fewest_differences(*sums), len(np.setxor1d(*sets))
+                assert least <= differ
+                if size > 50 and gone >= size // 3:
+                    assert least > 2 * size // 8  # more than sets with a similarity of 80% may have
+
+
+def test_only_pairs_that_may_be_similar_have_their_ngrams_compared(spark, monkeypatch):
+    """Long texts that share a passage are many; their n-grams would fill the disks."""
+    passage = [f"shared{i}" for i in range(1500)]
+    texts = [passage + [f"own{i}x{j}" for j in range(1500)] for i in range(6)]
+    texts.append(texts[0][:-20])
+    compared, keep = [], shingle_join.stored
+
+    def count(df, name):
+        found = keep(df, name)
+        compared.extend(found.collect() if name == "near" else [])
+        return found
+
+    monkeypatch.setattr(shingle_join, "stored", count)
+    found = shingle_join.similar_texts(frame(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 6 for i in range(7)}
+    assert len(compared) == 1
+
+
 def test_texts_with_added_words_are_similar(spark):
     rows = []
     for size in range(11, 75):
