@@ -15,6 +15,7 @@ key come first, and documents that share a key stand next to each other.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import unicodedata
@@ -24,6 +25,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,8 +46,8 @@ def pack_block(ids: np.ndarray, share: float = 0.9) -> bytes:
     delta = (ids - low).astype(np.uint32)
     bits = int(np.partition(delta, k := int(share * (len(ids) - 1)))[k]).bit_length()
     over = np.flatnonzero(delta >> bits) if bits < 32 else np.empty(0, np.int64)
-    planes = (delta[:, None] >> np.arange(bits, dtype=np.uint32)) & 1
-    return b"".join((HEAD.pack(len(ids), low, bits, len(over)), np.packbits(planes.astype(np.uint8)).tobytes(),
+    planes = np.unpackbits(delta.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little")
+    return b"".join((HEAD.pack(len(ids), low, bits, len(over)), np.packbits(planes).tobytes(),
                      over.astype("<u2").tobytes(), delta[over].astype("<u4").tobytes()))
 
 
@@ -55,7 +57,9 @@ def unpack_block(data: bytes, at: int = 0) -> np.ndarray:
     at += HEAD.size
     size = (n * bits + 7) // 8
     planes = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=n * bits).reshape(n, bits)
-    delta = planes.astype(np.uint32) @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
+    wide = np.zeros((n, 32), np.uint8)
+    wide[:, :bits] = planes
+    delta = np.packbits(wide, bitorder="little").view("<u4").astype(np.uint32)
     over = np.frombuffer(data, "<u2", exceptions, at + size)
     delta[over] = np.frombuffer(data, "<u4", exceptions, at + size + 2 * exceptions)
     return delta + np.uint32(low)
@@ -74,18 +78,27 @@ def unpack(payload: bytes, starts: list[int], first: int, end: int) -> np.ndarra
     return np.concatenate([*blocks, np.empty(0, np.uint32)])[first - skip:end - skip]
 
 
+def spaced(words: pa.Array) -> str:
+    """One text of all words, with a space between them."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+
+
 class Encoder:
     """Whole texts to ids.
 
-    For a tokenizer that lower-cases and cuts texts into runs of letters,
-    single digits and runs of other signs, as ``word_bpe`` files do, distinct
-    runs are encoded once.  Texts that spell out a special token or hold a
-    character that Python does not know yet, and texts of any other tokenizer,
-    are encoded in one piece.
+    For a tokenizer that lower-cases, cuts texts into runs of letters, single
+    digits and runs of other signs and drops white space, as ``word_bpe`` files
+    do, each distinct word between white space is cut once per call and each
+    distinct run is encoded once.  Words that spell out a special token, or hold
+    a combining mark or a character that Python does not know yet, and texts of
+    any other tokenizer, are encoded in one piece.
     """
 
-    RUNS = re.compile(r"'?[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+")
-    ASCII_RUNS = re.compile(r"'?[a-z]+|[0-9]|[^a-z0-9 \t-\r]+")  # the same for lower-case ASCII
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    # The runs of that pattern in lower-case text, and the single spaces between words.
+    RUNS = re.compile(r"'(?:[stmd]|re|ve|ll)|[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+| ")
+    ASCII_RUNS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^a-z0-9 \t-\r]+| ")
+    WORD_END = 2**32 - 1  # stands behind the ids of a word; no token has this id
 
     def __init__(self, data: bytes):
         from tokenizers import Tokenizer
@@ -93,36 +106,91 @@ class Encoder:
         self.tokenizer = Tokenizer.from_buffer(data)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_run = b'"end_of_word_suffix":"</w>"' in re.sub(rb"\s", b"", data) and b"Lowercase" in data
-        self.memo = WordMemo(self.whole)
-        self.assigned: set[str] = set()
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
-
-    def in_one_piece(self, text: str) -> bool:
-        if not self.by_run or any(s in text for s in self.special):
-            return True
-        if text.isascii():
-            return False
-        new = set(text) - self.assigned
-        if any(unicodedata.category(c) == "Cn" for c in new):
-            return True
-        self.assigned |= new
-        return False
-
-    def cut(self, text: str) -> list[str]:
-        if text.isascii():
-            return self.ASCII_RUNS.findall(text.lower())
-        # "Σ" is the one letter whose lower case depends on its place in a word; the library does not look there.
-        return self.RUNS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        whole = list(map(self.in_one_piece, texts))
-        runs = self.memo.look_up([[] if w else self.cut(t) for t, w in zip(texts, whole)])
-        return [self.whole([t])[0] if w else b"".join(r) for t, w, r in zip(texts, whole, runs)]
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [t.content for t in added]
+        self.by_run = self.cuts_runs(json.loads(data)) and not any(t.normalized or re.search(r"\s", t.content) for t in added)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_run = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.memo = WordMemo(self.encode_runs)
+        self.memo.known[" "] = self.joined([[]])  # stays known, as every look-up has spaces
+        self.plain: set[str] = set()  # characters that may be cut
+
+    @classmethod
+    def cuts_runs(cls, file: dict) -> bool:
+        steps = [(file.get(k) or {}).get(v) or [] for k, v in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        return ([x["type"] for x in steps[0]] == ["NFC", "Replace", "Lowercase"]
+                and [x["type"] for x in steps[1]] == ["Split", "ByteLevel"]
+                and steps[1][0]["pattern"] == {"Regex": cls.PATTERN}
+                and file["model"].get("end_of_word_suffix") == "</w>")
+
+    def whole(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def joined(self, ids: list[list[int]]) -> bytes:
+        """The ids of some words, each with the word end behind it."""
+        return b"".join(np.array([*x, self.WORD_END], np.uint32).tobytes() for x in ids)
+
+    def encode_runs(self, runs: list[str]) -> list[bytes]:
+        """The ids of each run; the library reads all runs as one text, where a run's last token tells its end."""
+        ids = np.array(self.whole([" ".join(runs)])[0], np.uint32)
+        ends = (4 * np.flatnonzero(self.ends_run[ids]) + 4).tolist()
+        if len(ends) != len(runs):  # a vocabulary that lacks signs
+            return [np.array(x, np.uint32).tobytes() for x in self.whole(runs)]
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def in_one_piece(self, words: pa.Array) -> np.ndarray:
+        """Which words the library must see as they are."""
+        text = spaced(words)
+        new = set() if text.isascii() else set(text) - self.plain
+        marks = {c for c in new if unicodedata.category(c) == "Cn" or unicodedata.combining(c)}
+        self.plain |= new - marks
+        odd = [s for s in self.special if s in text] + sorted(marks)
+        if not odd:
+            return np.zeros(len(words), bool)
+        search = re.compile("|".join(map(re.escape, odd))).search
+        return np.array([search(w) is not None for w in words.to_pylist()])
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words in some order, and where those of each word start and end."""
+        kind = np.where(pc.string_is_ascii(words).to_numpy(zero_copy_only=False), 0, 1)
+        kind[self.in_one_piece(words)] = 2
+        found = []
+        for k, runs in enumerate((self.ASCII_RUNS, self.RUNS)):
+            text = spaced(words.filter(pa.array(kind == k)))
+            if k:
+                # "Σ" is the one letter whose lower case depends on its place in a word; the library does not look there.
+                text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            if (kind == k).any():
+                found += self.memo.look_up([runs.findall(text.lower() + " ")])[0]
+        found.append(self.joined(self.whole(words.filter(pa.array(kind == 2)).to_pylist())))
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        ends = np.empty(len(words), np.int64)
+        starts = np.empty(len(words), np.int64)
+        order = np.argsort(kind, kind="stable")
+        ends[order] = at = np.flatnonzero(ids == self.WORD_END)
+        starts[order] = np.r_[0, at + 1][:-1]
+        return ids, starts, ends
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another and each with ``end_id`` behind it, and where each text's ids end."""
+        texts = texts.fill_null("")
+        if not self.by_run:
+            found = [np.array([*x, end_id], np.uint32) for x in self.whole(texts.to_pylist())]
+            return np.concatenate(found), np.cumsum([len(x) for x in found])
+        cut = pc.ascii_split_whitespace(texts)
+        words = cut.flatten().dictionary_encode()
+        ids, starts, ends = self.encode_words(words.dictionary)
+        # The end id is one more word, behind the last one of each text.
+        ids, starts, ends = np.r_[ids, np.uint32(end_id)], np.r_[starts, len(ids)], np.r_[ends, len(ids) + 1]
+        text_ends = np.cumsum(pc.list_value_length(cut).to_numpy())
+        used = np.insert(words.indices.to_numpy(), text_ends, len(starts) - 1)
+        sizes = (ends - starts)[used]
+        after = np.cumsum(sizes)
+        places = np.repeat(starts[used] - after + sizes, sizes)
+        places += np.arange(len(places))
+        return ids[places], after[text_ends + np.arange(len(text_ends))]
 
 
 def write_tokens(
@@ -137,12 +205,9 @@ def write_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = once_per_worker(("token blocks", name), lambda: Encoder(shared.value))
         shard, segment, first = TaskContext.get().partitionId(), 0, 0
-        end = np.array([end_id], np.uint32).tobytes()
         for batch in batches:
             for part in by_size(batch, TEXT, 4 << 20):
-                found = encoder.encode([x or "" for x in part.column(TEXT).to_pylist()])
-                ids = np.frombuffer(b"".join(x + end for x in found), np.uint32)
-                ends = np.cumsum([len(x) // 4 + 1 for x in found])
+                ids, ends = encoder.encode(part.column(TEXT), end_id)
                 payload, starts = pack(ids)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([shard], pa.int32()), pa.array([segment], pa.int32()), pa.array([first], pa.int64()),

@@ -9,6 +9,7 @@ import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodline.llm import piece_codec, token_blocks, token_counts
@@ -63,6 +64,26 @@ def test_files_give_back_the_ids_in_key_order(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_encoder_gives_the_library_distinct_words_in_few_texts(monkeypatch):
+    with open(f"{FOLDER}/word_bpe_49k.json", "rb") as f:
+        encoder = token_blocks.Encoder(f.read())
+    draw = random.Random(3)
+    signs = [*"abstHKRdlveΣσİß''19_-!   \n\t\x1c\x85\xa0\u3000\u2000\u0331\u0301\u0378٣Ⅷ½漢가", "<|endoftext|>", "<|ENDOFTEXT|>", "H\u0331", "\u212a"]
+    made_up = ["".join(draw.choices(signs, k=draw.randint(0, 40))) for _ in range(2000)]
+    expected = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 7] for t in made_up]
+    ids, ends = encoder.encode(pa.array(made_up), 7)
+    assert [x.tolist() for x in np.split(ids, ends)[:-1]] == expected
+    assert [x.tolist() for x in encoder.encode(pa.array([None, "", " \n"], pa.string()), 7)] == [[7, 7, 7], [1, 2, 3]]
+
+    given, whole = [], encoder.whole
+    monkeypatch.setattr(encoder, "whole", lambda texts: given.extend(texts) or whole(texts))
+    words = [f"{a}{b}z" for a in "abcdefghij" for b in "klmnopqrst"]
+    ids, ends = encoder.encode(pa.array([None, " ".join(words * 3), "", "Akz, akz!"]), 7)
+    assert len(given) <= 3 and sum(map(len, given)) <= len(" ".join(words)) + 4
+    assert ids.tolist() == [i for t in ("", " ".join(words * 3), "", "Akz, akz!")
+                            for i in [*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 7]]
+
+
 def test_blocks_round_trip():
     draw = np.random.default_rng(2)
     for size in (0, 1, 4095, 4096, 4097, 20000):
