Count what a delivery changes while it is written

Symptom: ingest_new_reviews got slower with every delivery, as each one read and shuffled the texts of all stored reviews.
Evidence: Only ids and times were compared, but the newest stored row was picked with all its columns; the new files were also read four times. Over 0.01 GB of reviews in 15 deliveries, 73 MB were shuffled and 126831 rows read.
Fix: Stored reviews are read by id and time alone. Rows read and rejected are counted while the rejected ones are written, new and updated reviews while the valid ones are, so new files are read twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 783 -> 520 s, shuffle 7.21 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 2.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 172 -> 143 MB; at 6 GB of input CPU 1878 -> 964 s, shuffle 43.32 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 54.83 -> 12.30 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 1 GB of input CPU 746 -> 512 s, shuffle 7.21 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 2.37 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 172 -> 143 MB.

@@ -16,12 +16,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.operators.upsert import BatchedTable
 from moodline.session import path_exists
-from moodline.sources.corpus import corpus_reject_reason, latest_copies
+from moodline.sources.corpus import corpus_reject_reason
 from moodline.sources.tables import REVIEWS
 
 DELIVERY = ("run string, files array<string>, first_crawled_at timestamp, rows_read bigint, quarantined bigint, "
@@ -50,31 +50,35 @@ class ReviewIntake:
 
     def new_files(self, paths: Sequence[str]) -> list[str]:
         """The Parquet files in the folders ``paths`` that no finished run has read."""
+        return self._unread(paths, self._finished())
+
+    def _finished(self) -> list[Row]:
+        """The files of each finished run and the number of reviews stored after it."""
+        return self.deliveries().select("files", "stored_reviews").collect()
+
+    def _unread(self, paths: Sequence[str], finished: list[Row]) -> list[str]:
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
         offered = {r["path"] for r in listing.load(list(paths)).select("path").collect()}
-        return sorted(offered.difference(*(r["files"] for r in self.deliveries().select("files").collect())))
+        return sorted(offered.difference(*(r["files"] for r in finished)))
 
     def take(self, paths: Sequence[str]) -> str | None:
         """Read the new files in ``paths`` into the corpus; returns the name of the run, or None without new files."""
-        files = self.new_files(paths)
+        finished = self._finished()
+        files = self._unread(paths, finished)
         if not files:
             return None
         run = uuid.uuid4().hex
         tagged = self.spark.read.schema(REVIEWS).parquet(*files).withColumn("reason", corpus_reject_reason())
-        tagged.where("reason is not null").write.parquet(f"{self.path}/quarantine/{run}")
+        seen = Observation()
+        counts = [F.min("crawled_at").alias("first"), F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")]
+        tagged.observe(seen, *counts).where("reason is not null").write.parquet(f"{self.path}/quarantine/{run}")
         valid = tagged.where("reason is null").drop("reason")
-        self._log(run, files, tagged, valid)
-        self.corpus.merge(valid, run)
-        return run
+        before = max((r["stored_reviews"] for r in finished), default=0)  # reviews are never removed
 
-    def _log(self, run: str, files: list[str], tagged: DataFrame, valid: DataFrame) -> None:
-        """Note what the run is about to change; only keys and times are compared with the stored reviews."""
-        rows = tagged.agg(F.min("crawled_at").alias("first"), F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")).first()
-        arrived = latest_copies(valid.select("review_id", "crawled_at"))
-        stored = self.corpus.read()
-        known = arrived.limit(0) if stored is None else stored.select("review_id", "crawled_at")
-        both = arrived.join(known.select("review_id", F.col("crawled_at").alias("stored_at")), "review_id", "left")
-        new, updated = both.agg(F.count_if(F.isnull("stored_at")), F.count_if(F.expr("crawled_at > stored_at"))).first()
-        before = self.deliveries().agg(F.max("stored_reviews")).first()[0] or 0  # reviews are never removed
-        row = (run, files, rows["first"], rows["n"], rows["bad"], new, updated, before + new)
-        self.spark.createDataFrame([row], DELIVERY).coalesce(1).write.mode("append").parquet(f"{self.path}/deliveries")
+        def log(new: int, updated: int) -> None:
+            rows = seen.get
+            row = (run, files, rows["first"], rows["n"], rows["bad"], new, updated, before + new)
+            self.spark.createDataFrame([row], DELIVERY).coalesce(1).write.mode("append").parquet(f"{self.path}/deliveries")
+
+        self.corpus.merge(valid, run, log)
+        return run

@@ -16,10 +16,11 @@ at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodline.sources.corpus import latest_copies
@@ -61,8 +62,11 @@ class BatchedTable:
             found[line["batch"]] = f"{self.path}/rows/{line['folder']}"
         return list(found.values())
 
-    def read(self) -> DataFrame | None:
-        """The newest row of every key, or None before the first merge."""
+    def read(self, columns: Sequence[str] = ()) -> DataFrame | None:
+        """The newest row of every key, or None before the first merge.
+
+        With ``columns``, which must hold the key and ``order``, only these are read and shuffled.
+        """
         folders = self.folders()
         if not folders:
             return None
@@ -70,17 +74,36 @@ class BatchedTable:
             rows = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/rows").parquet(*folders).select(self.schema.names)
         else:
             rows = self.spark.read.parquet(*folders)
-        return latest_copies(rows, self.key, self.order)
+        return latest_copies(rows.select(*columns) if columns else rows, self.key, self.order)
+
+    def merge(self, updates: DataFrame, batch: str, note: Callable[[int, int], None] | None = None) -> DataFrame:
+        """Take in ``updates`` (same columns as the table) as ``batch`` and return the table.
 
-    def merge(self, updates: DataFrame, batch: str) -> DataFrame:
-        """Take in ``updates`` (same columns as the table) as ``batch`` and return the table."""
-        self._write(latest_copies(updates, self.key, self.order), batch)
+        ``note`` is called once the rows are written and before they are published, with
+        the number of keys that are new to the table and of those that get a newer row.
+        """
+        rows = latest_copies(updates, self.key, self.order)
+        if note is None:
+            self._write(rows, batch)
+        else:
+            changes = Observation()
+            self._write(self._compared(rows, changes), batch, lambda: note(changes.get["new"], changes.get["updated"]))
         if len(self.folders()) > self.compact_after:
             self._write(self.read(), None)
         return self.read()
 
-    def _write(self, rows: DataFrame, batch: str | None) -> None:
+    def _compared(self, rows: DataFrame, changes: Observation) -> DataFrame:
+        """``rows`` as they are; writing them counts in ``changes`` how they differ from the table's keys and times."""
+        known = self.read([self.key, self.order])
+        if known is None:
+            return rows.observe(changes, F.count(F.lit(1)).alias("new"), F.lit(0).alias("updated"))
+        both = rows.join(known.withColumnRenamed(self.order, "_stored"), self.key, "left")
+        newer = F.count_if(F.col(self.order) > F.col("_stored"))
+        return both.observe(changes, F.count_if(F.isnull("_stored")).alias("new"), newer.alias("updated")).select(rows.columns)
+
+    def _write(self, rows: DataFrame, batch: str | None, written: Callable[[], None] = lambda: None) -> None:
         folder = ("load=" if self.partition_by else "") + uuid.uuid4().hex  # partitions in many folders must be those of one table
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/rows/{folder}")
+        written()
         number = max((line["number"] for line in self._log()), default=0) + 1
         self.spark.createDataFrame([(number, batch, folder)], LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodline.operators.intake import ReviewIntake
 from moodline.session import run_dir
+from moodline.sources.corpus import SPLITS
 from moodline.sources.tables import REVIEWS
 
 
@@ -58,3 +60,28 @@ def test_a_failed_run_is_made_up_for_by_the_next(spark, inbox, monkeypatch):
     intake.take(paths)
     assert [tuple(r) for r in intake.deliveries().select(*COUNTS).collect()] == [(4, 1, 2, 0, 2)]
     assert intake.quarantined().count() == 1
+
+
+def test_each_delivered_file_is_read_once_for_invalid_and_once_for_valid_rows(spark, inbox, monkeypatch):
+    intake = ReviewIntake(spark, run_dir(spark, "intake"))
+    intake.take(inbox(FIRST))
+    paths, reads = inbox(SECOND), spark.sparkContext.accumulator(0)
+
+    def reason():
+        def tell(split):
+            reads.add(1)
+            return None if split in SPLITS else "unknown_split"
+
+        return F.udf(tell)("split")
+
+    monkeypatch.setattr("moodline.operators.intake.corpus_reject_reason", reason)
+    intake.take(paths)
+    assert reads.value == 2 * len(SECOND)
+
+
+def test_a_delivery_of_invalid_rows_alone_is_logged(spark, inbox):
+    intake = ReviewIntake(spark, run_dir(spark, "intake"))
+    intake.take(inbox([(3, 7, "train", 5, "odd", day(4)), (3, 7, "train", 5, "odd", day(3))]))
+    found = intake.deliveries().select("first_crawled_at", *COUNTS).collect()
+    assert list(map(tuple, found)) == [(day(3), 2, 2, 0, 0, 0)]
+    assert intake.corpus.read().count() == 0 and intake.quarantined().count() == 2

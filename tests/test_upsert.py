@@ -34,6 +34,30 @@ def test_a_batch_merged_again_replaces_itself(spark):
     assert [tuple(r) for r in table.merge(spark.createDataFrame([(2, day, "c")], SCHEMA), "a").collect()] == [(2, day, "c")]
 
 
+def test_a_merge_tells_what_it_changes_before_it_is_published(spark):
+    t1, t2, t3 = (dt.datetime(2025, 1, d) for d in (1, 2, 3))
+    table = BatchedTable(spark, f"{run_dir(spark, 'upsert-test')}/t")
+    told = []
+
+    def merge(rows, batch):
+        table.merge(spark.createDataFrame(rows, SCHEMA), batch, lambda *changes: told.append((*changes, table.batches())))
+
+    merge([], "a")
+    merge([(1, t2, "a"), (1, t2, "a"), (2, t1, "b"), (2, t2, "c"), (None, t1, "d")], "b")
+    merge([(1, t1, "old"), (2, t3, "new"), (3, None, "e"), (3, None, "e"), (None, t2, "f")], "c")
+    merge([(2, t3, "new"), (3, t1, "g")], "d")
+    assert told == [(0, 0, []), (3, 0, ["a"]), (2, 1, ["a", "b"]), (1, 0, ["a", "b", "c"])]  # rows without a key or time count as new
+    assert sorted(r["review_id"] or 0 for r in table.read().collect()) == [0, 1, 2, 3]
+
+
+def test_keys_and_times_are_read_without_other_columns(spark):
+    table = BatchedTable(spark, f"{run_dir(spark, 'upsert-test')}/t")
+    table.merge(spark.createDataFrame([(1, dt.datetime(2025, 1, 1), "a")], SCHEMA), "a")
+    known = table.read(["review_id", "crawled_at"])
+    assert known.columns == ["review_id", "crawled_at"]
+    assert "label" not in known._jdf.queryExecution().executedPlan().toString()
+
+
 def test_prediction_copies_read_back_identically(spark, sf001):
     import glob
     import os
