@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,10 +40,11 @@ class BatchedTable:
         self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, order
         self.compact_after, self.schema, self.partition_by = compact_after, schema, list(partition_by)
 
-    def _log(self) -> list:
+    def _log(self) -> list[Row]:
         """One row per write, oldest first."""
         try:
-            return self.spark.read.schema(LOG).parquet(f"{self.path}/log").orderBy("number").collect()
+            lines = self.spark.read.schema(LOG).parquet(f"{self.path}/log").collect()
+            return sorted(lines, key=lambda line: line["number"])
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -55,8 +56,11 @@ class BatchedTable:
 
     def folders(self) -> list[str]:
         """The published folders that make up the table."""
+        return self._folders(self._log())
+
+    def _folders(self, log: list[Row]) -> list[str]:
         found: dict[str | None, str] = {}
-        for line in self._log():
+        for line in log:
             if line["batch"] is None:  # a compacted table holds all batches before it
                 found.clear()
             found[line["batch"]] = f"{self.path}/rows/{line['folder']}"
@@ -67,7 +71,10 @@ class BatchedTable:
 
         With ``columns``, which must hold the key and ``order``, only these are read and shuffled.
         """
-        folders = self.folders()
+        return self._read(self._log(), columns)
+
+    def _read(self, log: list[Row], columns: Sequence[str] = ()) -> DataFrame | None:
+        folders = self._folders(log)
         if not folders:
             return None
         if self.partition_by:
@@ -82,28 +89,31 @@ class BatchedTable:
         ``note`` is called once the rows are written and before they are published, with
         the number of keys that are new to the table and of those that get a newer row.
         """
+        log = self._log()  # read once, as nobody else writes meanwhile
         rows = latest_copies(updates, self.key, self.order)
         if note is None:
-            self._write(rows, batch)
+            self._write(rows, batch, log)
         else:
             changes = Observation()
-            self._write(self._compared(rows, changes), batch, lambda: note(changes.get["new"], changes.get["updated"]))
-        if len(self.folders()) > self.compact_after:
-            self._write(self.read(), None)
-        return self.read()
-
-    def _compared(self, rows: DataFrame, changes: Observation) -> DataFrame:
-        """``rows`` as they are; writing them counts in ``changes`` how they differ from the table's keys and times."""
-        known = self.read([self.key, self.order])
+            compared = self._compared(rows, self._read(log, [self.key, self.order]), changes)
+            self._write(compared, batch, log, lambda: note(changes.get["new"], changes.get["updated"]))
+        if len(self._folders(log)) > self.compact_after:
+            self._write(self._read(log), None, log)
+        return self._read(log)
+
+    def _compared(self, rows: DataFrame, known: DataFrame | None, changes: Observation) -> DataFrame:
+        """``rows`` as they are; writing them counts in ``changes`` how they differ from the ``known`` keys and times."""
         if known is None:
             return rows.observe(changes, F.count(F.lit(1)).alias("new"), F.lit(0).alias("updated"))
         both = rows.join(known.withColumnRenamed(self.order, "_stored"), self.key, "left")
         newer = F.count_if(F.col(self.order) > F.col("_stored"))
         return both.observe(changes, F.count_if(F.isnull("_stored")).alias("new"), newer.alias("updated")).select(rows.columns)
 
-    def _write(self, rows: DataFrame, batch: str | None, written: Callable[[], None] = lambda: None) -> None:
+    def _write(self, rows: DataFrame, batch: str | None, log: list[Row], written: Callable[[], None] = lambda: None) -> None:
+        """Write ``rows`` to a new folder, call ``written``, publish the folder and add its line to ``log``."""
         folder = ("load=" if self.partition_by else "") + uuid.uuid4().hex  # partitions in many folders must be those of one table
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/rows/{folder}")
         written()
-        number = max((line["number"] for line in self._log()), default=0) + 1
-        self.spark.createDataFrame([(number, batch, folder)], LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        line = Row(number=max((line["number"] for line in log), default=0) + 1, batch=batch, folder=folder)
+        self.spark.createDataFrame([line], LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        log.append(line)

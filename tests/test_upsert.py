@@ -58,6 +58,28 @@ def test_keys_and_times_are_read_without_other_columns(spark):
     assert "label" not in known._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_merge_reads_the_log_once_and_without_a_shuffle(spark, monkeypatch):
+    day = dt.datetime(2025, 1, 1)
+    table = BatchedTable(spark, f"{run_dir(spark, 'upsert-test')}/t", compact_after=2)
+    for batch in "ab":
+        table.merge(spark.createDataFrame([(1, day, "a")], SCHEMA), batch)
+    read, logs, group = table._log, [], "reads-of-the-log"
+
+    def watched():
+        spark.sparkContext.setJobGroup(group, "")
+        logs.append(read())
+        spark.sparkContext.setJobGroup("others", "")
+        return logs[-1]
+
+    monkeypatch.setattr(table, "_log", watched)
+    table.merge(spark.createDataFrame([(2, day, "b")], SCHEMA), "c")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = tracker.getJobIdsForGroup(group)
+    assert len(logs) == len(jobs) == 1 and len(tracker.getJobInfo(jobs[0]).stageIds) == 1
+    assert [(line["number"], line["batch"]) for line in read()] == [(1, "a"), (2, "b"), (3, "c"), (4, None)]
+    assert len(table.folders()) == 1
+
+
 def test_prediction_copies_read_back_identically(spark, sf001):
     import glob
     import os
