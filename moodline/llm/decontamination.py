Sort only passages that can hold benchmark text

Symptom: op7_decontamination used most of its CPU time in Python, also on texts that share nothing with the benchmark.
Evidence: A profile of one 8 MB slice showed two thirds of the time in sorting the suffix array, which held every word known from the benchmark, common ones too.
Fix: The suffix array now holds only runs of word pairs that stand side by side in the benchmark too and are long enough for a window. Slices of very few words, on which the sort could fail, work as well.
Effect: at 0.6 GB of input CPU 263 -> 203 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1576 -> 813 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 162 -> 124 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,7 +1,8 @@
 """Finds benchmark passages in training texts with suffix arrays.
 
-Every slice of a corpus partition is a shard.  Its words become numbers, and
-the positions of the shard are sorted by the words that follow them: a suffix
+Every slice of a corpus partition is a shard.  Its words become numbers.  Only
+passages whose neighbouring words are neighbours in the benchmark too can
+match; their positions are sorted by the words that follow them: a suffix
 array.  Every suffix of the benchmark is looked up by binary search, one word
 deeper at a time, which gives all places where its window of words occurs.  A
 benchmark above the block size is searched block by block, so memory does not
@@ -54,14 +55,31 @@ class Block:
         self.names = [name for name, _ in items]
         self.window = window
         self.words, self.first, self.length, self.item = (np.array(x, np.int64) for x in (words, first, length, item))
+        self.pairs = np.unique(self.neighbours(self.words))
+        self.least = np.full(len(self.numbers) + 1, window + 1)  # of the windows that start with a word; the last is for unknown words
+        np.minimum.at(self.least, self.words[self.first], self.length)
+
+    def neighbours(self, words: np.ndarray) -> np.ndarray:
+        """A number for each word and the next one; unknown words are -1."""
+        return (words[:-1].astype(np.int64) + 1) * (len(self.numbers) + 1) + words[1:] + 1
+
+
+def possible_places(words: np.ndarray, block: Block) -> np.ndarray:
+    """Whether each word is in a run of the block's word pairs that is long enough for a window starting there."""
+    pairs = block.neighbours(words)
+    linked = np.r_[block.pairs, -1][np.searchsorted(block.pairs, pairs)] == pairs
+    starts = np.flatnonzero(np.r_[True, ~linked])
+    sizes = np.diff(np.r_[starts, len(words)])
+    left = np.repeat(starts + sizes, sizes) - np.arange(len(words))
+    return np.repeat(np.logical_or.reduceat(left >= block.least[words], starts), sizes)
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
     """Positions of known words, sorted by the ``depth`` words from there on; unknown words are -1."""
-    rank, size = words + 1, 1
+    rank, size = words.astype(np.int64) + 1, 1
     while size < depth:
-        key = rank * (int(rank.max()) + 1) + np.r_[rank[size:], np.zeros(size, np.int64)]
-        rank = np.unique(key, return_inverse=True)[1].astype(np.int64)
+        rank = rank * (int(rank.max()) + 1) + np.r_[rank[size:], np.zeros(min(size, len(rank)), np.int64)]
+        rank = np.unique(rank, return_inverse=True)[1]
         size *= 2
     known = np.flatnonzero(words >= 0)
     return known[np.argsort(rank[known], kind="stable")]
@@ -81,6 +99,11 @@ def _bound(at: np.ndarray, low: np.ndarray, high: np.ndarray, word: np.ndarray,
 
 def find_windows(words: np.ndarray, block: Block) -> Iterator[tuple[int, int, np.ndarray]]:
     """Windows of ``block`` that occur in ``words``: item, length and all their places."""
+    possible = possible_places(words, block)
+    if not possible.any():
+        return
+    places = np.flatnonzero(possible | np.r_[False, possible[:-1]])  # the word after a run stays, as an unknown one that parts it from the next
+    words = np.where(possible, words, -1)[places]
     order = suffix_array(words, block.window)
     padded = np.r_[words, np.full(block.window, -1)]
     query = np.arange(len(block.first))
@@ -95,7 +118,7 @@ def find_windows(words: np.ndarray, block: Block) -> Iterator[tuple[int, int, np
         alive = low < high
         query, low, high = query[alive], low[alive], high[alive]
     for q, a, b in zip(query.tolist(), low.tolist(), high.tolist()):
-        yield int(block.item[q]), int(block.length[q]), order[a:b]
+        yield int(block.item[q]), int(block.length[q]), places[order[a:b]]
 
 
 def _search(texts: list[str], before: list[list[int]], block: Block) -> tuple[list[int], list[list[int]], list[set]]:
@@ -103,12 +126,12 @@ def _search(texts: list[str], before: list[list[int]], block: Block) -> tuple[li
     numbered = []  # text by text, as the words themselves take several times the memory of their numbers
     for text in texts:
         words = words_of(text)
-        numbered.append(np.fromiter(chain(map(block.numbers.get, words, repeat(-1)), (-1,)), np.int64, len(words) + 1))
+        numbered.append(np.fromiter(chain(map(block.numbers.get, words, repeat(-1)), (-1,)), np.int32, len(words) + 1))
     sizes = np.array([len(x) - 1 for x in numbered])
     starts = np.cumsum(np.r_[0, sizes + 1])  # an unknown word parts two texts
     numbers = np.concatenate(numbered)
     del numbered
-    change = np.zeros(len(numbers) + 1, np.int64)
+    change = np.zeros(len(numbers) + 1, np.int32)
     items: list[set] = [set() for _ in texts]
     for start, spans in zip(starts.tolist(), before):
         for a, b in zip(spans[::2], spans[1::2]):

@@ -214,6 +214,39 @@ def test_benchmark_leaks(spark, block_bytes):
     assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found.collect()) == expected
 
 
+def test_only_passages_with_the_benchmarks_word_pairs_are_sorted(monkeypatch):
+    sort, sorted_ = decontamination.suffix_array, []
+    monkeypatch.setattr(decontamination, "suffix_array", lambda words, depth: sorted_.append(int((words >= 0).sum())) or sort(words, depth))
+    block = decontamination.Block([("a", "one two three four"), ("b", "five"), ("c", None)], 3)
+
+    def found(text):
+        numbers = np.array([block.numbers.get(w, -1) for w in decontamination.words_of(text)] + [-1])
+        return sorted((block.names[item], length, sorted(places.tolist())) for item, length, places in decontamination.find_windows(numbers, block))
+
+    assert found("four three two one two one three four " * 9) == found("") == found("one two, x, three four") == [] == sorted_
+    assert found("two one two three x four five one two three four") == [("a", 3, [1, 7]), ("a", 3, [8]), ("b", 1, [6])]
+    assert sorted_ == [9]
+
+
+def test_windows_are_found_in_slices_of_few_words():
+    for _ in range(300):
+        items = [(str(i), " ".join(DRAW.choices("abcd", k=DRAW.randint(0, 14)))) for i in range(3)]
+        block, text = decontamination.Block(items, 10), DRAW.choices("abcdx", k=DRAW.randint(0, 12))
+        text += DRAW.choice(items)[1].split() + DRAW.choices("abcdx", k=DRAW.randint(0, 3))
+        hit, names = set(), set()
+        for name, item in items:
+            words = item.split()
+            size = min(10, len(words))
+            for i in range(len(words) - size + 1 if words else 0):
+                for at in range(len(text) - size + 1):
+                    if text[at:at + size] == words[i:i + size]:
+                        hit |= {*range(at, at + size)}
+                        names.add(name)
+        sizes, spans, found = decontamination._search([" ".join(text)], [[]], block)
+        assert (sizes, found) == ([len(text)], [names])
+        assert {x for a, b in zip(spans[0][::2], spans[0][1::2]) for x in range(a, b)} == hit
+
+
 def test_quality_is_learnt_from_every_label(spark):
     features = F.array(F.col("id") % 2 * 3 + F.col("id") / 100_000, *(F.lit(0.0) for _ in quality.FEATURES[1:]))
     rows = spark.range(100_000).select(F.col("id").alias("doc_id"), features.alias("features"), (F.col("id") % 2).alias("quality"))
